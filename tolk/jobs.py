@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tolk.operators.window import all_months, reporting_window_for
+from tolk.plans import discharges as dis
+from tolk.plans import interpreters as interp
+from tolk.plans import outcomes as out
 from tolk.plans import top_languages as top
+from tolk.plans import waits
 from tolk.sources.tables import load_sources
 
 
@@ -47,3 +51,161 @@ def language_access_funnel(spark: SparkSession, location: str) -> DataFrame:
     """Referred, accessed, finished and recovered pathways per month and language, all history."""
     src = load_sources(spark, location)
     return top.language_access_funnel(src, all_months())
+
+
+# Waits ---------------------------------------------------------------------------------------
+
+def treatment_contact_base(spark: SparkSession, location: str) -> DataFrame:
+    """Attended treatment appointments of current usable pathways, all history, by cohort."""
+    src = load_sources(spark, location)
+    return waits.treatment_contact_base(src).select("cohort", *waits.BASE_COLUMNS)
+
+
+def nth_treatment_contacts(spark: SparkSession, location: str) -> DataFrame:
+    """First and second attended treatment appointment per cohort and pathway."""
+    return waits.nth_treatment_contacts(load_sources(spark, location))
+
+
+def average_waits(spark: SparkSession, location: str) -> DataFrame:
+    """Rounded mean waits to first and second treatment per window month, English vs other."""
+    src = load_sources(spark, location)
+    return waits.average_waits(src, _window(src))
+
+
+def average_waits_history(spark: SparkSession, location: str) -> DataFrame:
+    """The average waits report for every reporting month."""
+    return waits.average_waits(load_sources(spark, location), all_months())
+
+
+def average_waits_by_provider(spark: SparkSession, location: str) -> DataFrame:
+    """The average waits report per provider and window month."""
+    src = load_sources(spark, location)
+    return waits.average_waits(src, _window(src), by=("org_code",))
+
+
+def waits_by_language(spark: SparkSession, location: str) -> DataFrame:
+    """Mean waits to first and second treatment per window month and language name."""
+    src = load_sources(spark, location)
+    return waits.waits_by_language(src, _window(src))
+
+
+def waits_by_interpreter_use(spark: SparkSession, location: str) -> DataFrame:
+    """Other-language cohort: mean wait to first treatment by interpreter code at it."""
+    src = load_sources(spark, location)
+    return waits.waits_by_interpreter_use(src, _window(src))
+
+
+def first_wait_distribution(spark: SparkSession, location: str) -> DataFrame:
+    """First treatment appointments per month, cohort and wait band, all history."""
+    return waits.first_wait_distribution(load_sources(spark, location), all_months())
+
+
+def approx_wait_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median and 90th percentile wait to first treatment, all history."""
+    return waits.approx_wait_quantiles(load_sources(spark, location), all_months())
+
+
+# Interpreters --------------------------------------------------------------------------------
+
+def interpreter_contact_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Window appointments held in another language than preferred, with interpreter label."""
+    src = load_sources(spark, location)
+    return interp.interpreter_contact_rows(src, _window(src))
+
+
+def interpreter_presence(spark: SparkSession, location: str) -> DataFrame:
+    """Interpreter presence at mismatched appointments per window month."""
+    src = load_sources(spark, location)
+    return interp.interpreter_presence(src, _window(src))
+
+
+def interpreter_presence_history(spark: SparkSession, location: str) -> DataFrame:
+    """The interpreter presence report for every reporting month."""
+    return interp.interpreter_presence(load_sources(spark, location), all_months())
+
+
+def interpreter_presence_by_language(spark: SparkSession, location: str) -> DataFrame:
+    """Interpreter presence per window month, preferred language name and label."""
+    src = load_sources(spark, location)
+    return interp.interpreter_presence_by_language(src, _window(src))
+
+
+def interpreter_coverage_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly share of mismatched appointments with an interpreter present, all history."""
+    return interp.interpreter_coverage_trend(load_sources(spark, location), all_months())
+
+
+# Discharges ----------------------------------------------------------------------------------
+
+def pathway_language_majority(spark: SparkSession, location: str) -> DataFrame:
+    """Per pathway: was most attended treatment in the preferred language?"""
+    return dis.pathway_language_majority(load_sources(spark, location))
+
+
+def discharge_reasons(spark: SparkSession, location: str) -> DataFrame:
+    """Completed discharges per window month, majority label and end code."""
+    src = load_sources(spark, location)
+    return dis.discharge_reasons(src, _window(src))
+
+
+def discharge_reasons_history(spark: SparkSession, location: str) -> DataFrame:
+    """The discharge reasons report for every reporting month."""
+    return dis.discharge_reasons(load_sources(spark, location), all_months())
+
+
+def discharge_reasons_by_language(spark: SparkSession, location: str) -> DataFrame:
+    """Completed discharges per window month, preferred language name and end code."""
+    src = load_sources(spark, location)
+    return dis.discharge_reasons_by_language(src, _window(src))
+
+
+def discharge_reason_mix_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly share of end codes per majority label, all history."""
+    return dis.discharge_reason_mix_trend(load_sources(spark, location), all_months())
+
+
+def end_code_profile(spark: SparkSession, location: str) -> DataFrame:
+    """End codes of discharged pathways per month and whether they are reported, all history."""
+    return dis.end_code_profile(load_sources(spark, location), all_months())
+
+
+# Outcomes ------------------------------------------------------------------------------------
+
+def outcome_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Finished non-English pathways of the window times their appointments, classified."""
+    src = load_sources(spark, location)
+    return out.outcome_rows(src, _window(src)).drop("org_code")
+
+
+def treatment_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """Appointment-weighted outcome counts and rates per window month and support class."""
+    src = load_sources(spark, location)
+    return out.treatment_outcomes(src, _window(src))
+
+
+def treatment_outcomes_by_pathway(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome counts and rates with each pathway counted once per month and class."""
+    src = load_sources(spark, location)
+    return out.treatment_outcomes(src, _window(src), grain="pathway")
+
+
+def treatment_outcomes_history(spark: SparkSession, location: str) -> DataFrame:
+    """The appointment-weighted treatment outcomes report for every reporting month."""
+    return out.treatment_outcomes(load_sources(spark, location), all_months())
+
+
+def outcomes_by_provider(spark: SparkSession, location: str) -> DataFrame:
+    """Appointment-weighted outcomes per provider, window month and support class."""
+    src = load_sources(spark, location)
+    return out.treatment_outcomes(src, _window(src), by=("org_code",))
+
+
+def outcomes_by_language(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome counts and rates per window month and language name, each pathway once."""
+    src = load_sources(spark, location)
+    return out.outcomes_by_language(src, _window(src))
+
+
+def recovery_trend_by_cohort(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly recovery rate, English against other languages, all history."""
+    return out.recovery_trend_by_cohort(load_sources(spark, location), all_months())
