@@ -8,14 +8,19 @@ reporting month of the control table and the month before it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tolk.operators.window import all_months, reporting_window_for
+from tolk.operators.window import all_months, reporting_window_for, window_table
 from tolk.plans import discharges as dis
 from tolk.plans import interpreters as interp
 from tolk.plans import outcomes as out
+from tolk.plans import pathways, profiles, tiles
 from tolk.plans import top_languages as top
 from tolk.plans import waits
+from tolk.sinks import refresh, tables
+from tolk.sources import ingest
 from tolk.sources.tables import load_sources
 
 
@@ -209,3 +214,165 @@ def outcomes_by_language(spark: SparkSession, location: str) -> DataFrame:
 def recovery_trend_by_cohort(spark: SparkSession, location: str) -> DataFrame:
     """Monthly recovery rate, English against other languages, all history."""
     return out.recovery_trend_by_cohort(load_sources(spark, location), all_months())
+
+
+# Window and publishing -----------------------------------------------------------------------
+
+def reporting_window(spark: SparkSession, location: str) -> DataFrame:
+    """The default window's months with their delivery and current delivery counts."""
+    return window_table(load_sources(spark, location).submission)
+
+
+def retract_latest_month(spark: SparkSession, location: str) -> DataFrame:
+    """The published top-languages rows without the newest stored month."""
+    src = load_sources(spark, location, with_published=True)
+    return tables.retract_latest_month(src.published_top20)
+
+
+def monthly_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """Run the monthly refresh of all five reports; return the stored top-languages table."""
+    src = load_sources(spark, location, with_published=True)
+    root = refresh.reports_root(spark, "monthly_refresh", location)
+    return refresh.monthly_refresh(src, root)[refresh.TOP_LANGUAGES].read()
+
+
+def refresh_prior_window(spark: SparkSession, location: str) -> DataFrame:
+    """Re-publish top languages one month back (offset -1); return the stored table."""
+    src = load_sources(spark, location, with_published=True)
+    root = refresh.reports_root(spark, "refresh_prior_window", location)
+    return refresh.monthly_refresh(src, root, offset=-1,
+                                   names=[refresh.TOP_LANGUAGES])[refresh.TOP_LANGUAGES].read()
+
+
+def replay_monthly_refreshes(spark: SparkSession, location: str) -> DataFrame:
+    """Rebuild the stored top-languages table by replaying every monthly refresh in order."""
+    src = load_sources(spark, location, with_published=True)
+    root = refresh.reports_root(spark, "replay_monthly_refreshes", location)
+    return refresh.replay_refreshes(src, root)[refresh.TOP_LANGUAGES].read()
+
+
+def catch_up_all_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Fill every report table up to the newest month; return stored months and row counts."""
+    src = load_sources(spark, location, with_published=True)
+    root = refresh.reports_root(spark, "catch_up_all_reports", location)
+    return refresh.catch_up(src, root)
+
+
+# Data quality --------------------------------------------------------------------------------
+
+def delivery_completeness(spark: SparkSession, location: str) -> DataFrame:
+    """Deliveries and current deliveries per provider and month, with a status."""
+    return profiles.delivery_completeness(load_sources(spark, location))
+
+
+def orphan_contacts(spark: SparkSession, location: str) -> DataFrame:
+    """Current appointments without a referral in the same delivery, per month and provider."""
+    return profiles.orphan_contacts(load_sources(spark, location))
+
+
+def unknown_language_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Raw language codes that the lookup does not resolve as written."""
+    return profiles.unknown_language_codes(load_sources(spark, location))
+
+
+def duplicate_row_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Exact repeated rows per delivered table and submission."""
+    return profiles.duplicate_row_counts(load_sources(spark, location))
+
+
+def out_of_period_contacts(spark: SparkSession, location: str) -> DataFrame:
+    """Current appointments per delivery month by where their date falls."""
+    return profiles.out_of_period_contacts(load_sources(spark, location))
+
+
+def negative_waits(spark: SparkSession, location: str) -> DataFrame:
+    """Current usable pathways with a session or treatment appointment before referral."""
+    return profiles.negative_waits(load_sources(spark, location))
+
+
+def superseded_delivery_diff(spark: SparkSession, location: str) -> DataFrame:
+    """Pathways added, dropped and changed by each resubmission."""
+    return profiles.superseded_delivery_diff(load_sources(spark, location))
+
+
+def flag_spelling_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Raw spellings of the referral flags and how each normalises."""
+    return profiles.flag_spelling_profile(load_sources(spark, location))
+
+
+def code_spelling_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Raw spellings of the appointment codes and whether each counts."""
+    return profiles.code_spelling_profile(load_sources(spark, location))
+
+
+def treatment_count_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Pathway rows whose reported treatment count differs from appointments delivered."""
+    return profiles.treatment_count_reconciliation(load_sources(spark, location))
+
+
+def language_mismatch_by_provider(spark: SparkSession, location: str) -> DataFrame:
+    """Share of attended treatment appointments not in the preferred language, all history."""
+    return profiles.language_mismatch_by_provider(load_sources(spark, location))
+
+
+def ingest_sources(spark: SparkSession, location: str) -> DataFrame:
+    """Read and normalise the inputs, write typed month-partitioned tables, return counts."""
+    src = load_sources(spark, location)
+    root = refresh.reports_root(spark, "ingest_sources", location)
+    ingest.write_typed_tables(src, f"{root}/run={uuid.uuid4().hex}")
+    return ingest.ingest_counts(src)
+
+
+# Pathway and person state --------------------------------------------------------------------
+
+def pathway_latest_state(spark: SparkSession, location: str) -> DataFrame:
+    """One row per pathway holding its most recent current state."""
+    return pathways.pathway_latest_state(load_sources(spark, location))
+
+
+def pathway_state_history(spark: SparkSession, location: str) -> DataFrame:
+    """Change history of each pathway's discharge state."""
+    return pathways.pathway_state_history(load_sources(spark, location))
+
+
+def person_latest_language(spark: SparkSession, location: str) -> DataFrame:
+    """Each person's current preferred language with its name."""
+    return pathways.person_latest_language(load_sources(spark, location))
+
+
+def preferred_language_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Changes of preferred language code between months."""
+    return pathways.preferred_language_changes(load_sources(spark, location))
+
+
+def pathway_appointment_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Appointment counts and dates per current pathway and delivery."""
+    return pathways.pathway_appointment_summary(load_sources(spark, location))
+
+
+def open_caseload_by_language(spark: SparkSession, location: str) -> DataFrame:
+    """Open and waiting usable pathways per month and language, all history."""
+    return pathways.open_caseload_by_language(load_sources(spark, location), all_months())
+
+
+def provider_language_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Referred pathways per provider and window month by language group."""
+    src = load_sources(spark, location)
+    return pathways.provider_language_mix(src, _window(src))
+
+
+# Approximate tiles ---------------------------------------------------------------------------
+
+def approx_pathways_per_provider(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct pathways with appointments per provider and month."""
+    return tiles.approx_pathways_per_provider(load_sources(spark, location))
+
+
+def approx_people_by_language(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct people per month and preferred language."""
+    return tiles.approx_people_by_language(load_sources(spark, location))
+
+
+def approx_top_treatment_languages(spark: SparkSession, location: str) -> DataFrame:
+    """Most frequent treatment languages of attended appointments per month."""
+    return tiles.approx_top_treatment_languages(load_sources(spark, location))
