@@ -21,6 +21,7 @@ from tolk.plans import top_languages as top
 from tolk.plans import waits
 from tolk.sinks import refresh, tables
 from tolk.sources import ingest
+from tolk.streaming import streams
 from tolk.sources.tables import load_sources
 
 
@@ -376,3 +377,51 @@ def approx_people_by_language(spark: SparkSession, location: str) -> DataFrame:
 def approx_top_treatment_languages(spark: SparkSession, location: str) -> DataFrame:
     """Most frequent treatment languages of attended appointments per month."""
     return tiles.approx_top_treatment_languages(load_sources(spark, location))
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def _stream_state(spark: SparkSession, job: str, location: str) -> str:
+    return refresh.reports_root(spark, job, location)
+
+
+def stream_latest_delivery(spark: SparkSession, location: str) -> DataFrame:
+    """Live control table: per provider and period, the delivery received last."""
+    return streams.stream_latest_delivery(
+        spark, location, _stream_state(spark, "stream_latest_delivery", location))
+
+
+def stream_contact_dedupe(spark: SparkSession, location: str) -> DataFrame:
+    """Appointment rows ingested as a stream, each appointment of a delivery written once."""
+    return streams.stream_contact_dedupe(
+        spark, location, _stream_state(spark, "stream_contact_dedupe", location))
+
+
+def stream_interpreter_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Running attended treatment appointment counts per month and interpreter code."""
+    return streams.stream_interpreter_counts(
+        spark, location, _stream_state(spark, "stream_interpreter_counts", location))
+
+
+def stream_first_treatment_contact(spark: SparkSession, location: str) -> DataFrame:
+    """Per pathway, the earliest attended treatment appointment seen in the stream."""
+    return streams.stream_first_treatment_contact(
+        spark, location, _stream_state(spark, "stream_first_treatment_contact", location))
+
+
+def stream_referral_upsert(spark: SparkSession, location: str) -> DataFrame:
+    """Referral rows upserted from a stream into one row per pathway."""
+    return streams.stream_referral_upsert(
+        spark, location, _stream_state(spark, "stream_referral_upsert", location))
+
+
+def stream_weekly_appointments(spark: SparkSession, location: str) -> DataFrame:
+    """Attended appointments per week and treatment language, late rows included."""
+    return streams.stream_weekly_appointments(
+        spark, location, _stream_state(spark, "stream_weekly_appointments", location))
+
+
+def stream_delivery_lag(spark: SparkSession, location: str) -> DataFrame:
+    """Per provider: deliveries, resubmissions and lag after the period ends."""
+    return streams.stream_delivery_lag(
+        spark, location, _stream_state(spark, "stream_delivery_lag", location))

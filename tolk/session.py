@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job of the library is written for: adaptive execution (coalesces small
 # shuffles, splits skewed join partitions, turns small joins into broadcasts at run time),
-# UTC session time, and no web UI.
+# UTC session time, streaming state kept in RocksDB (off the JVM heap, spills to disk), and no
+# web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,0 +1,77 @@
+"""An idempotent micro-batch sink for streaming aggregates (used through ``foreachBatch``).
+
+Each micro-batch writes its rows under a fresh version folder and then appends one commit row
+``(batch_id, version)``. A batch that Spark replays after a restart finds its batch id
+committed and writes nothing, so no batch is applied twice; a batch that died before its
+commit left only an unreferenced folder. Readers see committed batches only:
+
+* ``upserts(keys)``: per key, the row of the newest committed batch (for ``update`` mode);
+* ``rows()``: all committed rows (for ``append`` mode).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType(), False),
+    T.StructField("version", T.StringType(), False),
+    T.StructField("committed_at", T.TimestampType(), False),
+])
+
+
+class BatchSink:
+    """Committed micro-batch outputs under ``path`` with a fixed row schema."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.schema = spark, schema
+        self.path = path.rstrip("/")
+        self.data_path = f"{self.path}/data"
+        self.commits_path = f"{self.path}/_commits"
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        except Exception:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch, unless that batch id is already committed."""
+        if self.commits().where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return
+        version = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
+            f"{self.data_path}/version={version}")
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        (self.spark.createDataFrame([(int(batch_id), version, now)], COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.commits_path))
+
+    def _committed(self) -> DataFrame:
+        live = self.commits().select("batch_id", "version")
+        if live.limit(1).count() == 0:
+            return self.spark.createDataFrame(
+                [], T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())]))
+        stored = T.StructType(self.schema.fields + [T.StructField("version", T.StringType())])
+        data = (self.spark.read.schema(stored).option("basePath", self.data_path)
+                .parquet(self.data_path))
+        return data.join(F.broadcast(live), "version", "inner").drop("version")
+
+    def rows(self) -> DataFrame:
+        """Every committed row."""
+        return self._committed().select(*self.schema.fieldNames())
+
+    def upserts(self, keys: Sequence[str]) -> DataFrame:
+        """Per key, the row written by the newest committed batch."""
+        rows = self._committed()
+        payload = [c for c in self.schema.fieldNames() if c not in keys]
+        best = rows.groupBy(*keys).agg(
+            F.max(F.struct("batch_id", *payload)).alias("_b"))
+        return best.select(*[F.col(c) for c in self.schema.fieldNames() if c in keys],
+                           *[F.col(f"_b.{c}").alias(c) for c in payload]).select(
+            *self.schema.fieldNames())
