@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tolk.operators.window import all_months, reporting_window_for, window_table
+from tolk.plans.base import latest_referrals as latest_referrals_of
 from tolk.plans import discharges as dis
 from tolk.plans import interpreters as interp
 from tolk.plans import outcomes as out
@@ -425,3 +426,8 @@ def stream_delivery_lag(spark: SparkSession, location: str) -> DataFrame:
     """Per provider: deliveries, resubmissions and lag after the period ends."""
     return streams.stream_delivery_lag(
         spark, location, _stream_state(spark, "stream_delivery_lag", location))
+
+
+def latest_referrals(spark: SparkSession, location: str) -> DataFrame:
+    """Current usable referral state per pathway and delivery, flags normalised."""
+    return latest_referrals_of(load_sources(spark, location))

@@ -89,3 +89,20 @@ def window_table(submission: DataFrame, offset: int = 0, lookback: int = 1) -> D
                     F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries"),
                     F.coalesce("current_deliveries", F.lit(0)).cast("long")
                     .alias("current_deliveries")))
+
+
+# Reference SQL: the default window's months with their delivery counts.
+REPORTING_WINDOW_SQL = """
+WITH b AS (SELECT max(period_start) AS anchor FROM submission),
+m AS (
+  SELECT CAST(unnest(generate_series(CAST(date_trunc('month', anchor - INTERVAL 1 MONTH) AS DATE),
+                                     CAST(date_trunc('month', anchor) AS DATE), INTERVAL 1 MONTH))
+              AS DATE) AS month
+  FROM b WHERE anchor IS NOT NULL
+)
+SELECT m.month, CAST(last_day(m.month) AS DATE) AS month_end,
+       count(s.submission_id) AS deliveries,
+       count(CASE WHEN s.is_latest THEN 1 END) AS current_deliveries
+FROM m LEFT JOIN submission s ON CAST(date_trunc('month', s.period_start) AS DATE) = m.month
+GROUP BY m.month
+"""

@@ -85,3 +85,16 @@ def activity_flags(df: DataFrame) -> DataFrame:
 def completed_discharges(df: DataFrame) -> DataFrame:
     """Rows discharged within their period with completed treatment."""
     return df.where(D.in_period("discharge_date") & C.is_true("completed"))
+
+
+def latest_referrals(src: Sources) -> DataFrame:
+    """Current usable referral state per pathway and delivery, with its reporting period.
+
+    Flags are booleans (null for spellings that are neither true nor false); exact repeats of
+    a row within a delivery collapse to one.
+    """
+    rows = current_referrals(src).dropDuplicates(["pathway_id", "audit_id"])
+    return rows.select("pathway_id", "audit_id", "submission_id", "record_number",
+                       "period_start", "period_end", "referral_date", "first_session_date",
+                       "discharge_date", "end_code", "treatment_contacts", "completed",
+                       "recovered", "improved", "not_caseness")

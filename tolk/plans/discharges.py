@@ -13,7 +13,7 @@ from tolk.operators.snapshot import attach_person, lookup_language
 from tolk.operators.window import ReportWindow
 from tolk.plans.base import (attended_treatment_contacts, completed_discharges,
                              current_referrals, with_preferred_name)
-from tolk.plans.sql_views import VIEWS
+from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, REPORTED_END_CODES_SQL, VIEWS
 from tolk.sources.tables import Sources
 
 
@@ -83,8 +83,7 @@ def end_code_profile(src: Sources, window: ReportWindow) -> DataFrame:
                                                F.lit(False))))
 
 
-# Reference SQL: the discharge reasons report of the default window.
-DISCHARGE_REASONS_SQL = VIEWS + """
+_LABELS_SQL = VIEWS + """
 , votes AS (
   SELECT DISTINCT k.pathway_id, k.contact_id, k.contact_date, lp.language_name AS pn,
          lt.language_name AS tn
@@ -98,38 +97,83 @@ DISCHARGE_REASONS_SQL = VIEWS + """
   FROM votes GROUP BY pathway_id
 ), labels AS (
   SELECT pathway_id, same, diff, CASE WHEN same > diff THEN 'Preferred Language'
-                          ELSE 'Not Preferred Language' END AS variable
+                                      ELSE 'Not Preferred Language' END AS variable
   FROM tally
-), d AS (
+)
+"""
+
+_DISCHARGES_SQL = f"""
+  r.use_pathway AND r.completed AND r.discharge_date BETWEEN r.period_start AND r.period_end
+  AND r.end_code IN {REPORTED_END_CODES_SQL}"""
+
+
+def _labelled_sql(period: str) -> str:
+    return _LABELS_SQL + f"""
+, d AS (
   SELECT DISTINCT r.month, r.pathway_id, l.variable, r.end_code
   FROM ref r JOIN labels l USING (pathway_id)
-  WHERE r.use_pathway AND r.completed
-    AND r.period_start BETWEEN (SELECT first FROM win) AND (SELECT anchor FROM win)
-    AND r.discharge_date BETWEEN r.period_start AND r.period_end
-    AND r.end_code IN ('10','11','12','13','14','16','17','40','42','43','44','46','47','48',
-                       '49','50','96')
+  WHERE r.period_start {period} AND {_DISCHARGES_SQL}
 )
-SELECT month, 'National' AS level, variable, end_code,
-       CASE end_code WHEN '50' THEN 'Not assessed'
-         WHEN '10' THEN 'Not suitable for IAPT service - no action taken or directed back to referrer'
-         WHEN '11' THEN 'Not suitable for IAPT service - signposted elsewhere with mutual agreement of patient'
-         WHEN '12' THEN 'Discharged by mutual agreement following advice and support'
-         WHEN '13' THEN 'Referred to another therapy service by mutual agreement'
-         WHEN '14' THEN 'Suitable for IAPT service, but patient declined treatment that was offered'
-         WHEN '16' THEN 'Incomplete Assessment (Patient dropped out)'
-         WHEN '17' THEN 'Deceased (Seen but not taken on for a course of treatment)'
-         WHEN '46' THEN 'Mutually agreed completion of treatment'
-         WHEN '47' THEN 'Termination of treatment earlier than Care Professional planned'
-         WHEN '48' THEN 'Termination of treatment earlier than patient requested'
-         WHEN '49' THEN 'Deceased (Seen and taken on for a course of treatment)'
-         WHEN '96' THEN 'Not Known (Seen and taken on for a course of treatment)'
-         ELSE 'Other' END AS definition,
+"""
+
+
+_DEFINITION_SQL = """CASE end_code WHEN '50' THEN 'Not assessed'
+  WHEN '10' THEN 'Not suitable for IAPT service - no action taken or directed back to referrer'
+  WHEN '11' THEN 'Not suitable for IAPT service - signposted elsewhere with mutual agreement of patient'
+  WHEN '12' THEN 'Discharged by mutual agreement following advice and support'
+  WHEN '13' THEN 'Referred to another therapy service by mutual agreement'
+  WHEN '14' THEN 'Suitable for IAPT service, but patient declined treatment that was offered'
+  WHEN '16' THEN 'Incomplete Assessment (Patient dropped out)'
+  WHEN '17' THEN 'Deceased (Seen but not taken on for a course of treatment)'
+  WHEN '46' THEN 'Mutually agreed completion of treatment'
+  WHEN '47' THEN 'Termination of treatment earlier than Care Professional planned'
+  WHEN '48' THEN 'Termination of treatment earlier than patient requested'
+  WHEN '49' THEN 'Deceased (Seen and taken on for a course of treatment)'
+  WHEN '96' THEN 'Not Known (Seen and taken on for a course of treatment)'
+  ELSE 'Other' END"""
+
+
+def _reasons_sql(period: str) -> str:
+    return _labelled_sql(period) + f"""
+SELECT month, 'National' AS level, variable, end_code, {_DEFINITION_SQL} AS definition,
        count(*) AS number_finishing_a_course_of_treatment
 FROM d GROUP BY ALL
 """
 
+
+# Reference SQL: the discharge reasons report of the default window.
+DISCHARGE_REASONS_SQL = _reasons_sql(IN_WINDOW)
+
+# Reference SQL: the discharge reasons report of every month.
+DISCHARGE_REASONS_HISTORY_SQL = _reasons_sql(ALL_MONTHS)
+
 # Reference SQL: the majority label of every pathway.
-PATHWAY_LANGUAGE_MAJORITY_SQL = DISCHARGE_REASONS_SQL.split("\n), d AS (")[0] + """
-)
+PATHWAY_LANGUAGE_MAJORITY_SQL = _LABELS_SQL + """
 SELECT pathway_id, variable AS label, greatest(same, diff) AS contacts FROM labels
 """
+
+# Reference SQL: each end code's share of a month's labelled discharges, every month.
+DISCHARGE_REASON_MIX_TREND_SQL = _labelled_sql(ALL_MONTHS) + """
+, c AS (SELECT month, variable, end_code, count(*) AS pathways FROM d GROUP BY ALL)
+SELECT month, variable, end_code, pathways,
+       pathways / sum(pathways) OVER (PARTITION BY month, variable) AS share
+FROM c
+"""
+
+# Reference SQL: discharges per month, preferred language name and end code, default window.
+DISCHARGE_REASONS_BY_LANGUAGE_SQL = VIEWS + f"""
+SELECT r.month, l.language_name AS preferred_lang, r.end_code,
+       count(DISTINCT r.pathway_id) AS pathways
+FROM ref r JOIN per p USING (record_number) JOIN lang l ON l.language_code = p.preferred_code
+WHERE r.period_start {IN_WINDOW} AND {_DISCHARGES_SQL}
+GROUP BY ALL
+"""
+
+# Reference SQL: end codes of discharged pathways per month, every month.
+END_CODE_PROFILE_SQL = VIEWS + f"""
+SELECT month, end_code, count(DISTINCT pathway_id) AS pathways,
+       coalesce(end_code IN {REPORTED_END_CODES_SQL}, false) AS reported
+FROM ref r
+WHERE r.use_pathway AND r.discharge_date BETWEEN r.period_start AND r.period_end
+GROUP BY ALL
+"""

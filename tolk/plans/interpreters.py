@@ -10,7 +10,7 @@ from tolk.functions import dates as D
 from tolk.functions.ratios import safe_ratio
 from tolk.operators.window import ReportWindow
 from tolk.plans.base import referral_treatment_contacts, with_preferred_name, with_treatment_name
-from tolk.plans.sql_views import VIEWS
+from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, INTERPRETER_LABEL_SQL, VIEWS
 from tolk.sources.tables import Sources
 
 KEY = ["month", "pathway_id", "contact_id", "contact_date", "interpreter_code"]
@@ -66,23 +66,67 @@ def interpreter_coverage_trend(src: Sources, window: ReportWindow) -> DataFrame:
                       safe_ratio("interpreted", "mismatched").alias("coverage"))
 
 
-# Reference SQL: the interpreter presence report of the default window.
-INTERPRETER_PRESENCE_SQL = VIEWS + """
-, rows AS (
-  SELECT DISTINCT r.month, r.pathway_id, k.contact_id, k.contact_date, k.interpreter_code
+def _mismatched_sql(period: str) -> str:
+    return VIEWS + f"""
+, mm AS (
+  SELECT r.month, r.pathway_id, k.contact_id, k.contact_date, k.interpreter_code,
+         p.preferred_code, k.treatment_code
   FROM ref r JOIN per p USING (record_number)
   JOIN con k ON k.pathway_id = r.pathway_id AND k.audit_id = r.audit_id
-  WHERE r.use_pathway AND k.att_treat
-    AND r.period_start BETWEEN (SELECT first FROM win) AND (SELECT anchor FROM win)
+  WHERE r.use_pathway AND k.att_treat AND r.period_start {period}
     AND k.contact_date BETWEEN r.period_start AND r.period_end
     AND p.preferred_code <> k.treatment_code
+), rows AS (
+  SELECT DISTINCT month, pathway_id, contact_id, contact_date, interpreter_code FROM mm
 )
-SELECT month, 'National' AS level,
-       CASE interpreter_code WHEN '1' THEN 'Yes - Professional interpreter'
-            WHEN '2' THEN 'Yes - Family member or friend' WHEN '3' THEN 'Yes - Another Person'
-            WHEN '4' THEN 'No - Interpreter not required'
-            WHEN '5' THEN 'No - Interpreter was required but did not attend' END AS variable,
+"""
+
+
+def _presence_sql(period: str) -> str:
+    return _mismatched_sql(period) + f"""
+SELECT month, 'National' AS level, {INTERPRETER_LABEL_SQL.format(c="interpreter_code")} AS variable,
        count(*) AS count
 FROM rows WHERE interpreter_code IN ('1', '2', '3', '4', '5')
 GROUP BY ALL
 """
+
+
+# Reference SQL: the interpreter presence report of the default window.
+INTERPRETER_PRESENCE_SQL = _presence_sql(IN_WINDOW)
+
+# Reference SQL: the interpreter presence report of every month.
+INTERPRETER_PRESENCE_HISTORY_SQL = _presence_sql(ALL_MONTHS)
+
+# Reference SQL: distinct mismatched appointments of the default window with names and label.
+INTERPRETER_CONTACT_ROWS_SQL = _mismatched_sql(IN_WINDOW) + f"""
+SELECT DISTINCT mm.month, mm.pathway_id, mm.contact_id, mm.contact_date,
+       lp.language_name AS preferred_lang, lt.language_name AS treatment_lang, mm.interpreter_code,
+       {INTERPRETER_LABEL_SQL.format(c="mm.interpreter_code")} AS label
+FROM mm LEFT JOIN lang lp ON lp.language_code = mm.preferred_code
+LEFT JOIN lang lt ON lt.language_code = mm.treatment_code
+"""
+
+# Reference SQL: interpreter presence per preferred language name, default window.
+INTERPRETER_PRESENCE_BY_LANGUAGE_SQL = _mismatched_sql(IN_WINDOW) + f"""
+, named AS (
+  SELECT DISTINCT mm.month, mm.pathway_id, mm.contact_id, mm.contact_date, mm.interpreter_code,
+         lp.language_name AS preferred_lang
+  FROM mm LEFT JOIN lang lp ON lp.language_code = mm.preferred_code
+  WHERE mm.interpreter_code IN ('1', '2', '3', '4', '5')
+)
+SELECT month, preferred_lang, {INTERPRETER_LABEL_SQL.format(c="interpreter_code")} AS variable,
+       count(*) AS count
+FROM named GROUP BY ALL
+"""
+
+# Reference SQL: monthly interpreter coverage of mismatched appointments, every month.
+INTERPRETER_COVERAGE_TREND_SQL = _mismatched_sql(ALL_MONTHS) + """
+SELECT month, count(CASE WHEN interpreter_code IN ('1', '2', '3', '4', '5') THEN 1 END) AS mismatched,
+       count(CASE WHEN interpreter_code IN ('1', '2', '3') THEN 1 END) AS interpreted,
+       CASE WHEN count(CASE WHEN interpreter_code IN ('1', '2', '3', '4', '5') THEN 1 END) = 0
+            THEN NULL
+            ELSE count(CASE WHEN interpreter_code IN ('1', '2', '3') THEN 1 END)
+                 / count(CASE WHEN interpreter_code IN ('1', '2', '3', '4', '5') THEN 1 END)
+       END AS coverage
+FROM rows GROUP BY month
+"""

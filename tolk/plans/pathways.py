@@ -14,6 +14,7 @@ from tolk.functions import codes as C
 from tolk.functions import dates as D
 from tolk.operators.window import ReportWindow
 from tolk.plans.base import current_contacts, current_referrals, referral_people, with_preferred_name
+from tolk.plans.sql_views import IN_WINDOW, VIEWS
 from tolk.sources.tables import FLAG_COLUMNS, Sources
 
 STATE_COLUMNS = ["record_number", "referral_date", "first_session_date", "discharge_date",
@@ -157,3 +158,137 @@ def provider_language_mix(src: Sources, window: ReportWindow) -> DataFrame:
         F.count_distinct(F.when(non_english, F.col("pathway_id"))).alias("non_english"),
         F.count_distinct(F.when(unknown, F.col("pathway_id"))).alias("unknown_code"),
         F.count_distinct("preferred_lang").alias("languages_seen"))
+
+
+# Reference SQL -------------------------------------------------------------------------------
+
+_RAW_REF_SQL = VIEWS + """
+, rr AS (
+  SELECT DISTINCT ON (r.pathway_id, r.audit_id) r.pathway_id, r.audit_id, r.submission_id,
+         r.record_number, c.period_start, c.period_end, c.month, r.referral_date,
+         r.first_session_date, r.discharge_date, rtrim(r.end_code) AS end_code,
+         r.treatment_contacts,
+         CASE WHEN lower(trim(r.use_pathway)) IN ('true', '1') THEN true
+              WHEN lower(trim(r.use_pathway)) IN ('false', '0') THEN false END AS use_pathway,
+         CASE WHEN lower(trim(r.completed)) IN ('true', '1') THEN true
+              WHEN lower(trim(r.completed)) IN ('false', '0') THEN false END AS completed,
+         CASE WHEN lower(trim(r.recovered)) IN ('true', '1') THEN true
+              WHEN lower(trim(r.recovered)) IN ('false', '0') THEN false END AS recovered,
+         CASE WHEN lower(trim(r.improved)) IN ('true', '1') THEN true
+              WHEN lower(trim(r.improved)) IN ('false', '0') THEN false END AS improved,
+         CASE WHEN lower(trim(r.not_caseness)) IN ('true', '1') THEN true
+              WHEN lower(trim(r.not_caseness)) IN ('false', '0') THEN false END AS not_caseness
+  FROM referral r JOIN cur c USING (submission_id, audit_id)
+)
+"""
+
+# Reference SQL: current usable referral rows, one per pathway and delivery.
+LATEST_REFERRALS_SQL = _RAW_REF_SQL + """
+SELECT pathway_id, audit_id, submission_id, record_number, period_start, period_end,
+       referral_date, first_session_date, discharge_date, end_code, treatment_contacts,
+       completed, recovered, improved, not_caseness
+FROM rr WHERE use_pathway
+"""
+
+# Reference SQL: the latest current state of every pathway.
+PATHWAY_LATEST_STATE_SQL = _RAW_REF_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pathway_id ORDER BY period_start DESC, audit_id DESC) AS rk,
+         min(month) OVER (PARTITION BY pathway_id) AS first_month,
+         count(DISTINCT month) OVER (PARTITION BY pathway_id) AS months_delivered
+  FROM rr
+)
+SELECT pathway_id, month AS last_month, first_month, months_delivered, record_number,
+       referral_date, first_session_date, discharge_date, end_code, treatment_contacts,
+       use_pathway, completed, recovered, improved, not_caseness
+FROM ranked WHERE rk = 1
+"""
+
+# Reference SQL: versions of each pathway's discharge state.
+PATHWAY_STATE_HISTORY_SQL = _RAW_REF_SQL + """
+, by_period AS (
+  SELECT DISTINCT ON (pathway_id, period_start) pathway_id, period_start, month,
+         discharge_date, end_code, completed
+  FROM rr ORDER BY pathway_id, period_start, audit_id DESC
+), lagged AS (
+  SELECT *, lag(discharge_date) OVER w AS pd, lag(end_code) OVER w AS pe,
+         lag(completed) OVER w AS pc, row_number() OVER w AS rn
+  FROM by_period WINDOW w AS (PARTITION BY pathway_id ORDER BY period_start)
+), changes AS (
+  SELECT * FROM lagged
+  WHERE rn = 1 OR pd IS DISTINCT FROM discharge_date OR pe IS DISTINCT FROM end_code
+     OR pc IS DISTINCT FROM completed
+)
+SELECT pathway_id, month AS valid_from,
+       CAST(lead(month) OVER (PARTITION BY pathway_id ORDER BY period_start) - INTERVAL 1 MONTH
+            AS DATE) AS valid_to,
+       discharge_date, end_code, completed
+FROM changes
+"""
+
+_PEOPLE_SQL = VIEWS + """
+, pp AS (
+  SELECT p.person_id, p.record_number, p.audit_id, c.period_start, c.month,
+         CASE WHEN lower(rtrim(p.preferred_code)) = '' THEN NULL
+              ELSE lower(rtrim(p.preferred_code)) END AS code
+  FROM person p JOIN cur c USING (submission_id, audit_id)
+)
+"""
+
+# Reference SQL: each person's latest preferred language.
+PERSON_LATEST_LANGUAGE_SQL = _PEOPLE_SQL + """
+, best AS (
+  SELECT DISTINCT ON (person_id) * FROM pp
+  ORDER BY person_id, period_start DESC, audit_id DESC, record_number DESC
+)
+SELECT b.person_id, b.month AS last_month, b.code AS preferred_code, l.language_name
+FROM best b LEFT JOIN lang l ON l.language_code = b.code
+"""
+
+# Reference SQL: month-to-month changes of preferred language code.
+PREFERRED_LANGUAGE_CHANGES_SQL = _PEOPLE_SQL + """
+, m AS (
+  SELECT DISTINCT ON (person_id, month) person_id, month, code FROM pp
+  ORDER BY person_id, month, code NULLS FIRST
+), l AS (
+  SELECT *, lag(code) OVER w AS from_code, row_number() OVER w AS rn
+  FROM m WINDOW w AS (PARTITION BY person_id ORDER BY month)
+)
+SELECT person_id, month, from_code, code AS to_code
+FROM l WHERE rn > 1 AND from_code IS DISTINCT FROM code
+"""
+
+# Reference SQL: appointment summary per current pathway and delivery.
+PATHWAY_APPOINTMENT_SUMMARY_SQL = VIEWS + """
+, k AS (SELECT DISTINCT ON (contact_id, audit_id) * FROM con)
+SELECT pathway_id, audit_id, count(*) AS appointments,
+       count(CASE WHEN attendance_code IN ('5', '05', '6', '06') THEN 1 END) AS attended,
+       count(CASE WHEN attendance_code IS NOT NULL
+                   AND attendance_code NOT IN ('5', '05', '6', '06') THEN 1 END) AS did_not_attend,
+       count(CASE WHEN att_treat THEN 1 END) AS treatment,
+       min(contact_date) AS first_date, max(contact_date) AS last_date
+FROM k GROUP BY pathway_id, audit_id
+"""
+
+# Reference SQL: open and waiting pathways per month and language, every month.
+OPEN_CASELOAD_BY_LANGUAGE_SQL = VIEWS + """
+SELECT r.month, l.language_name AS preferred_lang,
+       count(DISTINCT r.pathway_id) AS open_pathways,
+       count(DISTINCT CASE WHEN r.first_session_date IS NULL
+                            OR r.first_session_date > r.period_end THEN r.pathway_id END) AS waiting
+FROM ref r JOIN per p USING (record_number) JOIN lang l ON l.language_code = p.preferred_code
+WHERE r.use_pathway AND (r.discharge_date IS NULL OR r.discharge_date > r.period_end)
+GROUP BY ALL
+"""
+
+# Reference SQL: referred pathways per provider and window month by language group.
+PROVIDER_LANGUAGE_MIX_SQL = VIEWS + f"""
+SELECT r.org_code, r.month, count(DISTINCT r.pathway_id) AS referrals,
+       count(DISTINCT CASE WHEN p.preferred_code <> 'en' THEN r.pathway_id END) AS non_english,
+       count(DISTINCT CASE WHEN l.language_name IS NULL THEN r.pathway_id END) AS unknown_code,
+       count(DISTINCT l.language_name) AS languages_seen
+FROM ref r JOIN per p USING (record_number) LEFT JOIN lang l ON l.language_code = p.preferred_code
+WHERE r.use_pathway AND r.period_start {IN_WINDOW}
+  AND r.referral_date BETWEEN r.period_start AND r.period_end
+GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from tolk.functions import codes as C
 from tolk.functions import dates as D
 from tolk.functions.ratios import safe_ratio
 from tolk.plans.base import attended_treatment_contacts, current_contacts, current_referrals
+from tolk.plans.sql_views import VIEWS
 from tolk.sources.tables import FLAG_COLUMNS, Sources
 
 PLACEHOLDER_BEFORE = "1990-01-01"
@@ -251,3 +252,160 @@ def language_mismatch_by_provider(src: Sources) -> DataFrame:
         .alias("mismatched"))
     return agg.select("org_code", "month", "appointments", "mismatched",
                       safe_ratio("mismatched", "appointments").alias("share"))
+
+
+# Reference SQL -------------------------------------------------------------------------------
+
+# Reference SQL: deliveries per provider and month, with gaps filled.
+DELIVERY_COMPLETENESS_SQL = """
+WITH s AS (SELECT *, CAST(date_trunc('month', period_start) AS DATE) AS month FROM submission),
+spans AS (
+  SELECT org_code, CAST(unnest(generate_series(min(month), (SELECT max(month) FROM s),
+                                               INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM s GROUP BY org_code
+), c AS (
+  SELECT org_code, month, count(*) AS deliveries, count(CASE WHEN is_latest THEN 1 END) AS current
+  FROM s GROUP BY org_code, month
+)
+SELECT org_code, month, coalesce(deliveries, 0) AS deliveries, coalesce(current, 0) AS current,
+       CASE WHEN coalesce(deliveries, 0) = 0 THEN 'missing'
+            WHEN coalesce(current, 0) = 0 THEN 'no_current'
+            WHEN current > 1 THEN 'several_current' ELSE 'ok' END AS status
+FROM spans LEFT JOIN c USING (org_code, month)
+"""
+
+# Reference SQL: orphan appointments per month and provider.
+ORPHAN_CONTACTS_SQL = VIEWS + """
+, k AS (SELECT DISTINCT ON (contact_id, audit_id) * FROM con),
+top AS (SELECT pathway_id FROM k GROUP BY pathway_id ORDER BY count(*) DESC, pathway_id LIMIT 1),
+keys AS (SELECT DISTINCT pathway_id, audit_id FROM referral)
+SELECT k.month, k.org_code, count(*) AS contacts,
+       count(CASE WHEN keys.pathway_id IS NULL THEN 1 END) AS orphans,
+       count(CASE WHEN keys.pathway_id IS NULL AND k.pathway_id = (SELECT pathway_id FROM top)
+                  THEN 1 END) AS placeholder_orphans
+FROM k LEFT JOIN keys ON keys.pathway_id = k.pathway_id AND keys.audit_id = k.audit_id
+GROUP BY k.month, k.org_code
+"""
+
+# Reference SQL: raw language codes that do not resolve as written.
+UNKNOWN_LANGUAGE_CODES_SQL = VIEWS + """
+, raw AS (
+  SELECT 'preferred' AS role, preferred_code AS raw_code
+  FROM (SELECT DISTINCT ON (record_number) p.* FROM person p JOIN cur USING (submission_id, audit_id))
+  UNION ALL
+  SELECT 'treatment', treatment_code
+  FROM (SELECT DISTINCT ON (contact_id, audit_id) k.* FROM contact k
+        JOIN cur USING (submission_id, audit_id))
+)
+SELECT role, raw_code, count(*) AS rows,
+       coalesce(lower(rtrim(raw_code)) IN (SELECT language_code FROM lang), false)
+         AS resolves_after_normalising
+FROM raw
+WHERE raw_code IS NULL OR raw_code NOT IN (SELECT language_code FROM languages)
+GROUP BY role, raw_code
+"""
+
+# Reference SQL: exact repeated rows per table and submission.
+DUPLICATE_ROW_COUNTS_SQL = """
+WITH r AS (SELECT submission_id, count(*) AS n FROM referral GROUP BY ALL),
+p AS (SELECT submission_id, count(*) AS n FROM person GROUP BY ALL),
+c AS (SELECT submission_id, count(*) AS n FROM contact GROUP BY ALL),
+dr AS (SELECT submission_id, count(*) AS d FROM (SELECT DISTINCT * FROM referral) GROUP BY ALL),
+dp AS (SELECT submission_id, count(*) AS d FROM (SELECT DISTINCT * FROM person) GROUP BY ALL),
+dc AS (SELECT submission_id, count(*) AS d FROM (SELECT DISTINCT * FROM contact) GROUP BY ALL)
+SELECT 'referral' AS table_name, submission_id, n AS rows, d AS distinct_rows, n - d AS repeated
+FROM r JOIN dr USING (submission_id)
+UNION ALL SELECT 'person', submission_id, n, d, n - d FROM p JOIN dp USING (submission_id)
+UNION ALL SELECT 'contact', submission_id, n, d, n - d FROM c JOIN dc USING (submission_id)
+"""
+
+# Reference SQL: current appointments by where their date falls against the period.
+OUT_OF_PERIOD_CONTACTS_SQL = VIEWS + """
+, k AS (SELECT DISTINCT ON (contact_id, audit_id) * FROM con)
+SELECT month, count(*) AS contacts,
+       count(CASE WHEN contact_date BETWEEN period_start AND period_end THEN 1 END) AS in_period,
+       count(CASE WHEN contact_date < period_start THEN 1 END) AS before_period,
+       count(CASE WHEN contact_date > period_end THEN 1 END) AS after_period,
+       count(CASE WHEN contact_date IS NULL THEN 1 END) AS missing_date,
+       count(CASE WHEN contact_date < DATE '1990-01-01' THEN 1 END) AS before_1990
+FROM k GROUP BY month
+"""
+
+# Reference SQL: pathways with a first session or treatment appointment before referral.
+NEGATIVE_WAITS_SQL = VIEWS + """
+, r AS (SELECT DISTINCT ON (pathway_id, audit_id) * FROM ref WHERE use_pathway),
+early AS (
+  SELECT r.pathway_id, r.audit_id, min(k.contact_date) AS earliest
+  FROM r JOIN con k ON k.pathway_id = r.pathway_id AND k.audit_id = r.audit_id
+  WHERE k.att_treat AND k.contact_date < r.referral_date
+  GROUP BY r.pathway_id, r.audit_id
+)
+SELECT r.pathway_id, r.audit_id, r.referral_date,
+       CAST(datediff('day', r.referral_date, r.first_session_date) AS INT) AS first_gap,
+       CAST(datediff('day', r.referral_date, e.earliest) AS INT) AS earliest_contact_gap
+FROM r LEFT JOIN early e USING (pathway_id, audit_id)
+WHERE r.first_session_date < r.referral_date OR e.earliest IS NOT NULL
+"""
+
+# Reference SQL: spellings of the referral flags.
+FLAG_SPELLING_PROFILE_SQL = """
+WITH long AS (
+  SELECT 'use_pathway' AS column_name, use_pathway AS raw_value FROM referral
+  UNION ALL SELECT 'completed', completed FROM referral
+  UNION ALL SELECT 'recovered', recovered FROM referral
+  UNION ALL SELECT 'improved', improved FROM referral
+  UNION ALL SELECT 'not_caseness', not_caseness FROM referral
+)
+SELECT column_name, raw_value, count(*) AS rows,
+       CASE WHEN lower(trim(raw_value)) IN ('true', '1') THEN true
+            WHEN lower(trim(raw_value)) IN ('false', '0') THEN false END AS normalised
+FROM long GROUP BY column_name, raw_value
+"""
+
+# Reference SQL: spellings of the appointment codes.
+CODE_SPELLING_PROFILE_SQL = """
+WITH long AS (
+  SELECT 'attendance_code' AS column_name, attendance_code AS raw_value FROM contact
+  UNION ALL SELECT 'appointment_type', appointment_type FROM contact
+  UNION ALL SELECT 'interpreter_code', interpreter_code FROM contact
+)
+SELECT column_name, raw_value, count(*) AS rows,
+       coalesce(CASE column_name
+         WHEN 'attendance_code' THEN rtrim(raw_value) IN ('5', '05', '6', '06')
+         WHEN 'appointment_type' THEN rtrim(raw_value) IN ('2', '02', ' 2', '3', '03', ' 3', '5', '05', ' 5')
+         ELSE upper(rtrim(raw_value)) IN ('1', '2', '3', '4', '5') END, false) AS accepted
+FROM long GROUP BY column_name, raw_value
+"""
+
+# Reference SQL: reported against delivered treatment appointments, by brute force.
+TREATMENT_COUNT_RECONCILIATION_SQL = VIEWS + """
+, r AS (SELECT DISTINCT ON (pathway_id, audit_id) * FROM ref
+        WHERE use_pathway AND treatment_contacts IS NOT NULL),
+d AS (
+  SELECT r.pathway_id, r.audit_id, count(DISTINCT k.contact_id) AS delivered
+  FROM r LEFT JOIN con k ON k.pathway_id = r.pathway_id AND k.att_treat
+                         AND k.contact_date <= r.period_end
+  GROUP BY r.pathway_id, r.audit_id
+)
+SELECT r.pathway_id, r.audit_id, r.treatment_contacts, d.delivered,
+       r.treatment_contacts - d.delivered AS difference
+FROM r JOIN d USING (pathway_id, audit_id)
+WHERE d.delivered <> r.treatment_contacts
+"""
+
+# Reference SQL: share of appointments not in the preferred language per provider and month.
+LANGUAGE_MISMATCH_BY_PROVIDER_SQL = VIEWS + """
+, k AS (SELECT DISTINCT ON (contact_id, audit_id) * FROM con
+        WHERE att_treat AND contact_date BETWEEN period_start AND period_end),
+p AS (SELECT DISTINCT ON (record_number) * FROM per)
+SELECT k.org_code, k.month,
+  count(CASE WHEN p.preferred_code IS NOT NULL AND k.treatment_code IS NOT NULL THEN 1 END) AS appointments,
+  count(CASE WHEN p.preferred_code <> k.treatment_code THEN 1 END) AS mismatched,
+  CASE WHEN count(CASE WHEN p.preferred_code IS NOT NULL AND k.treatment_code IS NOT NULL THEN 1 END) = 0
+       THEN NULL
+       ELSE count(CASE WHEN p.preferred_code <> k.treatment_code THEN 1 END)
+            / count(CASE WHEN p.preferred_code IS NOT NULL AND k.treatment_code IS NOT NULL THEN 1 END)
+  END AS share
+FROM k JOIN p USING (record_number)
+GROUP BY k.org_code, k.month
+"""

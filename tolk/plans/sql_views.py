@@ -47,3 +47,16 @@ WITH cur AS (
   FROM languages
 )
 """
+
+# Period-start predicates: the default window, or every month.
+IN_WINDOW = "BETWEEN (SELECT first FROM win) AND (SELECT anchor FROM win)"
+ALL_MONTHS = "IS NOT NULL"
+
+# Reference SQL of the interpreter labels and the reported end codes.
+INTERPRETER_LABEL_SQL = """CASE {c} WHEN '1' THEN 'Yes - Professional interpreter'
+  WHEN '2' THEN 'Yes - Family member or friend' WHEN '3' THEN 'Yes - Another Person'
+  WHEN '4' THEN 'No - Interpreter not required'
+  WHEN '5' THEN 'No - Interpreter was required but did not attend'
+  WHEN 'X' THEN 'Not Known (Not Recorded)' END"""
+REPORTED_END_CODES_SQL = ("('10','11','12','13','14','16','17','40','42','43','44','46','47',"
+                          "'48','49','50','96')")

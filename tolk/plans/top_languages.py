@@ -12,7 +12,7 @@ from tolk.operators.aggregates import sum_flags
 from tolk.operators.ranking import top_k_per_group
 from tolk.operators.window import ReportWindow
 from tolk.plans.base import activity_flags, referral_people, with_preferred_name
-from tolk.plans.sql_views import VIEWS
+from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, VIEWS
 from tolk.sources.tables import Sources
 
 FLAG_NAMES = ["referrals", "accessed", "finished", "recovery", "not_caseness"]
@@ -63,31 +63,73 @@ def language_access_funnel(src: Sources, window: ReportWindow) -> DataFrame:
         safe_ratio("recovered", "finished").alias("recovery_ratio"))
 
 
-# Reference SQL: the top-20 languages of the default window.
-TOP_LANGUAGES_SQL = VIEWS + """
-, base AS (
-  SELECT DISTINCT r.month, r.pathway_id, l.language_name AS preferred_lang,
-    CASE WHEN r.referral_date BETWEEN r.period_start AND r.period_end THEN 1 ELSE 0 END AS f1,
-    CASE WHEN r.first_session_date BETWEEN r.period_start AND r.period_end THEN 1 ELSE 0 END AS f2,
-    CASE WHEN r.discharge_date BETWEEN r.period_start AND r.period_end AND r.completed
-              AND r.treatment_contacts > 2 THEN 1 ELSE 0 END AS f3,
-    CASE WHEN r.discharge_date BETWEEN r.period_start AND r.period_end AND r.completed
-              AND r.treatment_contacts > 2 AND r.recovered THEN 1 ELSE 0 END AS f4,
-    CASE WHEN r.discharge_date BETWEEN r.period_start AND r.period_end AND r.completed
-              AND r.treatment_contacts > 2 AND r.not_caseness THEN 1 ELSE 0 END AS f5
-  FROM ref r JOIN per p USING (record_number) JOIN lang l ON l.language_code = p.preferred_code
-  WHERE r.use_pathway
-    AND r.period_start BETWEEN (SELECT first FROM win) AND (SELECT anchor FROM win)
-), sums AS (
-  SELECT month, preferred_lang, CAST(sum(f1) AS BIGINT) AS count_referrals,
-         CAST(sum(f2) AS BIGINT) AS count_accessed, CAST(sum(f3) AS BIGINT) AS count_finished,
-         CAST(sum(f4) AS BIGINT) AS count_recovery, CAST(sum(f5) AS BIGINT) AS count_not_caseness
-  FROM base GROUP BY month, preferred_lang
+_FLAGS_SQL = """
+  CASE WHEN r.referral_date BETWEEN r.period_start AND r.period_end THEN 1 ELSE 0 END AS referrals,
+  CASE WHEN r.first_session_date BETWEEN r.period_start AND r.period_end THEN 1 ELSE 0 END AS accessed,
+  CASE WHEN r.discharge_date BETWEEN r.period_start AND r.period_end AND r.completed
+            AND r.treatment_contacts > 2 THEN 1 ELSE 0 END AS finished,
+  CASE WHEN r.discharge_date BETWEEN r.period_start AND r.period_end AND r.completed
+            AND r.treatment_contacts > 2 AND r.recovered THEN 1 ELSE 0 END AS recovery,
+  CASE WHEN r.discharge_date BETWEEN r.period_start AND r.period_end AND r.completed
+            AND r.treatment_contacts > 2 AND r.not_caseness THEN 1 ELSE 0 END AS not_caseness"""
+
+
+def _flags_sql(period: str, by: str = "") -> str:
+    return VIEWS + f"""
+, flags AS (
+  SELECT DISTINCT {by} r.month, r.pathway_id, l.language_name AS preferred_lang, {_FLAGS_SQL}
+  FROM ref r JOIN per p USING (record_number)
+  LEFT JOIN lang l ON l.language_code = p.preferred_code
+  WHERE r.use_pathway AND r.period_start {period}
 )
-SELECT month, preferred_lang, count_referrals, count_accessed, count_finished, count_recovery,
-       count_not_caseness
-FROM (SELECT *, row_number() OVER (PARTITION BY month
-                                   ORDER BY count_referrals DESC, preferred_lang) AS rk
+"""
+
+
+def _top_sql(period: str, by: str = "") -> str:
+    part = f"PARTITION BY {by} month" if by else "PARTITION BY month"
+    return _flags_sql(period, by) + f"""
+, sums AS (
+  SELECT {by} month, preferred_lang, CAST(sum(referrals) AS BIGINT) AS count_referrals,
+         CAST(sum(accessed) AS BIGINT) AS count_accessed,
+         CAST(sum(finished) AS BIGINT) AS count_finished,
+         CAST(sum(recovery) AS BIGINT) AS count_recovery,
+         CAST(sum(not_caseness) AS BIGINT) AS count_not_caseness
+  FROM flags WHERE preferred_lang IS NOT NULL GROUP BY ALL
+)
+SELECT {by} month, preferred_lang, count_referrals, count_accessed, count_finished,
+       count_recovery, count_not_caseness
+FROM (SELECT *, row_number() OVER ({part} ORDER BY count_referrals DESC, preferred_lang) AS rk
       FROM sums)
 WHERE rk <= 20
 """
+
+
+# Reference SQL: the top-20 languages of the default window.
+TOP_LANGUAGES_SQL = _top_sql(IN_WINDOW)
+
+# Reference SQL: the top-20 languages of every month.
+TOP_LANGUAGES_HISTORY_SQL = _top_sql(ALL_MONTHS)
+
+# Reference SQL: the top-20 languages per provider of the default window.
+TOP_LANGUAGES_BY_PROVIDER_SQL = _top_sql(IN_WINDOW, by="org_code,")
+
+# Reference SQL: the distinct pathway-month flag rows of the default window.
+PATHWAY_MONTH_FLAGS_SQL = _flags_sql(IN_WINDOW) + """
+SELECT month, pathway_id, preferred_lang, CAST(referrals AS INT) AS referrals,
+       CAST(accessed AS INT) AS accessed, CAST(finished AS INT) AS finished,
+       CAST(recovery AS INT) AS recovery, CAST(not_caseness AS INT) AS not_caseness
+FROM flags
+"""
+
+# Reference SQL: the access funnel of every month and named language.
+LANGUAGE_ACCESS_FUNNEL_SQL = _flags_sql(ALL_MONTHS) + """
+, d AS (SELECT DISTINCT month, pathway_id, preferred_lang, referrals, accessed, finished, recovery
+        FROM flags WHERE preferred_lang IS NOT NULL)
+SELECT month, preferred_lang, CAST(sum(referrals) AS BIGINT) AS referred,
+       CAST(sum(accessed) AS BIGINT) AS accessed, CAST(sum(finished) AS BIGINT) AS finished,
+       CAST(sum(recovery) AS BIGINT) AS recovered,
+       CASE WHEN sum(referrals) = 0 THEN NULL ELSE sum(accessed) / sum(referrals) END AS access_ratio,
+       CASE WHEN sum(accessed) = 0 THEN NULL ELSE sum(finished) / sum(accessed) END AS finish_ratio,
+       CASE WHEN sum(finished) = 0 THEN NULL ELSE sum(recovery) / sum(finished) END AS recovery_ratio
+FROM d GROUP BY month, preferred_lang
+"""

@@ -18,7 +18,7 @@ from tolk.functions import dates as D
 from tolk.operators.ranking import nth_event
 from tolk.operators.window import ReportWindow
 from tolk.plans.base import referral_treatment_contacts, with_preferred_name
-from tolk.plans.sql_views import VIEWS
+from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, VIEWS
 from tolk.sources.tables import Sources
 
 BASE_COLUMNS = ["pathway_id", "contact_id", "referral_date", "contact_date", "period_start",
@@ -53,7 +53,7 @@ def numbered_contacts(src: Sources, group: str = "cohort", by: Sequence[str] = (
                       n: int = 2) -> DataFrame:
     """The first n appointments per group and pathway, with wait_days since referral."""
     base = treatment_contact_base(src, group, by)
-    order = [F.col(c).asc_nulls_first() for c in NUMBER_ORDER]
+    order = [F.col(c).asc_nulls_first() for c in [*NUMBER_ORDER, *by]]
     ranked = nth_event(base, [group, "pathway_id"], order, n)
     return ranked.withColumn("wait_days", D.wait_days("referral_date", "contact_date"))
 
@@ -153,47 +153,106 @@ def approx_wait_quantiles(src: Sources, window: ReportWindow,
         F.percentile_approx("wait_days", 0.9, accuracy).cast("int").alias("p90_wait"))
 
 
-_NUMBERED_SQL = VIEWS + """
+def _numbered_sql(group: str = "cohort", by: tuple[str, str] | None = None) -> str:
+    """Distinct treatment appointments numbered per group and pathway (group: cohort or name).
+
+    ``by`` is an extra (expression, name) pair added to the distinct set and the order.
+    """
+    extra_select = f", {by[0]} AS {by[1]}" if by else ""
+    extra_order = f", {by[1]} NULLS FIRST" if by else ""
+    if group == "cohort":
+        select = "CASE WHEN p.preferred_code = 'en' THEN 'en' ELSE 'other' END AS cohort"
+        join, where = "", "p.preferred_code IS NOT NULL"
+    else:
+        select = "l.language_name AS preferred_lang"
+        join, where = "JOIN lang l ON l.language_code = p.preferred_code", "TRUE"
+    return VIEWS + f"""
 , base AS (
-  SELECT DISTINCT CASE WHEN p.preferred_code = 'en' THEN 'en' ELSE 'other' END AS cohort,
-         r.pathway_id, k.contact_id, r.referral_date, k.contact_date, r.period_start, r.period_end
+  SELECT DISTINCT {select}, r.pathway_id, k.contact_id, r.referral_date, k.contact_date,
+         r.period_start, r.period_end {extra_select}
   FROM ref r JOIN per p USING (record_number)
   JOIN con k ON k.pathway_id = r.pathway_id AND k.audit_id = r.audit_id
-  WHERE r.use_pathway AND k.att_treat AND p.preferred_code IS NOT NULL
+  {join}
+  WHERE r.use_pathway AND k.att_treat AND {where}
 ), numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY cohort, pathway_id
+  SELECT *, row_number() OVER (PARTITION BY {group}, pathway_id
             ORDER BY contact_date NULLS FIRST, contact_id NULLS FIRST, period_start NULLS FIRST,
-                     referral_date NULLS FIRST, period_end NULLS FIRST) AS n,
-         datediff('day', referral_date, contact_date) AS wait_days
+                     referral_date NULLS FIRST, period_end NULLS FIRST {extra_order}) AS n,
+         datediff('day', referral_date, contact_date) AS wait_days,
+         CAST(date_trunc('month', period_start) AS DATE) AS month
   FROM base
 )
 """
 
-# Reference SQL: first and second appointments per cohort and pathway.
-NTH_TREATMENT_CONTACTS_SQL = _NUMBERED_SQL + """
-SELECT cohort, pathway_id, CAST(n AS INT) AS n, contact_id, contact_date, referral_date,
-       period_start, CAST(wait_days AS INT) AS wait_days
-FROM numbered WHERE n <= 2
-"""
 
-# Reference SQL: the average waits report of the default window.
-AVERAGE_WAITS_SQL = _NUMBERED_SQL + """
-, kept AS (
-  SELECT CAST(date_trunc('month', period_start) AS DATE) AS month, cohort, n, wait_days
-  FROM numbered
-  WHERE n <= 2 AND contact_date BETWEEN period_start AND period_end
-    AND period_start BETWEEN (SELECT first FROM win) AND (SELECT anchor FROM win)
-), m AS (
-  SELECT month,
+def _kept(period: str, n: int = 2) -> str:
+    return (f"n <= {n} AND contact_date BETWEEN period_start AND period_end "
+            f"AND period_start {period}")
+
+
+def _average_waits_sql(period: str, by: tuple[str, str] | None = None) -> str:
+    keys = f"{by[1]}, month" if by else "month"
+    level = "" if by else "'National' AS level,"
+    return _numbered_sql(by=by) + f"""
+, m AS (
+  SELECT {keys},
     round(avg(CASE WHEN cohort = 'other' AND n = 1 THEN wait_days END)) AS fo,
     round(avg(CASE WHEN cohort = 'other' AND n = 2 THEN wait_days END)) AS so,
     round(avg(CASE WHEN cohort = 'en' AND n = 1 THEN wait_days END)) AS fe,
     round(avg(CASE WHEN cohort = 'en' AND n = 2 THEN wait_days END)) AS se,
     count(CASE WHEN cohort = 'en' AND n = 1 THEN 1 END) AS fe_n
-  FROM kept GROUP BY month
+  FROM numbered WHERE {_kept(period)} GROUP BY {keys}
 )
-SELECT month, 'National' AS level, CAST(fo AS DOUBLE) AS avg_wait_to_first_not_eng,
+SELECT {keys}, {level} CAST(fo AS DOUBLE) AS avg_wait_to_first_not_eng,
        CAST(so - fo AS DOUBLE) AS avg_wait_to_second_not_eng,
        CAST(fe AS DOUBLE) AS avg_wait_to_first_eng, CAST(se - fe AS DOUBLE) AS avg_wait_to_second_eng
 FROM m WHERE fe_n > 0
 """
+
+
+# Reference SQL: distinct attended treatment appointments by cohort, all history.
+TREATMENT_CONTACT_BASE_SQL = _numbered_sql() + """
+SELECT cohort, pathway_id, contact_id, referral_date, contact_date, period_start, period_end
+FROM base
+"""
+
+# Reference SQL: first and second appointments per cohort and pathway.
+NTH_TREATMENT_CONTACTS_SQL = _numbered_sql() + """
+SELECT cohort, pathway_id, CAST(n AS INT) AS n, contact_id, contact_date, referral_date,
+       period_start, CAST(wait_days AS INT) AS wait_days
+FROM numbered WHERE n <= 2
+"""
+
+# Reference SQL: the average waits report of the default window.
+AVERAGE_WAITS_SQL = _average_waits_sql(IN_WINDOW)
+
+# Reference SQL: the average waits report of every month.
+AVERAGE_WAITS_HISTORY_SQL = _average_waits_sql(ALL_MONTHS)
+
+# Reference SQL: the average waits report per provider of the default window.
+AVERAGE_WAITS_BY_PROVIDER_SQL = _average_waits_sql(IN_WINDOW, by=("r.org_code", "org_code"))
+
+# Reference SQL: first and second appointment waits per language name, default window.
+WAITS_BY_LANGUAGE_SQL = _numbered_sql("preferred_lang") + f"""
+SELECT month, preferred_lang, count(CASE WHEN n = 1 THEN 1 END) AS first_contacts,
+       avg(CASE WHEN n = 1 THEN wait_days END) AS avg_wait_to_first,
+       count(CASE WHEN n = 2 THEN 1 END) AS second_contacts,
+       avg(CASE WHEN n = 2 THEN wait_days END) AS avg_wait_to_second
+FROM numbered WHERE {_kept(IN_WINDOW)} GROUP BY month, preferred_lang
+"""
+
+# Reference SQL: first-appointment waits of the other cohort by interpreter code, default window.
+WAITS_BY_INTERPRETER_USE_SQL = _numbered_sql(by=("k.interpreter_code", "interpreter_code")) + f"""
+SELECT month, interpreter_code, count(*) AS appointments, avg(wait_days) AS avg_wait
+FROM numbered WHERE {_kept(IN_WINDOW, 1)} AND cohort = 'other' GROUP BY month, interpreter_code
+"""
+
+# Reference SQL: first appointments per month, cohort and wait band, all history.
+FIRST_WAIT_DISTRIBUTION_SQL = _numbered_sql() + f"""
+SELECT month, cohort,
+       CASE WHEN wait_days IS NULL THEN 'unknown' WHEN wait_days < 0 THEN 'negative'
+            WHEN wait_days < 7 THEN '0-6' WHEN wait_days < 28 THEN '7-27'
+            WHEN wait_days < 42 THEN '28-41' WHEN wait_days < 90 THEN '42-89' ELSE '90+' END AS band,
+       count(*) AS appointments
+FROM numbered WHERE {_kept(ALL_MONTHS, 1)} GROUP BY ALL
+"""

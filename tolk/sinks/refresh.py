@@ -144,3 +144,45 @@ def catch_up(src: Sources, root: str, names: list[str] | None = None) -> DataFra
 
 def _next_month(month: dt.date) -> dt.date:
     return (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+
+
+def _stored_after_refresh_sql(offset: int) -> str:
+    """Published rows outside the window plus the window's top-languages rows."""
+    from tolk.plans.top_languages import TOP_LANGUAGES_SQL
+    top = TOP_LANGUAGES_SQL.replace(
+        "SELECT max(period_start) AS anchor,\n         CAST(max(period_start) - INTERVAL 1 MONTH AS DATE) AS first",
+        f"SELECT CAST(max(period_start) + INTERVAL ({offset}) MONTH AS DATE) AS anchor,\n"
+        f"         CAST(max(period_start) + INTERVAL ({offset - 1}) MONTH AS DATE) AS first")
+    return f"""
+WITH top AS ({top}),
+bounds AS (SELECT CAST(max(period_start) + INTERVAL ({offset - 1}) MONTH AS DATE) AS first,
+                  CAST(max(period_start) + INTERVAL ({offset}) MONTH AS DATE) AS anchor
+           FROM submission)
+SELECT * FROM published_top20
+WHERE month < (SELECT first FROM bounds) OR month > (SELECT anchor FROM bounds)
+UNION ALL SELECT * FROM top
+"""
+
+
+# Reference SQL: the stored top-languages table after the monthly refresh.
+MONTHLY_REFRESH_SQL = _stored_after_refresh_sql(0)
+
+# Reference SQL: the stored top-languages table after a refresh one month back.
+REFRESH_PRIOR_WINDOW_SQL = _stored_after_refresh_sql(-1)
+
+
+def _replay_sql() -> str:
+    from tolk.plans.top_languages import TOP_LANGUAGES_HISTORY_SQL
+    return f"""
+WITH hist AS ({TOP_LANGUAGES_HISTORY_SQL}),
+first AS (
+  SELECT CAST(date_trunc('month', min(s.period_start)) AS DATE) AS m
+  FROM referral r JOIN submission s USING (submission_id, audit_id) WHERE s.is_latest
+)
+SELECT * FROM published_top20 WHERE month < (SELECT m FROM first)
+UNION ALL SELECT * FROM hist
+"""
+
+
+# Reference SQL: the stored top-languages table after replaying every monthly refresh.
+REPLAY_MONTHLY_REFRESHES_SQL = _replay_sql()

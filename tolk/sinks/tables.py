@@ -133,3 +133,9 @@ class ReportTable:
 def retract_latest_month(df: DataFrame) -> DataFrame:
     """Rows whose month is earlier than the largest month of ``df`` (empty stays empty)."""
     return df.where(F.col("month") < df.select(F.max("month")).scalar())
+
+
+# Reference SQL: the published top-languages rows without the newest stored month.
+RETRACT_LATEST_MONTH_SQL = """
+SELECT * FROM published_top20 WHERE month < (SELECT max(month) FROM published_top20)
+"""

@@ -85,3 +85,29 @@ def write_typed_tables(src: Sources, target: str) -> dict[str, str]:
         writer.parquet(path)
         paths[name] = path
     return paths
+
+
+# Reference SQL: rows read, current and changed by normalisation per input table.
+INGEST_SOURCES_SQL = """
+WITH cur AS (SELECT submission_id, audit_id FROM submission WHERE is_latest)
+SELECT 'submission' AS table_name, count(*) AS rows_read,
+       count(CASE WHEN is_latest THEN 1 END) AS rows_current, 0 AS rows_changed
+FROM submission
+UNION ALL
+SELECT 'referral', count(*), count(c.audit_id),
+       count(CASE WHEN r.end_code <> rtrim(r.end_code) THEN 1 END)
+FROM referral r LEFT JOIN cur c USING (submission_id, audit_id)
+UNION ALL
+SELECT 'person', count(*), count(c.audit_id),
+       count(CASE WHEN p.preferred_code <> lower(rtrim(p.preferred_code)) THEN 1 END)
+FROM person p LEFT JOIN cur c USING (submission_id, audit_id)
+UNION ALL
+SELECT 'contact', count(*), count(c.audit_id),
+       count(CASE WHEN k.attendance_code <> rtrim(k.attendance_code)
+                    OR k.appointment_type <> rtrim(k.appointment_type)
+                    OR k.treatment_code <> lower(rtrim(k.treatment_code))
+                    OR k.interpreter_code <> upper(rtrim(k.interpreter_code)) THEN 1 END)
+FROM contact k LEFT JOIN cur c USING (submission_id, audit_id)
+UNION ALL
+SELECT 'languages', count(*), count(*), 0 FROM languages
+"""
