@@ -33,12 +33,27 @@ def nth_event(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= n)
 
 
-def majority_label(df: DataFrame, key: str, label: str, out_count: str = "contacts") -> DataFrame:
+def majority_label(df: DataFrame, key: str, label: str, out_count: str = "contacts",
+                   labels: Sequence[str] | None = None) -> DataFrame:
     """Most frequent label per key; equal counts go to the smallest label.
 
-    Rows with a null label do not vote. Computed as counts per (key, label) and then
-    ``min(struct(-count, label))`` per key: two aggregates, no window.
+    Rows with a null label do not vote. With the possible ``labels`` given, one aggregate
+    counts every label per key (partial counts combine map-side, so a hot key costs one row
+    per partition); otherwise counts per (key, label) are reduced by
+    ``min(struct(-count, label))`` per key.
     """
+    if labels:
+        ordered = sorted(labels)
+        counts = df.groupBy(key).agg(*[
+            F.count(F.when(F.col(label) == value, 1)).alias(f"_n{i}")
+            for i, value in enumerate(ordered)])
+        best = F.greatest(*[F.col(f"_n{i}") for i in range(len(ordered))])
+        winner = None
+        for i in reversed(range(len(ordered))):
+            pick = F.when(F.col(f"_n{i}") == best, F.lit(ordered[i]))
+            winner = pick if winner is None else pick.otherwise(winner)
+        return (counts.where(best > 0)
+                .select(key, winner.alias(label), best.cast("long").alias(out_count)))
     counts = (df.where(F.col(label).isNotNull())
               .groupBy(key, label).agg(F.count(F.lit(1)).alias("_n")))
     best = counts.groupBy(key).agg(F.min(F.struct((-F.col("_n")).alias("neg"),

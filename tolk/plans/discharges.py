@@ -31,7 +31,8 @@ def pathway_language_majority(src: Sources) -> DataFrame:
     votes = (rows.select("pathway_id", "contact_id", "contact_date", "preferred_lang",
                          "treatment_lang").distinct()
              .withColumn("label", C.match_label("preferred_lang", "treatment_lang")))
-    return majority_label(votes, "pathway_id", "label", "contacts")
+    return majority_label(votes, "pathway_id", "label", "contacts",
+                          labels=[C.PREFERRED_LABEL, C.NOT_PREFERRED_LABEL])
 
 
 def discharges(src: Sources, window: ReportWindow) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,24 +46,38 @@ def reports_root(spark: SparkSession, job: str, location: str) -> str:
     return f"{base.rstrip('/')}/{job}/{key}"
 
 
-def report_table(src: Sources, root: str, name: str) -> ReportTable:
+def report_table(src: Sources, root: str, name: str,
+                 schema: T.StructType | None = None) -> ReportTable:
     """The stored table of one report (its schema is that of the report plan)."""
     spark = src.submission.sparkSession
-    schema = REPORTS[name](src, ReportWindow(anchor=None, first=None)).schema
+    if schema is None:
+        schema = REPORTS[name](src, ReportWindow(anchor=None, first=None)).schema
     return ReportTable(spark, root, name, schema)
 
 
+def _publish_one(src: Sources, root: str, window: ReportWindow, name: str) -> ReportTable:
+    report = REPORTS[name](src, window)
+    table = report_table(src, root, name, report.schema)
+    if name == TOP_LANGUAGES and src.published_top20 is not None:
+        table.seed(src.published_top20)
+    table.replace_months(report, window.months, anchor=window.anchor)
+    return table
+
+
 def publish(src: Sources, root: str, window: ReportWindow,
             names: list[str] | None = None) -> dict[str, ReportTable]:
-    """Replace the window's months of each report table with the recomputed reports."""
-    tables = {}
-    for name in names or list(REPORTS):
-        table = report_table(src, root, name)
-        if name == TOP_LANGUAGES and src.published_top20 is not None:
-            table.seed(src.published_top20)
-        table.replace_months(REPORTS[name](src, window), window.months, anchor=window.anchor)
-        tables[name] = table
-    return tables
+    """Replace the window's months of each report table with the recomputed reports.
+
+    The reports are independent Spark jobs over the same inputs, so they are submitted
+    together from a small thread pool and share the cluster; each table is committed on its
+    own, and a failed report leaves the others published and is redone by a rerun.
+    """
+    names = names or list(REPORTS)
+    src.current_for(window)  # resolve the broadcast size check once, before the threads
+    src.languages_lookup
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(_publish_one, src, root, window, name) for name in names}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def monthly_refresh(src: Sources, root: str, offset: int = 0, lookback: int = 1,
