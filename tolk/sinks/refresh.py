@@ -95,8 +95,9 @@ def replay_refreshes(src: Sources, root: str, names: list[str] | None = None,
     """Replay the monthly refresh for every anchor month, oldest first.
 
     Starts from the stored rows of months before the first month with current referrals and
-    runs one refresh per month up to the newest period. Every refresh records its anchor, so a
-    stopped replay resumes at the first month not yet replayed.
+    runs one refresh per month up to the newest period; months before the first month with
+    data are never part of a replayed window, so the kept rows stay. Every refresh records its
+    anchor, so a stopped replay resumes at the first month not yet replayed.
     """
     names = names or [TOP_LANGUAGES]
     bounds = (src.referral.join(src.current, ["submission_id", "audit_id"])
@@ -115,7 +116,8 @@ def replay_refreshes(src: Sources, root: str, names: list[str] | None = None,
             if anchor in done:
                 continue
             window = reporting_window_for(src.submission, _month_offset(anchor, newest), lookback)
-            table.replace_months(REPORTS[name](src, window), window.months, anchor=anchor)
+            months = [m for m in window.months if m >= first]
+            table.replace_months(REPORTS[name](src, window), months, anchor=anchor)
     return tables
 
 
