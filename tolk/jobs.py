@@ -48,6 +48,11 @@ def top_languages_by_provider(spark: SparkSession, location: str) -> DataFrame:
     return top.top_languages(src, _window(src), by=("org_code",))
 
 
+def published_drift(spark: SparkSession, location: str) -> DataFrame:
+    """Published top-language rows against the same months recomputed from current deliveries."""
+    return top.published_drift(load_sources(spark, location, with_published=True))
+
+
 def pathway_month_flags(spark: SparkSession, location: str) -> DataFrame:
     """Per window month and pathway: preferred language name and five activity flags."""
     src = load_sources(spark, location)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tolk.functions.ratios import safe_ratio
 from tolk.operators.aggregates import sum_flags
 from tolk.operators.ranking import top_k_per_group
-from tolk.operators.window import ReportWindow
+from tolk.operators.window import ReportWindow, all_months
 from tolk.plans.base import activity_flags, referral_people, with_preferred_name
 from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, VIEWS
 from tolk.sources.tables import Sources
@@ -133,3 +133,50 @@ SELECT month, preferred_lang, CAST(sum(referrals) AS BIGINT) AS referred,
        CASE WHEN sum(finished) = 0 THEN NULL ELSE sum(recovery) / sum(finished) END AS recovery_ratio
 FROM d GROUP BY month, preferred_lang
 """
+
+
+def published_drift(src: Sources, k: int = 20) -> DataFrame:
+    """Published top-language rows against the same months recomputed from current deliveries.
+
+    For every month on the dashboard, each language in either the published or the recomputed
+    top k, with both referral and recovery counts and their change; ``status`` says where the
+    row appears.
+    """
+    published = src.published_top20
+    months = published.select("month").distinct()
+    recomputed = (top_languages(src, all_months(), k)
+                  .join(F.broadcast(months), "month", "left_semi"))
+    p = published.select("month", "preferred_lang",
+                         F.col("count_referrals").alias("published_referrals"),
+                         F.col("count_recovery").alias("published_recovery"),
+                         F.lit(True).alias("_p"))
+    r = recomputed.select("month", "preferred_lang",
+                          F.col("count_referrals").alias("recomputed_referrals"),
+                          F.col("count_recovery").alias("recomputed_recovery"),
+                          F.lit(True).alias("_r"))
+    both = p.join(r, ["month", "preferred_lang"], "full")
+    status = (F.when(F.col("_p").isNull(), "recomputed_only")
+              .when(F.col("_r").isNull(), "published_only").otherwise("both"))
+    return both.select(
+        "month", "preferred_lang", "published_referrals", "recomputed_referrals",
+        (F.coalesce("recomputed_referrals", F.lit(0))
+         - F.coalesce("published_referrals", F.lit(0))).alias("referral_change"),
+        "published_recovery", "recomputed_recovery",
+        (F.coalesce("recomputed_recovery", F.lit(0))
+         - F.coalesce("published_recovery", F.lit(0))).alias("recovery_change"),
+        status.alias("status"))
+
+
+# Reference SQL: published rows against the same months recomputed.
+PUBLISHED_DRIFT_SQL = f"""
+WITH hist AS ({TOP_LANGUAGES_HISTORY_SQL}),
+r AS (SELECT * FROM hist WHERE month IN (SELECT month FROM published_top20))
+SELECT coalesce(p.month, r.month) AS month, coalesce(p.preferred_lang, r.preferred_lang) AS preferred_lang,
+       p.count_referrals AS published_referrals, r.count_referrals AS recomputed_referrals,
+       coalesce(r.count_referrals, 0) - coalesce(p.count_referrals, 0) AS referral_change,
+       p.count_recovery AS published_recovery, r.count_recovery AS recomputed_recovery,
+       coalesce(r.count_recovery, 0) - coalesce(p.count_recovery, 0) AS recovery_change,
+       CASE WHEN p.month IS NULL THEN 'recomputed_only' WHEN r.month IS NULL THEN 'published_only'
+            ELSE 'both' END AS status
+FROM published_top20 p FULL JOIN r ON p.month = r.month AND p.preferred_lang = r.preferred_lang
+"""
