@@ -156,3 +156,23 @@ def test_window_filter_reaches_the_control_table_scan(spark, sf_dir):
     src = load_sources(spark, sf_dir)
     plan = _plan(top_languages(src, reporting_window_for(src.submission)))
     assert "GreaterThanOrEqual(period_start" in plan
+
+
+def test_ingested_tables_give_the_same_reports_and_prune_months(spark, sf_dir):
+    import tempfile
+
+    from tolk.plans import discharges, interpreters, outcomes, top_languages
+    from tolk.sources.ingest import ingest_counts, write_typed_tables
+    raw = load_sources(spark, sf_dir)
+    target = tempfile.mkdtemp(prefix="tolk-test-typed-") + "/run"
+    write_typed_tables(raw, target)
+    typed = load_sources(spark, target)
+    window = reporting_window_for(raw.submission)
+    for report in (top_languages.top_languages, waits.average_waits,
+                   interpreters.interpreter_presence, discharges.discharge_reasons,
+                   outcomes.treatment_outcomes):
+        assert sorted(report(raw, window).collect()) == sorted(report(typed, window).collect())
+    plan = _plan(interpreters.interpreter_presence(typed, window))
+    assert "PartitionFilters: [isnotnull(month" in plan
+    counts = {r.table_name: r for r in ingest_counts(typed).collect()}
+    assert all(counts[t].rows_changed == 0 for t in ("referral", "person", "contact"))

@@ -13,7 +13,7 @@ from tolk.functions import codes as C
 from tolk.functions import dates as D
 from tolk.operators.snapshot import attach_person, latest_snapshot, lookup_language
 from tolk.operators.window import ReportWindow
-from tolk.sources.tables import Sources
+from tolk.sources.tables import Sources, normalise_contact, normalise_referral
 
 
 def current_referrals(src: Sources, window: ReportWindow | None = None,
@@ -23,13 +23,15 @@ def current_referrals(src: Sources, window: ReportWindow | None = None,
     With ``usable`` only rows whose use flag is true are kept. Adds org_code, period_start,
     period_end and month of the delivery.
     """
-    r = latest_snapshot(src.referral_n, src.current_for(window))
+    r = latest_snapshot(normalise_referral(src.delivered("referral", window)),
+                        src.current_for(window))
     return r.where(C.is_true("use_pathway")) if usable else r
 
 
 def current_contacts(src: Sources, window: ReportWindow | None = None) -> DataFrame:
     """Appointment rows of current deliveries, normalised, with the delivery's period."""
-    return latest_snapshot(src.contact_n, src.current_for(window))
+    return latest_snapshot(normalise_contact(src.delivered("contact", window)),
+                           src.current_for(window))
 
 
 def attended_treatment_contacts(src: Sources, window: ReportWindow | None = None) -> DataFrame:

@@ -74,11 +74,13 @@ def write_typed_tables(src: Sources, target: str) -> dict[str, str]:
     """Write the typed tables into the new folder ``target``, partitioned by month.
 
     Each run writes a folder of its own (the write fails if ``target`` exists), so a rerun
-    never removes what an earlier run wrote. Returns the path of each table.
+    never removes what an earlier run wrote. ``load_sources(spark, target)`` reads the result
+    like raw inputs, and window reports over it read only the window's month partitions.
+    Returns the path of each table.
     """
     paths = {}
     for name, df in typed_tables(src).items():
-        path = f"{target.rstrip('/')}/{name}"
+        path = f"{target.rstrip('/')}/{name}.parquet"
         writer = df.write.mode("errorifexists")
         if "month" in df.columns:
             writer = writer.partitionBy("month")

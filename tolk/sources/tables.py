@@ -58,9 +58,20 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+# Delivered tables that ingest partitions by the month of their delivery's period.
+DELIVERED_TABLES = ("referral", "person", "contact")
+
+# Name of that partition column once read back.
+DELIVERY_MONTH = "delivery_month"
+
+
 def read_table(spark: SparkSession, location: str, name: str,
                schema: T.StructType) -> DataFrame:
-    """Read one table and project it onto its declared schema."""
+    """Read one table and project it onto its declared schema.
+
+    A delivered table written by ingest keeps its ``month`` partition column, renamed
+    ``delivery_month``, so that window reports prune to the window's partitions.
+    """
     path = table_path(location, name)
     try:
         df = spark.read.parquet(path)
@@ -70,7 +81,34 @@ def read_table(spark: SparkSession, location: str, name: str,
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingInputError(f"input table {name!r} lacks columns {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if name in DELIVERED_TABLES and "month" in present:
+        cols.append(F.col("month").cast("date").alias(DELIVERY_MONTH))
+    return df.select(cols)
+
+
+def normalise_referral(r: DataFrame) -> DataFrame:
+    """Referral rows with boolean flags and right-trimmed end codes."""
+    return r.select(
+        "pathway_id", "record_number", "submission_id", "audit_id", "referral_date",
+        "first_session_date", "discharge_date", C.code("end_code").alias("end_code"),
+        "treatment_contacts", *[C.flag(c).alias(c) for c in FLAG_COLUMNS])
+
+
+def normalise_person(p: DataFrame) -> DataFrame:
+    """Person rows with normalised preferred language codes."""
+    return p.select("record_number", "person_id", "submission_id", "audit_id",
+                    C.language_code("preferred_code").alias("preferred_code"))
+
+
+def normalise_contact(c: DataFrame) -> DataFrame:
+    """Appointment rows with normalised codes."""
+    return c.select(
+        "contact_id", "pathway_id", "record_number", "submission_id", "audit_id",
+        "contact_date", C.code("attendance_code").alias("attendance_code"),
+        C.code("appointment_type").alias("appointment_type"),
+        C.language_code("treatment_code").alias("treatment_code"),
+        C.interpreter_code("interpreter_code").alias("interpreter_code"))
 
 
 @dataclass
@@ -90,28 +128,30 @@ class Sources:
     @property
     def referral_n(self) -> DataFrame:
         """Referral rows with boolean flags and right-trimmed end codes."""
-        r = self.referral
-        return r.select(
-            "pathway_id", "record_number", "submission_id", "audit_id", "referral_date",
-            "first_session_date", "discharge_date", C.code("end_code").alias("end_code"),
-            "treatment_contacts", *[C.flag(c).alias(c) for c in FLAG_COLUMNS])
+        return normalise_referral(self.referral)
 
     @property
     def person_n(self) -> DataFrame:
         """Person rows with normalised preferred language codes."""
-        return self.person.select(
-            "record_number", "person_id", "submission_id", "audit_id",
-            C.language_code("preferred_code").alias("preferred_code"))
+        return normalise_person(self.person)
 
     @property
     def contact_n(self) -> DataFrame:
         """Appointment rows with normalised codes."""
-        return self.contact.select(
-            "contact_id", "pathway_id", "record_number", "submission_id", "audit_id",
-            "contact_date", C.code("attendance_code").alias("attendance_code"),
-            C.code("appointment_type").alias("appointment_type"),
-            C.language_code("treatment_code").alias("treatment_code"),
-            C.interpreter_code("interpreter_code").alias("interpreter_code"))
+        return normalise_contact(self.contact)
+
+    def delivered(self, name: str, window=None) -> DataFrame:
+        """A delivered table, pruned to the window's month partitions when it has them.
+
+        Raw deliveries carry no partition column and are returned whole; the join to the
+        window's current deliveries does the filtering then.
+        """
+        df = getattr(self, name)
+        if (window is not None and DELIVERY_MONTH in df.columns and not window.everything
+                and window.anchor is not None):
+            df = df.where(F.col(DELIVERY_MONTH).between(F.lit(window.first.replace(day=1)),
+                                                        F.lit(window.anchor.replace(day=1))))
+        return df
 
     @property
     def languages_n(self) -> DataFrame:
