@@ -97,7 +97,9 @@ def replay_refreshes(src: Sources, root: str, names: list[str] | None = None,
     Starts from the stored rows of months before the first month with current referrals and
     runs one refresh per month up to the newest period; months before the first month with
     data are never part of a replayed window, so the kept rows stay. Every refresh records its
-    anchor, so a stopped replay resumes at the first month not yet replayed.
+    anchor, so a stopped replay resumes at the first month not yet replayed. The report rows
+    of all remaining months are computed in one pass and each refresh commits its window's
+    slice of them, so a long replay costs one computation, not one per month.
     """
     names = names or [TOP_LANGUAGES]
     bounds = (src.referral.join(src.current, ["submission_id", "audit_id"])
@@ -112,12 +114,18 @@ def replay_refreshes(src: Sources, root: str, names: list[str] | None = None,
     anchors = ReportWindow(anchor=newest, first=first).months
     for name, table in tables.items():
         done = {r["anchor"] for r in table.commits().select("anchor").distinct().collect()}
-        for anchor in anchors:
-            if anchor in done:
-                continue
+        todo = [a for a in anchors if a not in done]
+        if not todo:
+            continue
+        # A month's rows do not depend on the anchor, so every window is a slice of one
+        # backfill, computed once and checkpointed to the shared folder.
+        checkpoint_dir(src.submission.sparkSession)
+        history = REPORTS[name](src, ReportWindow(anchor=newest, first=add_months(
+            todo[0], -lookback))).checkpoint()
+        for anchor in todo:
             window = reporting_window_for(src.submission, _month_offset(anchor, newest), lookback)
             months = [m for m in window.months if m >= first]
-            table.replace_months(REPORTS[name](src, window), months, anchor=anchor)
+            table.replace_months(history, months, anchor=anchor)
     return tables
 
 
@@ -159,6 +167,12 @@ def catch_up(src: Sources, root: str, names: list[str] | None = None) -> DataFra
     return out
 
 
+def add_months(month: dt.date, n: int) -> dt.date:
+    """First day of the month ``n`` months after ``month``."""
+    total = month.year * 12 + month.month - 1 + n
+    return dt.date(total // 12, total % 12 + 1, 1)
+
+
 def _next_month(month: dt.date) -> dt.date:
     return (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
 
