@@ -8,8 +8,6 @@ and column pruning still reach the Parquet scan).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,7 +79,9 @@ def read_table(spark: SparkSession, location: str, name: str,
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingInputError(f"input table {name!r} lacks columns {missing}")
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cols = [F.col(f.name) if types[f.name] == f.dataType else
+            F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     if name in DELIVERED_TABLES and "month" in present:
         cols.append(F.col("month").cast("date").alias(DELIVERY_MONTH))
     return df.select(cols)
@@ -111,17 +111,45 @@ def normalise_contact(c: DataFrame) -> DataFrame:
         C.interpreter_code("interpreter_code").alias("interpreter_code"))
 
 
-@dataclass
 class Sources:
-    """The five monthly inputs (as delivered) and, when present, the published top-20 table."""
+    """The five monthly inputs (as delivered) and, when present, the published top-20 table.
+
+    Built from DataFrames, or from a location by ``load_sources``; a table given by location
+    is read on first use, so a job touches only the tables it needs.
+    """
 
-    submission: DataFrame
-    referral: DataFrame
-    person: DataFrame
-    contact: DataFrame
-    languages: DataFrame
-    published_top20: DataFrame | None = None
-    _memo: dict = field(default_factory=dict, repr=False)
+    TABLES = ("submission", "referral", "person", "contact", "languages", "published_top20")
+
+    def __init__(self, submission: DataFrame | None = None, referral: DataFrame | None = None,
+                 person: DataFrame | None = None, contact: DataFrame | None = None,
+                 languages: DataFrame | None = None, published_top20: DataFrame | None = None,
+                 reader=None):
+        given = dict(submission=submission, referral=referral, person=person, contact=contact,
+                     languages=languages, published_top20=published_top20)
+        self._tables = {k: v for k, v in given.items() if v is not None}
+        self._reader = reader
+        self._memo: dict = {}
+
+    def _table(self, name: str) -> DataFrame | None:
+        if name not in self._tables and self._reader is not None:
+            self._tables[name] = self._reader(name)
+        return self._tables.get(name)
+
+    def _set(self, name: str, df: DataFrame) -> None:
+        self._tables[name] = df
+
+    submission = property(lambda self: self._table("submission"),
+                          lambda self, df: self._set("submission", df))
+    referral = property(lambda self: self._table("referral"),
+                        lambda self, df: self._set("referral", df))
+    person = property(lambda self: self._table("person"),
+                      lambda self, df: self._set("person", df))
+    contact = property(lambda self: self._table("contact"),
+                       lambda self, df: self._set("contact", df))
+    languages = property(lambda self: self._table("languages"),
+                         lambda self, df: self._set("languages", df))
+    published_top20 = property(lambda self: self._table("published_top20"),
+                               lambda self, df: self._set("published_top20", df))
 
     # Normalised projections. They are plain lazy selects, fused into every plan by Catalyst.
 
@@ -193,9 +221,18 @@ class Sources:
 
 
 def load_sources(spark: SparkSession, location: str, with_published: bool = False) -> Sources:
-    """Read the five inputs (and optionally ``published_top20``) from a location."""
-    tables = {name: read_table(spark, location, name, schema)
-              for name, schema in INPUT_SCHEMAS.items()}
-    published = (read_table(spark, location, "published_top20", PUBLISHED_SCHEMA)
-                 if with_published else None)
-    return Sources(published_top20=published, **tables)
+    """The five inputs (and optionally ``published_top20``) at a location.
+
+    Each table is read with its declared schema when a job first uses it; a missing table or
+    column fails that read.
+    """
+    schemas = dict(INPUT_SCHEMAS)
+    if with_published:
+        schemas["published_top20"] = PUBLISHED_SCHEMA
+
+    def reader(name: str) -> DataFrame | None:
+        if name not in schemas:
+            return None
+        return read_table(spark, location, name, schemas[name])
+
+    return Sources(reader=reader)
