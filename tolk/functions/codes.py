@@ -130,6 +130,16 @@ def attended_treatment(attendance: str | Column = "attendance_code",
     return is_attended(attendance) & is_treatment(appointment_type)
 
 
+def reportable(c: str | Column, codes: list[str]) -> Column:
+    """The normalised code is one of the reported ``codes``; null is not."""
+    return F.coalesce(_col(c).isin(codes), F.lit(False))
+
+
+def language_mismatch(preferred: str | Column, treated: str | Column) -> Column:
+    """Both language codes are present and differ (a null on either side is no mismatch)."""
+    return F.coalesce(_col(preferred) != _col(treated), F.lit(False))
+
+
 def decode(c: str | Column, mapping: dict[str, str]) -> Column:
     """Look a code up in a fixed code list; unknown codes give null."""
     pairs = []

@@ -39,3 +39,8 @@ def wait_days(start: str | Column, end: str | Column) -> Column:
 def round_days(x: str | Column) -> Column:
     """Round a mean number of days to whole days, halves away from zero, as a double."""
     return F.round(_col(x), 0).cast("double")
+
+
+def wait_gap(second: str | Column, first: str | Column) -> Column:
+    """Second mean wait minus first; null when either is null (may be negative)."""
+    return _col(second) - _col(first)

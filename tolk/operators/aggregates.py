@@ -26,6 +26,17 @@ def count_by(df: DataFrame, keys: Sequence[str], col: str, out: str = "count") -
     return df.groupBy(*keys).agg(F.count(F.col(col)).alias(out))
 
 
+def mean_wait(wait: str | Column) -> Column:
+    """Mean of a wait in days (nulls skipped), rounded to whole days, halves away from zero."""
+    from tolk.functions.dates import round_days
+    return round_days(F.avg(F.col(wait) if isinstance(wait, str) else wait))
+
+
+def latest_period(df: DataFrame, col: str = "period_start"):
+    """The largest value of a date column (None for an empty frame): one small aggregate."""
+    return df.agg(F.max(col)).first()[0]
+
+
 def recovery_rate(recovered: str | Column, finished: str | Column,
                   not_caseness: str | Column) -> Column:
     """recovered / (finished - not caseness), null when either side is 0."""

@@ -39,6 +39,16 @@ def attach_person(fact: DataFrame, person: DataFrame,
     return fact.join(person.select("record_number", *columns), "record_number", "inner")
 
 
+def attach_treatment_contacts(referrals: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Appointments of each referral row's pathway in the same delivery (inner join)."""
+    return referrals.join(contacts, ["pathway_id", "audit_id"], "inner")
+
+
+def attach_all_contacts(referrals: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Every appointment of the pathway's delivery, or one null row when it has none."""
+    return referrals.join(contacts, ["pathway_id", "audit_id"], "left")
+
+
 def lookup_language(df: DataFrame, languages: DataFrame, code_col: str, name_col: str,
                     how: str = "left") -> DataFrame:
     """Attach the language name of a normalised code column (left join by default)."""

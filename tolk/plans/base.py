@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tolk.functions import codes as C
 from tolk.functions import dates as D
-from tolk.operators.snapshot import attach_person, latest_snapshot, lookup_language
+from tolk.operators.snapshot import (attach_person, attach_treatment_contacts, latest_snapshot,
+                                     lookup_language)
 from tolk.operators.window import ReportWindow
 from tolk.sources.tables import Sources, normalise_contact, normalise_referral
 
@@ -25,7 +26,17 @@ def current_referrals(src: Sources, window: ReportWindow | None = None,
     """
     r = latest_snapshot(normalise_referral(src.delivered("referral", window)),
                         src.current_for(window))
-    return r.where(C.is_true("use_pathway")) if usable else r
+    return usable_pathways(r) if usable else r
+
+
+def usable_pathways(referrals: DataFrame) -> DataFrame:
+    """Referral rows whose use flag is true."""
+    return referrals.where(C.is_true("use_pathway"))
+
+
+def with_level(df: DataFrame, level: str = "National") -> Column:
+    """The report's geography column, a constant for national reports."""
+    return F.lit(level).alias("level")
 
 
 def current_contacts(src: Sources, window: ReportWindow | None = None) -> DataFrame:
@@ -63,7 +74,7 @@ def referral_treatment_contacts(src: Sources, window: ReportWindow | None = None
     contacts = (attended_treatment_contacts(src, window)
                 .select("pathway_id", "audit_id", "contact_id", "contact_date",
                         "treatment_code", "interpreter_code"))
-    return referral_people(src, window).join(contacts, ["pathway_id", "audit_id"], "inner")
+    return attach_treatment_contacts(referral_people(src, window), contacts)
 
 
 def as_int(condition: Column) -> Column:

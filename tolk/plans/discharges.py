@@ -12,7 +12,7 @@ from tolk.operators.ranking import majority_label
 from tolk.operators.snapshot import attach_person, lookup_language
 from tolk.operators.window import ReportWindow
 from tolk.plans.base import (attended_treatment_contacts, completed_discharges,
-                             current_referrals, with_preferred_name)
+                             current_referrals, with_level, with_preferred_name)
 from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, REPORTED_END_CODES_SQL, VIEWS
 from tolk.sources.tables import Sources
 
@@ -38,21 +38,26 @@ def pathway_language_majority(src: Sources) -> DataFrame:
 def discharges(src: Sources, window: ReportWindow) -> DataFrame:
     """Current usable completed discharges in period with a reported end code."""
     rows = completed_discharges(current_referrals(src, window))
-    return rows.where(F.col("end_code").isin(C.REPORTED_END_CODES))
+    return rows.where(C.reportable("end_code", C.REPORTED_END_CODES))
+
+
+def attach_majority_label(df: DataFrame, labels: DataFrame) -> DataFrame:
+    """Attach each pathway's majority label as ``variable``; unlabelled pathways drop out."""
+    return df.join(labels.select("pathway_id", F.col("label").alias("variable")),
+                   "pathway_id", "inner")
 
 
 def labelled_discharges(src: Sources, window: ReportWindow) -> DataFrame:
     """Distinct (month, pathway, majority label, end code) of reported discharges."""
-    labels = pathway_language_majority(src).select("pathway_id", F.col("label").alias("variable"))
-    return (discharges(src, window).join(labels, "pathway_id", "inner")
-            .select("month", "pathway_id", "variable", "end_code").distinct())
+    labelled = attach_majority_label(discharges(src, window), pathway_language_majority(src))
+    return labelled.select("month", "pathway_id", "variable", "end_code").distinct()
 
 
 def discharge_reasons(src: Sources, window: ReportWindow) -> DataFrame:
     """Completed discharges per month, majority label and end code, with the definition."""
     counts = (labelled_discharges(src, window).groupBy("month", "variable", "end_code")
               .agg(F.count(F.lit(1)).alias("number_finishing_a_course_of_treatment")))
-    return counts.select("month", F.lit("National").alias("level"), "variable", "end_code",
+    return counts.select("month", with_level(counts), "variable", "end_code",
                          C.end_code_definition("end_code").alias("definition"),
                          "number_finishing_a_course_of_treatment")
 
@@ -80,8 +85,7 @@ def end_code_profile(src: Sources, window: ReportWindow) -> DataFrame:
     rows = (current_referrals(src, window).where(in_period("discharge_date"))
             .select("month", "pathway_id", "end_code").distinct())
     return (rows.groupBy("month", "end_code").agg(F.count(F.lit(1)).alias("pathways"))
-            .withColumn("reported", F.coalesce(F.col("end_code").isin(C.REPORTED_END_CODES),
-                                               F.lit(False))))
+            .withColumn("reported", C.reportable("end_code", C.REPORTED_END_CODES)))
 
 
 _LABELS_SQL = VIEWS + """

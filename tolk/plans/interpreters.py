@@ -9,7 +9,8 @@ from tolk.functions import codes as C
 from tolk.functions import dates as D
 from tolk.functions.ratios import safe_ratio
 from tolk.operators.window import ReportWindow
-from tolk.plans.base import referral_treatment_contacts, with_preferred_name, with_treatment_name
+from tolk.plans.base import (referral_treatment_contacts, with_level, with_preferred_name,
+                             with_treatment_name)
 from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, INTERPRETER_LABEL_SQL, VIEWS
 from tolk.sources.tables import Sources
 
@@ -24,7 +25,7 @@ def mismatched_contacts(src: Sources, window: ReportWindow) -> DataFrame:
     """
     rows = referral_treatment_contacts(src, window)
     return rows.where(D.in_period("contact_date")
-                      & (F.col("preferred_code") != F.col("treatment_code")))
+                      & C.language_mismatch("preferred_code", "treatment_code"))
 
 
 def interpreter_contact_rows(src: Sources, window: ReportWindow) -> DataFrame:
@@ -38,17 +39,17 @@ def interpreter_contact_rows(src: Sources, window: ReportWindow) -> DataFrame:
 def interpreter_presence(src: Sources, window: ReportWindow) -> DataFrame:
     """Mismatched appointments per month and interpreter label (codes 1-5 only)."""
     rows = (mismatched_contacts(src, window).select(*KEY).distinct()
-            .where(F.col("interpreter_code").isin(C.REPORTED_INTERPRETER_CODES)))
-    return (rows.groupBy("month", C.interpreter_label("interpreter_code").alias("variable"))
-            .agg(F.count(F.lit(1)).alias("count"))
-            .select("month", F.lit("National").alias("level"), "variable", "count"))
+            .where(C.reportable("interpreter_code", C.REPORTED_INTERPRETER_CODES)))
+    counts = (rows.groupBy("month", C.interpreter_label("interpreter_code").alias("variable"))
+              .agg(F.count(F.lit(1)).alias("count")))
+    return counts.select("month", with_level(counts), "variable", "count")
 
 
 def interpreter_presence_by_language(src: Sources, window: ReportWindow) -> DataFrame:
     """Mismatched appointments per month, preferred language name and interpreter label."""
     rows = with_preferred_name(mismatched_contacts(src, window), src)
     rows = (rows.select(*KEY, "preferred_lang").distinct()
-            .where(F.col("interpreter_code").isin(C.REPORTED_INTERPRETER_CODES)))
+            .where(C.reportable("interpreter_code", C.REPORTED_INTERPRETER_CODES)))
     return (rows.groupBy("month", "preferred_lang",
                          C.interpreter_label("interpreter_code").alias("variable"))
             .agg(F.count(F.lit(1)).alias("count")))

@@ -17,7 +17,8 @@ from tolk.functions import codes as C
 from tolk.functions import dates as D
 from tolk.operators.ranking import nth_event
 from tolk.operators.window import ReportWindow
-from tolk.plans.base import referral_treatment_contacts, with_preferred_name
+from tolk.operators.aggregates import mean_wait
+from tolk.plans.base import referral_treatment_contacts, with_level, with_preferred_name
 from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, VIEWS
 from tolk.sources.tables import Sources
 
@@ -80,22 +81,20 @@ def average_waits(src: Sources, window: ReportWindow, by: Sequence[str] = ()) ->
     """
     rows = _reportable(numbered_contacts(src, by=by), window)
 
-    def series(cohort: str, n: int, fn):
-        return fn(F.when((F.col("cohort") == cohort) & (F.col("n") == n), F.col("wait_days")))
+    def series(cohort: str, n: int):
+        return F.when((F.col("cohort") == cohort) & (F.col("n") == n), F.col("wait_days"))
 
     agg = rows.groupBy(*by, "month").agg(
-        D.round_days(series("other", 1, F.avg)).alias("fo"),
-        D.round_days(series("other", 2, F.avg)).alias("so"),
-        D.round_days(series("en", 1, F.avg)).alias("fe"),
-        D.round_days(series("en", 2, F.avg)).alias("se"),
+        mean_wait(series("other", 1)).alias("fo"), mean_wait(series("other", 2)).alias("so"),
+        mean_wait(series("en", 1)).alias("fe"), mean_wait(series("en", 2)).alias("se"),
         F.count(F.when((F.col("cohort") == "en") & (F.col("n") == 1), 1)).alias("fe_n"))
-    level = [] if by else [F.lit("National").alias("level")]
+    level = [] if by else [with_level(agg)]
     return (agg.where(F.col("fe_n") > 0)
             .select(*by, "month", *level,
                     F.col("fo").alias("avg_wait_to_first_not_eng"),
-                    (F.col("so") - F.col("fo")).alias("avg_wait_to_second_not_eng"),
+                    D.wait_gap("so", "fo").alias("avg_wait_to_second_not_eng"),
                     F.col("fe").alias("avg_wait_to_first_eng"),
-                    (F.col("se") - F.col("fe")).alias("avg_wait_to_second_eng")))
+                    D.wait_gap("se", "fe").alias("avg_wait_to_second_eng")))
 
 
 def waits_by_language(src: Sources, window: ReportWindow) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from tolk.operators.window import ReportWindow, reporting_window_for
 from tolk.plans import discharges, interpreters, outcomes, top_languages, waits
 from tolk.session import checkpoint_dir
-from tolk.sinks.tables import ReportTable
+from tolk.operators.aggregates import latest_period
+from tolk.sinks.tables import ReportTable, materialize
 from tolk.sources.tables import Sources
 
 # The five published reports, in publishing order.
@@ -104,7 +105,7 @@ def replay_refreshes(src: Sources, root: str, names: list[str] | None = None,
     names = names or [TOP_LANGUAGES]
     bounds = (src.referral.join(src.current, ["submission_id", "audit_id"])
               .agg(F.min("period_start").alias("lo")).first())
-    newest = src.submission.agg(F.max("period_start")).first()[0]
+    newest = latest_period(src.submission)
     tables = {n: report_table(src, root, n) for n in names}
     if bounds["lo"] is None or newest is None:
         return tables
@@ -119,9 +120,8 @@ def replay_refreshes(src: Sources, root: str, names: list[str] | None = None,
             continue
         # A month's rows do not depend on the anchor, so every window is a slice of one
         # backfill, computed once and checkpointed to the shared folder.
-        checkpoint_dir(src.submission.sparkSession)
-        history = REPORTS[name](src, ReportWindow(anchor=newest, first=add_months(
-            todo[0], -lookback))).checkpoint()
+        history = materialize(REPORTS[name](src, ReportWindow(anchor=newest, first=add_months(
+            todo[0], -lookback))))
         for anchor in todo:
             window = reporting_window_for(src.submission, _month_offset(anchor, newest), lookback)
             months = [m for m in window.months if m >= first]

@@ -130,6 +130,17 @@ class ReportTable:
         self.replace_months(df, months)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts the lineage of a long plan so that a lost executor recomputes from the copy, not from
+    the inputs.
+    """
+    from tolk.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def retract_latest_month(df: DataFrame) -> DataFrame:
     """Rows whose month is earlier than the largest month of ``df`` (empty stays empty)."""
     return df.where(F.col("month") < df.select(F.max("month")).scalar())
