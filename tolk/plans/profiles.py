@@ -56,17 +56,25 @@ def most_frequent_pathway(contacts: DataFrame) -> str | None:
 
 
 def orphan_contacts(src: Sources) -> DataFrame:
-    """Current appointments without a referral row of the same pathway and delivery."""
+    """Current appointments without a referral row of the same pathway and delivery.
+
+    Appointments are first counted per pathway and delivery (a partial aggregate, so the
+    placeholder pathway becomes one row per delivery), and only those counts meet the
+    referral keys.
+    """
     contacts = _distinct_contacts(src)
     placeholder = most_frequent_pathway(contacts)
+    per_key = contacts.groupBy("month", "org_code", "pathway_id", "audit_id").agg(
+        F.count(F.lit(1)).alias("n"))
     keys = (src.referral.select("pathway_id", "audit_id").dropDuplicates()
             .withColumn("has_referral", F.lit(True)))
-    rows = contacts.join(keys, ["pathway_id", "audit_id"], "left")
+    rows = per_key.join(keys, ["pathway_id", "audit_id"], "left")
     orphan = F.col("has_referral").isNull()
     return rows.groupBy("month", "org_code").agg(
-        F.count(F.lit(1)).alias("contacts"),
-        F.count(F.when(orphan, 1)).alias("orphans"),
-        F.count(F.when(orphan & (F.col("pathway_id") == F.lit(placeholder)), 1))
+        F.sum("n").cast("long").alias("contacts"),
+        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphans"),
+        F.coalesce(F.sum(F.when(orphan & (F.col("pathway_id") == F.lit(placeholder)),
+                                F.col("n"))), F.lit(0)).cast("long")
         .alias("placeholder_orphans"))
 
 
@@ -213,20 +221,23 @@ def treatment_count_reconciliation(src: Sources) -> DataFrame:
 
     delivered = distinct attended treatment appointments of the pathway, from current
     deliveries of any month, dated on or before the row's period end. Computed without pairing
-    rows and appointments: each appointment enters once at its earliest date, and a running
-    count per pathway over dates gives every referral row its count.
+    rows and appointments: each appointment counts once at its earliest date, appointments are
+    summed per pathway and day (partial aggregates, so even a pathway holding a third of all
+    appointments becomes at most one row per day), and a running sum per pathway over days gives
+    every referral row its count.
     """
     refs = (current_referrals(src).where(F.col("treatment_contacts").isNotNull())
             .dropDuplicates(["pathway_id", "audit_id"])
             .select("pathway_id", "audit_id", "treatment_contacts", "period_end"))
     firsts = (attended_treatment_contacts(src).where(F.col("contact_date").isNotNull())
               .groupBy("pathway_id", "contact_id").agg(F.min("contact_date").alias("d")))
-    firsts = firsts.join(refs.select("pathway_id").distinct(), "pathway_id", "left_semi")
-    events = (firsts.select("pathway_id", F.col("d").alias("at"), F.lit(0).alias("kind"),
-                            F.lit(1).alias("one"), F.lit(None).cast("long").alias("audit_id"),
-                            F.lit(None).cast("int").alias("treatment_contacts"))
+    per_day = (firsts.groupBy("pathway_id", "d").agg(F.count(F.lit(1)).alias("one"))
+               .join(refs.select("pathway_id").distinct(), "pathway_id", "left_semi"))
+    events = (per_day.select("pathway_id", F.col("d").alias("at"), F.lit(0).alias("kind"),
+                             "one", F.lit(None).cast("long").alias("audit_id"),
+                             F.lit(None).cast("int").alias("treatment_contacts"))
               .unionByName(refs.select("pathway_id", F.col("period_end").alias("at"),
-                                       F.lit(1).alias("kind"), F.lit(0).alias("one"),
+                                       F.lit(1).alias("kind"), F.lit(0).cast("long").alias("one"),
                                        "audit_id", "treatment_contacts")))
     w = (Window.partitionBy("pathway_id").orderBy("at", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
