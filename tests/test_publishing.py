@@ -120,3 +120,26 @@ def test_refresh_is_safe_to_rerun_on_the_test_tables(spark, sf_dir):
     two = canon(refresh.monthly_refresh(src, root)[refresh.TOP_LANGUAGES].read().collect())
     assert one == two
     assert dt.date(2024, 4, 1) in {r[0] for r in one}
+
+
+def test_stored_pathway_state_upserts_and_reruns_cleanly(spark):
+    from tolk.plans import pathways
+    from tolk.sinks import state
+    path = _root() + "/pathway_state"
+    early = golden.sources(spark, submission=[r for r in golden.SUBMISSION if r[3] < SEP])
+    state.publish_latest_state(early, path)
+    full = golden.sources(spark)
+    expected = sorted(pathways.pathway_latest_state(full).collect())
+    assert sorted(state.publish_latest_state(full, path).collect()) == expected
+    assert sorted(state.publish_latest_state(early, path).collect()) == expected
+    assert sorted(state.publish_latest_state(full, path).collect()) == expected
+
+
+def test_stored_state_history_appends_and_reruns_cleanly(spark):
+    from tolk.plans import pathways
+    from tolk.sinks import state
+    path = _root() + "/state_history"
+    src = golden.sources(spark)
+    expected = sorted(pathways.pathway_state_history(src).collect())
+    assert sorted(state.publish_state_history(src, path).collect()) == expected
+    assert sorted(state.publish_state_history(src, path).collect()) == expected

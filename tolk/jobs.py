@@ -20,7 +20,7 @@ from tolk.plans import outcomes as out
 from tolk.plans import pathways, profiles, tiles
 from tolk.plans import top_languages as top
 from tolk.plans import waits
-from tolk.sinks import refresh, tables
+from tolk.sinks import refresh, state, tables
 from tolk.sources import ingest
 from tolk.streaming import streams
 from tolk.sources.tables import load_sources
@@ -333,13 +333,15 @@ def ingest_sources(spark: SparkSession, location: str) -> DataFrame:
 # Pathway and person state --------------------------------------------------------------------
 
 def pathway_latest_state(spark: SparkSession, location: str) -> DataFrame:
-    """One row per pathway holding its most recent current state."""
-    return pathways.pathway_latest_state(load_sources(spark, location))
+    """Upsert the current deliveries into the stored pathway table; return one row per pathway."""
+    root = refresh.reports_root(spark, "pathway_latest_state", location)
+    return state.publish_latest_state(load_sources(spark, location), f"{root}/pathway_state")
 
 
 def pathway_state_history(spark: SparkSession, location: str) -> DataFrame:
-    """Change history of each pathway's discharge state."""
-    return pathways.pathway_state_history(load_sources(spark, location))
+    """Append new versions of each pathway's discharge state to the stored history."""
+    root = refresh.reports_root(spark, "pathway_state_history", location)
+    return state.publish_state_history(load_sources(spark, location), f"{root}/state_history")
 
 
 def person_latest_language(spark: SparkSession, location: str) -> DataFrame:
