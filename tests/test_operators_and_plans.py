@@ -114,10 +114,16 @@ def test_top_treatment_languages_cover_the_heavy_hitters(spark, sf_dir):
     totals = {}
     for r in exact:
         totals[r.month] = totals.get(r.month, 0) + r["count"]
-    got = {(r.month, r.treatment_code) for r in jobs.approx_top_treatment_languages(spark, sf_dir).collect()}
-    for r in exact:
-        if r["count"] >= 0.05 * totals[r.month]:
-            assert (r.month, r.treatment_code) in got
+    got = {(r.month, r.treatment_code): r.appointments
+           for r in jobs.approx_top_treatment_languages(spark, sf_dir).collect()}
+    counts = {(r.month, r.treatment_code): r["count"] for r in exact}
+    for key, n in counts.items():
+        if n >= 0.05 * totals[key[0]]:
+            assert key in got
+    for key, n in got.items():
+        assert abs(n - counts[key]) <= 0.01 * totals[key[0]]
+        assert counts[key] >= 0.005 * totals[key[0]]
+    assert all(sum(1 for k in got if k[0] == m) <= 10 for m in totals)
 
 
 def test_wait_quantiles_are_within_rank_error(spark, sf_dir):

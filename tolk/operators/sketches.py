@@ -27,16 +27,18 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, out: str,
 
 def heavy_hitters(df: DataFrame, keys: Sequence[str], item: str, k: int, out: str,
                   min_share: float = 0.0) -> DataFrame:
-    """The k most frequent items per group with their counts.
+    """The k most frequent non-null items per group with their counts.
 
-    Counts are combined map-side per (group, item); only items whose share of the group is
-    at least ``min_share`` are returned. When items are few (codes, languages), this exact
-    count costs the same as a frequency sketch and carries no error.
+    Counts are combined map-side per (group, item); only items whose share of all the group's
+    rows (null items included) is at least ``min_share`` are returned. When items are few
+    (codes, languages), this exact count costs the same as a frequency sketch and carries no
+    error.
     """
     from pyspark.sql import Window
     counts = df.groupBy(*keys, item).agg(F.count(F.lit(1)).alias(out))
     total = F.sum(out).over(Window.partitionBy(*keys))
+    named = counts.withColumn("_share", F.col(out) / total).where(F.col(item).isNotNull())
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(out).desc(), item))
-    return (counts.withColumn("_share", F.col(out) / total).withColumn("_rank", rank)
+    return (named.withColumn("_rank", rank)
             .where((F.col("_rank") <= k) & (F.col("_share") >= min_share))
             .select(*keys, item, out))

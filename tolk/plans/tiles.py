@@ -27,7 +27,9 @@ def approx_people_by_language(src: Sources) -> DataFrame:
 
 def approx_top_treatment_languages(src: Sources, k: int = 10,
                                    min_share: float = 0.005) -> DataFrame:
-    """Most frequent treatment languages of attended appointments per month (up to k)."""
-    rows = (current_contacts(src).where(C.is_attended("attendance_code"))
-            .where(F.col("treatment_code").isNotNull()))
+    """Most frequent treatment languages of attended appointments per month (up to k).
+
+    Shares are taken of all the month's attended appointments, those without a code included.
+    """
+    rows = current_contacts(src).where(C.is_attended("attendance_code"))
     return heavy_hitters(rows, ["month"], "treatment_code", k, "appointments", min_share)
