@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tolk.operators.window import all_months, reporting_window_for, window_table
+from tolk.operators.window import all_months, window_table
 from tolk.plans.base import latest_referrals as latest_referrals_of
 from tolk.plans import discharges as dis
 from tolk.plans import interpreters as interp
@@ -27,7 +27,7 @@ from tolk.sources.tables import load_sources
 
 
 def _window(src, offset: int = 0, lookback: int = 1):
-    return reporting_window_for(src.submission, offset, lookback)
+    return src.resolve_window(offset, lookback)
 
 
 def top_languages(spark: SparkSession, location: str) -> DataFrame:

@@ -84,7 +84,7 @@ def publish(src: Sources, root: str, window: ReportWindow,
 def monthly_refresh(src: Sources, root: str, offset: int = 0, lookback: int = 1,
                     names: list[str] | None = None) -> dict[str, ReportTable]:
     """Recompute the reports for the window (newest month + offset, and lookback before)."""
-    return publish(src, root, reporting_window_for(src.submission, offset, lookback), names)
+    return publish(src, root, src.resolve_window(offset, lookback), names)
 
 
 def _month_offset(anchor: dt.date, newest: dt.date) -> int:

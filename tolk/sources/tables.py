@@ -195,6 +195,21 @@ class Sources:
             self._memo[name] = fits_broadcast(df)
         return self._memo[name]
 
+    def resolve_window(self, offset: int = 0, lookback: int = 1):
+        """The reporting window, resolved in the same small job as the broadcast size check.
+
+        One aggregate over the control table gives the anchor, the first month and the number
+        of current deliveries; only those three values reach the driver.
+        """
+        from tolk.operators.snapshot import MAX_BROADCAST_ROWS
+        from tolk.operators.window import ReportWindow
+        row = self.submission.agg(
+            F.add_months(F.max("period_start"), offset).alias("anchor"),
+            F.add_months(F.max("period_start"), offset - lookback).alias("first"),
+            F.count(F.when(C.is_true("is_latest"), 1)).alias("current")).first()
+        self._memo.setdefault("current", row["current"] <= MAX_BROADCAST_ROWS)
+        return ReportWindow(anchor=row["anchor"], first=row["first"])
+
     def current_for(self, window=None) -> DataFrame:
         """Current deliveries (is_latest submission rows) with their month and provider.
 
