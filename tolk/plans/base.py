@@ -51,7 +51,14 @@ def attended_treatment_contacts(src: Sources, window: ReportWindow | None = None
 
 
 def referral_people(src: Sources, window: ReportWindow | None = None) -> DataFrame:
-    """Current usable referrals joined to their person row (adds preferred_code)."""
+    """Current usable referrals joined to their person row (adds preferred_code).
+
+    When a run has materialised this join for the window (several reports of one refresh
+    need it), the shared copy is used instead of joining again.
+    """
+    shared = src.shared(("referral_people", window))
+    if shared is not None:
+        return shared
     return attach_person(current_referrals(src, window), src.person_n)
 
 

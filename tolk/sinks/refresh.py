@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tolk.operators.window import ReportWindow, reporting_window_for
 from tolk.plans import discharges, interpreters, outcomes, top_languages, waits
+from tolk.plans.base import referral_people
 from tolk.session import checkpoint_dir
 from tolk.operators.aggregates import latest_period
 from tolk.sinks.tables import ReportTable, materialize
@@ -35,6 +36,9 @@ REPORTS: dict[str, Callable[[Sources, ReportWindow], DataFrame]] = {
 
 TOP_LANGUAGES = "top_languages"
 
+# Reports that read the window's current usable referrals joined to their person rows.
+SHARE_REFERRAL_PEOPLE = {"top_languages", "interpreter_presence", "treatment_outcomes"}
+
 
 def reports_root(spark: SparkSession, job: str, location: str) -> str:
     """Folder of the report tables a job publishes for the inputs at ``location``.
@@ -76,6 +80,10 @@ def publish(src: Sources, root: str, window: ReportWindow,
     names = names or list(REPORTS)
     src.current_for(window)  # resolve the broadcast size check once, before the threads
     src.languages_lookup
+    if len(set(names) & SHARE_REFERRAL_PEOPLE) > 1:
+        # The window's referral-person join feeds several reports: join once, write it to the
+        # shared checkpoint folder, and let every report read the copy.
+        src.share(("referral_people", window), materialize(referral_people(src, window)))
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         futures = {name: pool.submit(_publish_one, src, root, window, name) for name in names}
         return {name: future.result() for name, future in futures.items()}

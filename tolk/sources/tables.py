@@ -195,6 +195,13 @@ class Sources:
             self._memo[name] = fits_broadcast(df)
         return self._memo[name]
 
+    def share(self, key, df: DataFrame) -> None:
+        """Offer a materialised intermediate result to every later plan built from these inputs."""
+        self._memo[("shared", key)] = df
+
+    def shared(self, key) -> DataFrame | None:
+        return self._memo.get(("shared", key))
+
     def resolve_window(self, offset: int = 0, lookback: int = 1):
         """The reporting window, resolved in the same small job as the broadcast size check.
 
