@@ -136,6 +136,12 @@ def interpreter_presence_history(spark: SparkSession, location: str) -> DataFram
     return interp.interpreter_presence(load_sources(spark, location), all_months())
 
 
+def interpreter_presence_by_provider(spark: SparkSession, location: str) -> DataFrame:
+    """Interpreter presence at mismatched appointments per provider and window month."""
+    src = load_sources(spark, location)
+    return interp.interpreter_presence(src, _window(src), by=("org_code",))
+
+
 def interpreter_presence_by_language(spark: SparkSession, location: str) -> DataFrame:
     """Interpreter presence per window month, preferred language name and label."""
     src = load_sources(spark, location)
@@ -165,6 +171,12 @@ def discharge_reasons_history(spark: SparkSession, location: str) -> DataFrame:
     return dis.discharge_reasons(load_sources(spark, location), all_months())
 
 
+def discharge_reasons_by_provider(spark: SparkSession, location: str) -> DataFrame:
+    """Completed discharges per provider, window month, majority label and end code."""
+    src = load_sources(spark, location)
+    return dis.discharge_reasons(src, _window(src), by=("org_code",))
+
+
 def discharge_reasons_by_language(spark: SparkSession, location: str) -> DataFrame:
     """Completed discharges per window month, preferred language name and end code."""
     src = load_sources(spark, location)

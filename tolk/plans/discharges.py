@@ -3,6 +3,8 @@ language."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,17 +49,20 @@ def attach_majority_label(df: DataFrame, labels: DataFrame) -> DataFrame:
                    "pathway_id", "inner")
 
 
-def labelled_discharges(src: Sources, window: ReportWindow) -> DataFrame:
+def labelled_discharges(src: Sources, window: ReportWindow,
+                        by: Sequence[str] = ()) -> DataFrame:
     """Distinct (month, pathway, majority label, end code) of reported discharges."""
     labelled = attach_majority_label(discharges(src, window), pathway_language_majority(src))
-    return labelled.select("month", "pathway_id", "variable", "end_code").distinct()
+    return labelled.select(*by, "month", "pathway_id", "variable", "end_code").distinct()
 
 
-def discharge_reasons(src: Sources, window: ReportWindow) -> DataFrame:
-    """Completed discharges per month, majority label and end code, with the definition."""
-    counts = (labelled_discharges(src, window).groupBy("month", "variable", "end_code")
+def discharge_reasons(src: Sources, window: ReportWindow, by: Sequence[str] = ()) -> DataFrame:
+    """Completed discharges per month (and ``by`` keys), majority label and end code."""
+    counts = (labelled_discharges(src, window, by)
+              .groupBy(*by, "month", "variable", "end_code")
               .agg(F.count(F.lit(1)).alias("number_finishing_a_course_of_treatment")))
-    return counts.select("month", with_level(counts), "variable", "end_code",
+    level = [] if by else [with_level(counts)]
+    return counts.select(*by, "month", *level, "variable", "end_code",
                          C.end_code_definition("end_code").alias("definition"),
                          "number_finishing_a_course_of_treatment")
 
@@ -112,10 +117,11 @@ _DISCHARGES_SQL = f"""
   AND r.end_code IN {REPORTED_END_CODES_SQL}"""
 
 
-def _labelled_sql(period: str) -> str:
+def _labelled_sql(period: str, by: str = "") -> str:
+    extra = f"r.{by}," if by else ""
     return _LABELS_SQL + f"""
 , d AS (
-  SELECT DISTINCT r.month, r.pathway_id, l.variable, r.end_code
+  SELECT DISTINCT {extra} r.month, r.pathway_id, l.variable, r.end_code
   FROM ref r JOIN labels l USING (pathway_id)
   WHERE r.period_start {period} AND {_DISCHARGES_SQL}
 )
@@ -152,6 +158,13 @@ DISCHARGE_REASONS_SQL = _reasons_sql(IN_WINDOW)
 # Reference SQL: the discharge reasons report of every month.
 DISCHARGE_REASONS_HISTORY_SQL = _reasons_sql(ALL_MONTHS)
 
+# Reference SQL: the discharge reasons report per provider, default window.
+DISCHARGE_REASONS_BY_PROVIDER_SQL = _labelled_sql(IN_WINDOW, "org_code") + f"""
+SELECT org_code, month, variable, end_code, {_DEFINITION_SQL} AS definition,
+       count(*) AS number_finishing_a_course_of_treatment
+FROM d GROUP BY ALL
+"""
+
 # Reference SQL: the majority label of every pathway.
 PATHWAY_LANGUAGE_MAJORITY_SQL = _LABELS_SQL + """
 SELECT pathway_id, variable AS label, greatest(same, diff) AS contacts FROM labels

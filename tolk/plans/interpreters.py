@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,16 @@ def interpreter_contact_rows(src: Sources, window: ReportWindow) -> DataFrame:
             .withColumn("label", C.interpreter_label("interpreter_code")))
 
 
-def interpreter_presence(src: Sources, window: ReportWindow) -> DataFrame:
-    """Mismatched appointments per month and interpreter label (codes 1-5 only)."""
-    rows = (mismatched_contacts(src, window).select(*KEY).distinct()
+def interpreter_presence(src: Sources, window: ReportWindow,
+                         by: Sequence[str] = ()) -> DataFrame:
+    """Mismatched appointments per month (and ``by`` keys) and interpreter label (codes 1-5)."""
+    rows = (mismatched_contacts(src, window).select(*by, *KEY).distinct()
             .where(C.reportable("interpreter_code", C.REPORTED_INTERPRETER_CODES)))
-    counts = (rows.groupBy("month", C.interpreter_label("interpreter_code").alias("variable"))
+    counts = (rows.groupBy(*by, "month",
+                           C.interpreter_label("interpreter_code").alias("variable"))
               .agg(F.count(F.lit(1)).alias("count")))
-    return counts.select("month", with_level(counts), "variable", "count")
+    level = [] if by else [with_level(counts)]
+    return counts.select(*by, "month", *level, "variable", "count")
 
 
 def interpreter_presence_by_language(src: Sources, window: ReportWindow) -> DataFrame:
@@ -67,10 +72,11 @@ def interpreter_coverage_trend(src: Sources, window: ReportWindow) -> DataFrame:
                       safe_ratio("interpreted", "mismatched").alias("coverage"))
 
 
-def _mismatched_sql(period: str) -> str:
+def _mismatched_sql(period: str, by: str = "") -> str:
+    extra = f"r.{by}," if by else ""
     return VIEWS + f"""
 , mm AS (
-  SELECT r.month, r.pathway_id, k.contact_id, k.contact_date, k.interpreter_code,
+  SELECT {extra} r.month, r.pathway_id, k.contact_id, k.contact_date, k.interpreter_code,
          p.preferred_code, k.treatment_code
   FROM ref r JOIN per p USING (record_number)
   JOIN con k ON k.pathway_id = r.pathway_id AND k.audit_id = r.audit_id
@@ -78,7 +84,8 @@ def _mismatched_sql(period: str) -> str:
     AND k.contact_date BETWEEN r.period_start AND r.period_end
     AND p.preferred_code <> k.treatment_code
 ), rows AS (
-  SELECT DISTINCT month, pathway_id, contact_id, contact_date, interpreter_code FROM mm
+  SELECT DISTINCT {by + "," if by else ""} month, pathway_id, contact_id, contact_date,
+         interpreter_code FROM mm
 )
 """
 
@@ -98,6 +105,14 @@ INTERPRETER_PRESENCE_SQL = _presence_sql(IN_WINDOW)
 # Reference SQL: the interpreter presence report of every month.
 INTERPRETER_PRESENCE_HISTORY_SQL = _presence_sql(ALL_MONTHS)
 
+# Reference SQL: interpreter presence per provider, default window.
+INTERPRETER_PRESENCE_BY_PROVIDER_SQL = _mismatched_sql(IN_WINDOW, "org_code") + f"""
+SELECT org_code, month, {INTERPRETER_LABEL_SQL.format(c="interpreter_code")} AS variable,
+       count(*) AS count
+FROM rows WHERE interpreter_code IN ('1', '2', '3', '4', '5')
+GROUP BY ALL
+"""
+
 # Reference SQL: distinct mismatched appointments of the default window with names and label.
 INTERPRETER_CONTACT_ROWS_SQL = _mismatched_sql(IN_WINDOW) + f"""
 SELECT DISTINCT mm.month, mm.pathway_id, mm.contact_id, mm.contact_date,
