@@ -69,3 +69,10 @@ def semi_join_reduce(big: DataFrame, keys_of_small: DataFrame, keys: list[str],
     if fits_broadcast(distinct, max_rows):
         return big.join(F.broadcast(distinct), keys, "left_semi")
     return big
+
+
+def broadcast_keys(df: DataFrame, keys: list[str],
+                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The distinct keys of ``df``, marked for broadcast, or None when there are too many."""
+    distinct = df.select(*keys).distinct()
+    return F.broadcast(distinct) if fits_broadcast(distinct, max_rows) else None

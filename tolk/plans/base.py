@@ -72,16 +72,22 @@ def with_treatment_name(df: DataFrame, src: Sources, how: str = "left") -> DataF
     return lookup_language(df, src.languages_lookup, "treatment_code", "treatment_lang", how)
 
 
-def referral_treatment_contacts(src: Sources, window: ReportWindow | None = None) -> DataFrame:
+def referral_treatment_contacts(src: Sources, window: ReportWindow | None = None,
+                                pathways: DataFrame | None = None) -> DataFrame:
     """Current usable referrals with their person and attended treatment appointments.
 
     Appointments join on pathway_id and audit_id, so both rows come from the same delivery;
-    the contact side is filtered to current deliveries as well.
+    the contact side is filtered to current deliveries as well. ``pathways`` (a broadcast set
+    of pathway ids) restricts both sides before any shuffle.
     """
     contacts = (attended_treatment_contacts(src, window)
                 .select("pathway_id", "audit_id", "contact_id", "contact_date",
                         "treatment_code", "interpreter_code"))
-    return attach_treatment_contacts(referral_people(src, window), contacts)
+    referrals = referral_people(src, window)
+    if pathways is not None:
+        contacts = contacts.join(pathways, "pathway_id", "left_semi")
+        referrals = referrals.join(pathways, "pathway_id", "left_semi")
+    return attach_treatment_contacts(referrals, contacts)
 
 
 def as_int(condition: Column) -> Column:

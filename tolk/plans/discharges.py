@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tolk.functions import codes as C
 from tolk.functions.ratios import safe_ratio
 from tolk.operators.ranking import majority_label
-from tolk.operators.snapshot import attach_person, lookup_language
+from tolk.operators.snapshot import attach_person, broadcast_keys, lookup_language
 from tolk.operators.window import ReportWindow
 from tolk.plans.base import (attended_treatment_contacts, completed_discharges,
                              current_referrals, with_level, with_preferred_name)
@@ -19,15 +19,19 @@ from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, REPORTED_END_CODES_SQL,
 from tolk.sources.tables import Sources
 
 
-def pathway_language_majority(src: Sources) -> DataFrame:
+def pathway_language_majority(src: Sources, pathways: DataFrame | None = None) -> DataFrame:
     """Per pathway, whether most attended treatment appointments were in the preferred language.
 
     Current appointments of any month (the use flag is not consulted), with the person of the
     appointment row; both codes must resolve in the lookup and the names are compared. Distinct
     (pathway, contact, date, names) rows vote; a tie goes to 'Not Preferred Language', the
-    smaller label.
+    smaller label. ``pathways`` (a broadcast set of pathway ids) limits the vote to them; each
+    keeps all its appointments, so their labels do not change.
     """
-    rows = attach_person(attended_treatment_contacts(src), src.person_n)
+    contacts = attended_treatment_contacts(src)
+    if pathways is not None:
+        contacts = contacts.join(pathways, "pathway_id", "left_semi")
+    rows = attach_person(contacts, src.person_n)
     rows = lookup_language(rows, src.languages_lookup, "preferred_code", "preferred_lang", "inner")
     rows = lookup_language(rows, src.languages_lookup, "treatment_code", "treatment_lang", "inner")
     votes = (rows.select("pathway_id", "contact_id", "contact_date", "preferred_lang",
@@ -51,8 +55,14 @@ def attach_majority_label(df: DataFrame, labels: DataFrame) -> DataFrame:
 
 def labelled_discharges(src: Sources, window: ReportWindow,
                         by: Sequence[str] = ()) -> DataFrame:
-    """Distinct (month, pathway, majority label, end code) of reported discharges."""
-    labelled = attach_majority_label(discharges(src, window), pathway_language_majority(src))
+    """Distinct (month, pathway, majority label, end code) of reported discharges.
+
+    For a bounded window only the discharged pathways vote (a size-checked broadcast of their
+    ids cuts the appointment history before any shuffle).
+    """
+    found = discharges(src, window)
+    keys = None if window.everything else broadcast_keys(found, ["pathway_id"])
+    labelled = attach_majority_label(found, pathway_language_majority(src, keys))
     return labelled.select(*by, "month", "pathway_id", "variable", "end_code").distinct()
 
 

@@ -18,7 +18,9 @@ from tolk.functions import dates as D
 from tolk.operators.ranking import nth_event
 from tolk.operators.window import ReportWindow
 from tolk.operators.aggregates import mean_wait
-from tolk.plans.base import referral_treatment_contacts, with_level, with_preferred_name
+from tolk.operators.snapshot import broadcast_keys
+from tolk.plans.base import (current_referrals, referral_treatment_contacts, with_level,
+                             with_preferred_name)
 from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, VIEWS
 from tolk.sources.tables import Sources
 
@@ -33,15 +35,27 @@ WAIT_BANDS = [("negative", None, 0), ("0-6", 0, 7), ("7-27", 7, 28), ("28-41", 2
               ("42-89", 42, 90), ("90+", 90, None)]
 
 
-def treatment_contact_base(src: Sources, group: str = "cohort",
-                           by: Sequence[str] = ()) -> DataFrame:
+def window_pathways(src: Sources, window: ReportWindow | None) -> DataFrame | None:
+    """Pathways with a current usable referral row in a bounded window, as broadcast keys.
+
+    Only these pathways can have a first or second appointment reported in the window, and
+    each keeps its whole history, so restricting to them changes no result. None for an
+    unbounded window or when the set is too large to broadcast.
+    """
+    if window is None or window.everything:
+        return None
+    return broadcast_keys(current_referrals(src, window), ["pathway_id"])
+
+
+def treatment_contact_base(src: Sources, group: str = "cohort", by: Sequence[str] = (),
+                           pathways: DataFrame | None = None) -> DataFrame:
     """Distinct attended treatment appointments of current usable pathways, all history.
 
     ``group`` is ``'cohort'`` ('en' or 'other' preferred code; null codes dropped) or
     ``'preferred_lang'`` (language name; unresolved codes dropped). ``by`` adds columns of the
     joined rows (org_code, interpreter_code) to the distinct set.
     """
-    rows = referral_treatment_contacts(src)
+    rows = referral_treatment_contacts(src, pathways=pathways)
     if group == "cohort":
         rows = rows.withColumn("cohort", C.cohort("preferred_code"))
     else:
@@ -51,9 +65,13 @@ def treatment_contact_base(src: Sources, group: str = "cohort",
 
 
 def numbered_contacts(src: Sources, group: str = "cohort", by: Sequence[str] = (),
-                      n: int = 2) -> DataFrame:
-    """The first n appointments per group and pathway, with wait_days since referral."""
-    base = treatment_contact_base(src, group, by)
+                      n: int = 2, window: ReportWindow | None = None) -> DataFrame:
+    """The first n appointments per group and pathway, with wait_days since referral.
+
+    Numbering always covers a pathway's whole history; with a bounded ``window`` only the
+    pathways that can be reported in it are numbered.
+    """
+    base = treatment_contact_base(src, group, by, window_pathways(src, window))
     order = [F.col(c).asc_nulls_first() for c in [*NUMBER_ORDER, *by]]
     ranked = nth_event(base, [group, "pathway_id"], order, n)
     return ranked.withColumn("wait_days", D.wait_days("referral_date", "contact_date"))
@@ -79,7 +97,7 @@ def average_waits(src: Sources, window: ReportWindow, by: Sequence[str] = ()) ->
     English first appointments. The second-wait columns are the second mean minus the first,
     each rounded first.
     """
-    rows = _reportable(numbered_contacts(src, by=by), window)
+    rows = _reportable(numbered_contacts(src, by=by, window=window), window)
 
     def series(cohort: str, n: int):
         return F.when((F.col("cohort") == cohort) & (F.col("n") == n), F.col("wait_days"))
@@ -99,7 +117,7 @@ def average_waits(src: Sources, window: ReportWindow, by: Sequence[str] = ()) ->
 
 def waits_by_language(src: Sources, window: ReportWindow) -> DataFrame:
     """Counts and unrounded mean waits of first and second appointments per language name."""
-    rows = _reportable(numbered_contacts(src, group="preferred_lang"), window)
+    rows = _reportable(numbered_contacts(src, group="preferred_lang", window=window), window)
     first, second = F.col("n") == 1, F.col("n") == 2
     return rows.groupBy("month", "preferred_lang").agg(
         F.count(F.when(first, 1)).alias("first_contacts"),
@@ -110,7 +128,8 @@ def waits_by_language(src: Sources, window: ReportWindow) -> DataFrame:
 
 def waits_by_interpreter_use(src: Sources, window: ReportWindow) -> DataFrame:
     """Other-language cohort: first-appointment count and mean wait by its interpreter code."""
-    rows = _reportable(numbered_contacts(src, by=["interpreter_code"], n=1), window)
+    rows = _reportable(numbered_contacts(src, by=["interpreter_code"], n=1, window=window),
+                       window)
     return (rows.where(F.col("cohort") == "other")
             .groupBy("month", "interpreter_code")
             .agg(F.count(F.lit(1)).alias("appointments"),
@@ -133,7 +152,7 @@ def wait_band(wait: str = "wait_days"):
 
 def first_wait_distribution(src: Sources, window: ReportWindow) -> DataFrame:
     """First appointments per month, cohort and wait band."""
-    rows = _reportable(numbered_contacts(src, n=1), window)
+    rows = _reportable(numbered_contacts(src, n=1, window=window), window)
     return (rows.groupBy("month", "cohort", wait_band().alias("band"))
             .agg(F.count(F.lit(1)).alias("appointments")))
 
@@ -145,7 +164,8 @@ def approx_wait_quantiles(src: Sources, window: ReportWindow,
     ``percentile_approx`` keeps a bounded quantile summary per group and merges partial
     summaries map-side; with ``accuracy`` 10000 the rank error is at most 1/10000 of the group.
     """
-    rows = _reportable(numbered_contacts(src, n=1), window).where(F.col("wait_days").isNotNull())
+    rows = (_reportable(numbered_contacts(src, n=1, window=window), window)
+            .where(F.col("wait_days").isNotNull()))
     return rows.groupBy("month", "cohort").agg(
         F.count(F.lit(1)).alias("appointments"),
         F.percentile_approx("wait_days", 0.5, accuracy).cast("int").alias("p50_wait"),
