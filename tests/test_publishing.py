@@ -143,3 +143,23 @@ def test_stored_state_history_appends_and_reruns_cleanly(spark):
     expected = sorted(pathways.pathway_state_history(src).collect())
     assert sorted(state.publish_state_history(src, path).collect()) == expected
     assert sorted(state.publish_state_history(src, path).collect()) == expected
+
+
+def test_replay_resumes_at_the_first_month_not_replayed(spark):
+    from tolk.operators.window import all_months
+    from tolk.plans.top_languages import top_languages
+    root = _root()
+    early = golden.sources(spark, submission=[r for r in golden.SUBMISSION if r[3] < SEP],
+                           published=PUBLISHED)
+    table = refresh.replay_refreshes(early, root)[refresh.TOP_LANGUAGES]
+    before = [r.anchor for r in table.commits().collect() if r.anchor is not None]
+    assert set(before) == {JUL, AUG}
+    full = golden.sources(spark, published=PUBLISHED)
+    table = refresh.replay_refreshes(full, root)[refresh.TOP_LANGUAGES]
+    after = [r.anchor for r in table.commits().collect() if r.anchor is not None]
+    assert set(after) == {JUL, AUG, SEP}
+    for anchor in (JUL, AUG):  # months already replayed are not replayed again
+        assert after.count(anchor) == before.count(anchor)
+    kept = [r for r in PUBLISHED if r[0] < JUL]
+    history = [tuple(r) for r in top_languages(full, all_months()).collect()]
+    assert canon(table.read().collect()) == canon(kept + history)
