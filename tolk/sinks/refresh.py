@@ -78,6 +78,8 @@ def publish(src: Sources, root: str, window: ReportWindow,
     own, and a failed report leaves the others published and is redone by a rerun.
     """
     names = names or list(REPORTS)
+    for table in ("referral", "person", "contact"):
+        getattr(src, table)  # read each input once, before the threads share them
     src.current_for(window)  # resolve the broadcast size check once, before the threads
     src.languages_lookup
     if len(set(names) & SHARE_REFERRAL_PEOPLE) > 1:
