@@ -58,3 +58,19 @@ def test_delivery_completeness_flags_gaps_and_duplicates(spark):
         ("P2", dt.date(2024, 2, 1)): (2, 2, "several_current"),
         ("P2", dt.date(2024, 3, 1)): (1, 1, "ok"),
     }
+
+
+def test_reporting_window_lists_months_without_deliveries(spark):
+    import golden
+
+    from tolk.operators.window import window_table
+    rows = [(1, 11, "P1", dt.date(2024, 3, 1), dt.date(2024, 3, 31), None, True),
+            (2, 12, "P1", dt.date(2024, 3, 1), dt.date(2024, 3, 31), None, False)]
+    src = golden.sources(spark, submission=rows)
+    got = [tuple(r) for r in window_table(src.submission).orderBy("month").collect()]
+    assert got == [(dt.date(2024, 2, 1), dt.date(2024, 2, 29), 0, 0),
+                   (dt.date(2024, 3, 1), dt.date(2024, 3, 31), 2, 1)]
+    shifted = window_table(src.submission, offset=1, lookback=2).orderBy("month").collect()
+    assert [r.month for r in shifted] == [dt.date(2024, 2, 1), dt.date(2024, 3, 1),
+                                          dt.date(2024, 4, 1)]
+    assert window_table(golden.sources(spark, submission=[]).submission).count() == 0
