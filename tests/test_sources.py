@@ -74,3 +74,14 @@ def test_reporting_window_lists_months_without_deliveries(spark):
     assert [r.month for r in shifted] == [dt.date(2024, 2, 1), dt.date(2024, 3, 1),
                                           dt.date(2024, 4, 1)]
     assert window_table(golden.sources(spark, submission=[]).submission).count() == 0
+
+
+def test_command_line_runs_a_job_and_writes_a_new_folder(spark, sf_dir, capsys):
+    from tolk.__main__ import job_names, main
+    assert "top_languages" in job_names() and "monthly_refresh" in job_names()
+    target = tempfile.mkdtemp(prefix="tolk-test-cli-") + "/out"
+    assert main(["top_languages", sf_dir, "--show", "3", "--write", target]) == 0
+    assert "preferred_lang" in capsys.readouterr().out
+    assert spark.read.parquet(target).count() > 0
+    with pytest.raises(Exception):
+        main(["top_languages", sf_dir, "--show", "0", "--write", target])
