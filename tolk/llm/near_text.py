@@ -3,15 +3,15 @@
 Every distinct shingle set gets 256 registers: the register of a bucket keeps the leading-zero
 count of the bucket's smallest hash and the ten bits after the leading one. Empty buckets borrow
 from a filled one, in an order fixed for each bucket, so small sets can be compared as well.
-Sets that agree in all registers of one of 42 bands meet. The work then goes on in steps that
-each look only at sets not yet known to be connected:
+Sets that agree in all registers of one of 42 bands meet, in two steps:
 
-1. each set against the smallest set id of the band it shares with it, the most shared id first;
-2. the other such pairs;
-3. in bands whose sets still lie in several components, every pair whose Jaccard similarity,
-   estimated from the registers and corrected for chance agreement, may reach the threshold.
+1. each set is compared with the smallest set id of its bands, the most shared id first;
+2. in bands whose sets then still lie in several groups, sets are compared with each other group in
+   which some set's Jaccard similarity to theirs, estimated from the registers and corrected for
+   chance agreement, may reach the threshold.
 
-Links are always confirmed by exact counts over both full sets. A pair at similarity 0.8 misses
+A group's sets pass by once for every few hundred sets that are compared with it, and only the first
+link found is kept, so large groups of copies don't multiply pairs. Links are always confirmed by exact counts over both full sets. A pair at similarity 0.8 misses
 all bands with a probability of about 3 in a million. Copies of one set are handled as one.
 """
 
@@ -39,7 +39,7 @@ CHANCE = 1 / 3 / 2**MANTISSA_BITS
 MARGIN = 4.5
 # Most members of a group that are compared in one task with as many others.
 BLOCK = 1024
-# Most texts that one copy of a pivot's text is compared with.
+# Most sets that are held in one task while a group's sets pass by.
 FAN = 256
 
 _rng = np.random.default_rng(7)
@@ -105,107 +105,112 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "id": np.repeat(part.column("id").to_numpy(), BANDS)})
 
 
-def _confirmed(words: int, percent: int):
-    """Compares each member with the pivot that comes before it in the sorted partition."""
+class _Held:
+    """Shingle sets that wait for a partner, as one sorted index."""
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray]):
+        self.ids, self.sizes = np.array(ids, np.int64), np.array([len(s) for s in sets], np.int64)
+        hashes, of = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.of = hashes[order], of[order]
+        self.waiting = np.ones(len(sets), bool)
+
+    def partners(self, own: np.ndarray, percent: int) -> np.ndarray:
+        """Ids of waiting sets that reach the threshold with ``own``; they wait no longer."""
+        low, high = (np.searchsorted(self.hashes, own, side) for side in ("left", "right"))
+        n = high - low
+        at = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+        both = np.bincount(self.of[at], minlength=len(self.ids))
+        found = np.flatnonzero(self.waiting & (100 * both >= percent * (self.sizes + len(own) - both)))
+        self.waiting[found] = False
+        return self.ids[found]
+
+
+def _first_links(words: int, percent: int):
+    """Per group and fan of a sorted partition: holds the sets to be compared, then lets the group pass."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot, pivot_id = np.zeros(0, np.uint64), None
+        key, ids, sets, held = None, [], [], None
         for batch in batches:
             for part, texts in text_chunks(batch, "text"):
                 hashes, rows = shingle_sets(texts, words)
-                found = []
-                for k, (a, b) in enumerate(zip(part.column("a").to_pylist(), part.column("b").to_pylist())):
+                left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                columns = (part.column(c).to_pylist() for c in ("of", "fan", "passing", "id"))
+                for k, (of, fan, passing, id_) in enumerate(zip(*columns)):
+                    if key != (of, fan):
+                        key, ids, sets, held = (of, fan), [], [], None
                     own = hashes[rows[k]:rows[k + 1]]
-                    if b is None:
-                        pivot, pivot_id = own, a
+                    if not passing:
+                        ids.append(id_)
+                        sets.append(own)
                         continue
-                    if a != pivot_id:
-                        raise ValueError(f"document {a} is not there to be compared")
-                    at = np.searchsorted(pivot, own)
-                    both = int((pivot[np.minimum(at, len(pivot) - 1)] == own).sum())
-                    if 100 * both >= percent * (len(pivot) + len(own) - both):
-                        found.append((a, b))
-                yield pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()),
-                                       "b": pa.array([b for _, b in found], pa.int64())})
+                    held = held or _Held(ids, sets)
+                    found = held.partners(own, percent) if held.waiting.any() else left[0]
+                    left.append(np.full(len(found), id_, np.int64))
+                    right.append(found)
+                yield pa.record_batch({"a": np.concatenate(left), "b": np.concatenate(right)})
     return run
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the threshold.
+def _confirm(wanted: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """One link ``(a, b)`` for each row ``(id, of)`` of ``wanted`` with a near set in the group ``of``.
 
-    Texts meet by pivot ``a``; a pivot with many partners is copied once for every ``FAN`` of them.
+    ``members`` has the group ``of`` of each ``id``. What is compared with a large group is split into
+    fans, and the group's texts are copied once for each.
     """
-    fans = pairs.groupBy("a").agg(F.count("*").alias("n"))
-    fans = fans.select("a", F.expr(f"CAST(ceil(n / {FAN}) AS INT)").alias("fans"))
-    pivots = (fans.join(texts, fans.a == texts.id)
-              .select("a", F.explode(F.expr("sequence(0, fans - 1)")).alias("fan"),
-                      F.lit(None).cast("long").alias("b"), "text"))
-    members = (pairs.join(fans, "a").join(texts, F.col("b") == texts.id)
-               .select("a", F.expr("CAST(pmod(xxhash64(b), fans) AS INT)").alias("fan"), "b", "text"))
-    rows = pivots.unionByName(members).repartition("a", "fan")
-    rows = rows.sortWithinPartitions("a", "fan", F.col("b").asc_nulls_first())
-    return rows.select("a", "b", "text").mapInArrow(_confirmed(words, percent), "a long, b long")
-
-
-def _close_pairs(percent: int):
-    """Pairs of two blocks of sketches, of different components, that may reach the threshold."""
+    fans = wanted.groupBy("of").agg(F.expr(f"CAST(ceil(count(*) / {FAN}) AS INT)").alias("fans"))
+    held = wanted.join(fans, "of").select("of", F.expr("CAST(pmod(xxhash64(id), fans) AS INT)").alias("fan"),
+                                          F.lit(False).alias("passing"), "id")
+    passing = members.join(fans, "of").select("of", F.explode(F.expr("sequence(0, fans - 1)")).alias("fan"),
+                                              F.lit(True).alias("passing"), "id")
+    rows = held.unionByName(passing).join(texts, "id").repartition("of", "fan")
+    return (rows.sortWithinPartitions("of", "fan", "passing").select("of", "fan", "passing", "id", "text")
+            .mapInArrow(_first_links(words, percent), "a long, b long"))
+
+
+def _close_groups(percent: int):
+    """From two blocks of sketches: sets, and groups other than their own that may hold a near one."""
     def members(column: pa.Array, k: int):
         rows = column[k].values
-        return (*(rows.field(f).to_numpy() for f in ("id", "component", "n_shingles")), _matrix(rows.field("sketch")))
+        return (*(rows.field(f).to_numpy() for f in ("id", "component", "size", "n_shingles")), _matrix(rows.field("sketch")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                ids, groups, sizes, own = members(batch.column("left"), k)
-                ids2, groups2, sizes2, other = members(batch.column("right"), k)
+                ids, groups, sizes, counts, own = members(batch.column("left"), k)
+                ids2, groups2, sizes2, counts2, other = members(batch.column("right"), k)
                 strangers = {g: np.flatnonzero(groups2 != g) for g in np.unique(groups).tolist()}
-                left, right = [], []
+                found = [np.zeros((0, 2), np.int64)]
                 for i, group in enumerate(groups.tolist()):
                     at = strangers[group]
-                    at = at[100 * np.minimum(sizes2[at], sizes[i]) >= percent * np.maximum(sizes2[at], sizes[i])]
+                    at = at[100 * np.minimum(counts2[at], counts[i]) >= percent * np.maximum(counts2[at], counts[i])]
                     if not len(at):
                         continue
                     likely = estimated_jaccard((other[at] == own[i]).mean(axis=1))
-                    error = np.sqrt(0.16 / np.minimum(BUCKETS, np.minimum(sizes2[at], sizes[i])))
+                    error = np.sqrt(0.16 / np.minimum(BUCKETS, np.minimum(counts2[at], counts[i])))
                     at = at[likely >= percent / 100 - MARGIN * error]
-                    left.append(np.minimum(ids2[at], ids[i]))
-                    right.append(np.maximum(ids2[at], ids[i]))
-                if left:
-                    yield pa.record_batch({"a": np.concatenate(left), "b": np.concatenate(right)})
+                    # The set of the smaller group is compared with the larger group.
+                    moves = (sizes[i] < sizes2[at]) | (sizes[i] == sizes2[at]) & (group > groups2[at])
+                    pairs = np.column_stack([np.where(moves, ids[i], ids2[at]), np.where(moves, groups2[at], group)])
+                    found.append(np.unique(pairs, axis=0))
+                pairs = np.unique(np.concatenate(found), axis=0)
+                yield pa.record_batch({"id": pairs[:, 0].copy(), "of": pairs[:, 1].copy()})
     return run
 
 
-def _remaining(bands: DataFrame, sketches: DataFrame, component: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs between components that still share a band."""
-    rows = (bands.join(component, bands.id == component.node, "left")
-            .select("key", "id", F.coalesce("component", "id").alias("component")))
+def _undecided(bands: DataFrame, sketches: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Each set ``id`` with every other group ``of`` that shares a band with it and may hold a near set."""
+    sizes = members.groupBy("of").agg(F.count("*").alias("size"))
+    rows = bands.join(members.join(sizes, "of").withColumnRenamed("of", "component"), "id")
     mixed = (rows.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                      F.count("*").alias("n")).where("lo < hi")
              .select("key", F.expr(f"CAST(ceil(n / {BLOCK}) AS INT)").alias("blocks")))
-    member = F.struct("id", "component", "n_shingles", "sketch")
-    blocks = (rows.join(mixed, "key").join(sketches, "id")
-              .groupBy("key", "blocks", F.expr("CAST(pmod(xxhash64(id), blocks) AS INT)").alias("block"))
-              .agg(F.collect_list(member).alias("members")))
-    blocks = stored(blocks)
+    member = F.struct("id", "component", "size", "n_shingles", "sketch")
+    blocks = stored(rows.join(mixed, "key").join(sketches, "id")
+                    .groupBy("key", "blocks", F.expr("CAST(pmod(xxhash64(id), blocks) AS INT)").alias("block"))
+                    .agg(F.collect_list(member).alias("members")))
     left = blocks.select("key", F.col("members").alias("left"), F.explode(F.expr("sequence(block, blocks - 1)")).alias("block"))
     right = blocks.select("key", "block", F.col("members").alias("right"))
-    return (left.join(right, ["key", "block"]).select("left", "right")
-            .mapInArrow(_close_pairs(percent), "a long, b long").distinct())
-
-
-def _apart(pairs: DataFrame, component: DataFrame) -> DataFrame:
-    """The pairs whose ends aren't connected yet."""
-    for end in ("a", "b"):
-        pairs = (pairs.join(component.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
-                 .withColumn(f"of_{end}", F.coalesce(f"of_{end}", end)))
-    return pairs.where("of_a <> of_b").select("a", "b")
-
-
-def _joined(component: DataFrame, pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The components after the confirmed ones of ``pairs`` are added."""
-    if pairs.isEmpty():
-        return component
-    known = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(known.unionByName(_confirm(pairs, texts, words, percent)))
+    return left.join(right, ["key", "block"]).select("left", "right").mapInArrow(_close_groups(percent), "id long, of long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -227,14 +232,17 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     bands = single.mapInArrow(_bands, "key long, id long")
     pivots = bands.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
-    pairs = stored(bands.join(pivots, "key").where("id > a").groupBy("a", F.col("id").alias("b"))
-                   .agg(F.count("*").alias("shared")))
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b")
-    component = connected_components(_confirm(best, texts, words, percent))
-    others = pairs.select("a", "b").join(best, ["a", "b"], "left_anti")
-    component = _joined(component, stored(_apart(others, component)), texts, words, percent)
-    likely = _remaining(bands, single, component, percent)
-    component = _joined(component, stored(_apart(likely, component)), texts, words, percent)
+    shared = bands.join(pivots, "key").where("id > a").groupBy("a", "id").agg(F.count("*").alias("shared"))
+    best = stored(shared.groupBy("id").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("of")))
+    alone = best.select("of", F.col("of").alias("id")).distinct()
+    component = connected_components(_confirm(best, alone, texts, words, percent))
+
+    members = stored(single.join(component, single.id == component.node, "left")
+                     .select("id", F.coalesce("component", "id").alias("of")))
+    undecided = stored(_undecided(bands, single, members, percent))
+    if not undecided.isEmpty():
+        known = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        component = connected_components(known.unionByName(_confirm(undecided, members, texts, words, percent)))
 
     return (sets.join(component, sets.of == component.node, "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "of").alias("component_id"))
