@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tolk import jobs
 from tolk.functions import codes as C
-from tolk.operators.ranking import latest_per_key, majority_label, nth_event, top_k_per_group
+from tolk.operators.ranking import majority_label, nth_event, top_k_per_group
 from tolk.operators.window import all_months, reporting_window_for
 from tolk.plans import pathways, profiles, waits
 from tolk.sources.tables import load_sources
@@ -49,13 +49,6 @@ def test_majority_label_ties_go_to_the_smallest_label(spark):
         assert got == {"p": ("a", 1), "q": ("b", 2)}
 
 
-def test_latest_per_key_is_order_free(spark):
-    df = spark.createDataFrame([("p", 1, 5, "x"), ("p", 2, 1, "y"), ("p", 2, 3, "z"),
-                                ("q", 1, 1, "w")], "key string, a int, b int, v string")
-    got = {r.key: r.v for r in latest_per_key(df.repartition(3), ["key"], ["a", "b"], ["v"]).collect()}
-    assert got == {"p": "z", "q": "w"}
-
-
 def test_pathway_state_upsert_is_idempotent_and_never_goes_back(spark):
     src = golden.sources(spark)
     states = pathways.pathway_month_states(src)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tolk.functions import codes as C
-from tolk.operators.ranking import latest_per_key, majority_label, nth_event
+from tolk.operators.ranking import majority_label, nth_event
 
 SETTINGS = settings(max_examples=12, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -20,19 +20,6 @@ spellings = st.sampled_from(["true", "True", "TRUE", " 1", "1 ", "0", "false", "
                              "yes", "", None])
 
 
-@SETTINGS
-@given(rows=st.lists(st.tuples(keys, st.integers(0, 3), st.integers(0, 3), st.text("ab", max_size=2)),
-                     min_size=1, max_size=25))
-def test_latest_per_key(spark, rows):
-    df = spark.createDataFrame(rows, "key string, a int, b int, v string")
-    got = {r.key: r.v for r in latest_per_key(df, ["key"], ["a", "b"], ["v"]).collect()}
-    expected = {}
-    for k, a, b, v in rows:
-        if k not in expected or (a, b, v) > expected[k]:
-            expected[k] = (a, b, v)
-    assert got == {k: t[2] for k, t in expected.items()}
-
-
 @SETTINGS
 @given(rows=st.lists(st.tuples(keys, st.sampled_from(["x", "y"])), min_size=1, max_size=25))
 def test_majority_label(spark, rows):

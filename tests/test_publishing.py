@@ -15,7 +15,7 @@ from golden import d
 from pyspark.sql import functions as F
 
 from tolk.sinks import refresh
-from tolk.sinks.tables import ReportTable, retract_latest_month
+from tolk.sinks.tables import ReportTable
 from tolk.sources.tables import PUBLISHED_SCHEMA
 
 JUL, AUG, SEP = d("2023-07-01"), d("2023-08-01"), d("2023-09-01")
@@ -75,41 +75,93 @@ def test_failed_publish_leaves_the_table_unchanged(spark):
     assert canon(table.read().collect()) == before
 
 
-def test_retract_removes_one_month_per_application(spark):
-    df = spark.createDataFrame(PUBLISHED + [PUBLISHED[-1]], PUBLISHED_SCHEMA)
-    once = retract_latest_month(df)
-    assert {r.month for r in once.collect()} == {d("2023-06-01"), JUL}
-    assert {r.month for r in retract_latest_month(once).collect()} == {d("2023-06-01")}
-    assert retract_latest_month(df.limit(0)).count() == 0
+def test_retract_removes_one_stored_month_per_application(spark):
+    table = ReportTable(spark, _root(), "t", PUBLISHED_SCHEMA)
+    assert table.retract_latest_month() is None
+    table.seed(spark.createDataFrame(PUBLISHED + [PUBLISHED[-1]], PUBLISHED_SCHEMA))
+    assert table.retract_latest_month() == AUG
+    assert table.months() == [d("2023-06-01"), JUL]
+    assert table.retract_latest_month() == JUL
+    assert canon(table.read().collect()) == canon(PUBLISHED[:1])
 
 
-def test_replay_equals_the_history_and_resumes(spark):
+def test_a_read_error_stops_the_refresh_and_a_rerun_mends_it(spark, monkeypatch):
+    src, root = golden.sources(spark, published=PUBLISHED), _root()
+    names = [refresh.TOP_LANGUAGES]
+    before = canon(refresh.monthly_refresh(src, root, names=names)[refresh.TOP_LANGUAGES].read().collect())
+    good = refresh.REPORTS[refresh.TOP_LANGUAGES]
+    monkeypatch.setitem(refresh.REPORTS, refresh.TOP_LANGUAGES, lambda s, w: good(s, w).withColumn(
+        "count_referrals", F.raise_error("read timed out").cast("long")))
+    with pytest.raises(Exception):
+        refresh.monthly_refresh(src, root, names=names)
+    monkeypatch.undo()
+    table = refresh.report_table(src, root, refresh.TOP_LANGUAGES)
+    assert canon(table.read().collect()) == before
+    assert canon(refresh.monthly_refresh(src, root, names=names)[refresh.TOP_LANGUAGES].read().collect()) == before
+
+
+def _replayed(src) -> list:
     from tolk.operators.window import all_months
     from tolk.plans.top_languages import top_languages
-    src = golden.sources(spark, published=PUBLISHED)
-    root = _root()
-    table = refresh.replay_refreshes(src, root)[refresh.TOP_LANGUAGES]
-    history = canon(top_languages(src, all_months()).collect())
-    kept = [r for r in PUBLISHED if r[0] < JUL]
-    assert canon(table.read().collect()) == canon(kept + [tuple(r) for r in history])
-    commits = table.commits().count()
-    refresh.replay_refreshes(src, root)
-    assert table.commits().count() == commits
+    history = [tuple(r) for r in top_languages(src, all_months()).collect()]
+    return canon([r for r in PUBLISHED if r[0] < JUL] + history)
 
 
-def test_catch_up_fills_missing_months_only(spark):
-    root = _root()
-    early_sub = [r for r in golden.SUBMISSION if r[3] < SEP]
-    early = golden.sources(spark, submission=early_sub, published=PUBLISHED)
-    refresh.catch_up(early, root, names=["interpreter_presence"])
-    table = refresh.report_table(early, root, "interpreter_presence")
-    stored = table.current_versions().collect()
-    late = golden.sources(spark, published=PUBLISHED)
-    refresh.catch_up(late, root, names=["interpreter_presence"])
-    after = {r.month: r.version for r in table.current_versions().collect()}
-    for r in stored:
-        assert after[r.month] == r.version
-    assert max(after) == SEP
+def test_replay_equals_the_history_and_starts_anew_on_changed_data(spark):
+    root, early = _root(), golden.sources(spark, submission=[r for r in golden.SUBMISSION if r[3] < SEP],
+                                          published=PUBLISHED)
+    assert canon(refresh.replay_refreshes(early, root)[refresh.TOP_LANGUAGES].read().collect()) == _replayed(early)
+    full = golden.sources(spark, published=PUBLISHED)
+    fewer = golden.sources(spark, published=PUBLISHED, referral=golden.REFERRAL[:-1])
+    for src in (full, fewer, full):
+        assert canon(refresh.replay_refreshes(src, root)[refresh.TOP_LANGUAGES].read().collect()) == _replayed(src)
+
+
+def test_a_stopped_replay_resumes_at_the_first_month_not_replayed(spark, monkeypatch):
+    src, root, seen = golden.sources(spark, published=PUBLISHED), _root(), []
+    good = refresh.REPORTS[refresh.TOP_LANGUAGES]
+
+    def report(s, window):
+        if window.anchor is not None:
+            seen.append(window.anchor)
+            if len(seen) == 3:
+                raise RuntimeError("stopped")
+        return good(s, window)
+
+    monkeypatch.setitem(refresh.REPORTS, refresh.TOP_LANGUAGES, report)
+    with pytest.raises(RuntimeError):
+        refresh.replay_refreshes(src, root)
+    table = refresh.replay_refreshes(src, root)[refresh.TOP_LANGUAGES]
+    assert seen == [JUL, AUG, SEP, SEP]
+    assert canon(table.read().collect()) == _replayed(src)
+
+
+def test_catch_up_fills_gaps_and_leaves_stored_months(spark):
+    src, root = golden.sources(spark, published=PUBLISHED), _root()
+    mark = (JUL, "English", 1, 2, 3, 4, 5)
+    table = ReportTable(spark, root, refresh.TOP_LANGUAGES, PUBLISHED_SCHEMA)
+    table.seed(spark.createDataFrame([mark, (SEP, "English", 1, 2, 3, 4, 5)], PUBLISHED_SCHEMA))
+    refresh.catch_up(src, root)
+    assert table.months() == [JUL, AUG, SEP]
+    assert tuple(table.read().where(F.col("month") == F.lit(JUL)).first()) == mark
+    for name in refresh.REPORTS:
+        stored = refresh.report_table(src, root, name)
+        before = canon(stored.read().collect())
+        if name != refresh.TOP_LANGUAGES:
+            from tolk.operators.window import all_months
+            assert before == canon(refresh.REPORTS[name](src, all_months()).collect())
+
+
+def test_a_chosen_window_replaces_exactly_its_months(spark):
+    src, root = golden.sources(spark, published=PUBLISHED), _root()
+    tables = refresh.monthly_refresh(src, root, offset=-2, lookback=1)
+    kept = {r.month: r.count_referrals for r in tables[refresh.TOP_LANGUAGES].read().collect()
+            if r.month == AUG and r.preferred_lang == "English"}
+    assert kept == {AUG: 7}
+    values = refresh.report_values(tables)
+    assert values.select("report", "month", "category", "end_code", "measure").distinct().count() == values.count()
+    gone = {r.report: r for r in refresh.retract_reports(tables).collect()}
+    assert gone[refresh.TOP_LANGUAGES].removed_month == AUG and gone[refresh.TOP_LANGUAGES].rows_removed == 2
 
 
 def test_refresh_is_safe_to_rerun_on_the_test_tables(spark, sf_dir):
@@ -122,44 +174,13 @@ def test_refresh_is_safe_to_rerun_on_the_test_tables(spark, sf_dir):
     assert dt.date(2024, 4, 1) in {r[0] for r in one}
 
 
-def test_stored_pathway_state_upserts_and_reruns_cleanly(spark):
+def test_stored_state_follows_resubmissions(spark):
     from tolk.plans import pathways
     from tolk.sinks import state
-    path = _root() + "/pathway_state"
     early = golden.sources(spark, submission=[r for r in golden.SUBMISSION if r[3] < SEP])
-    state.publish_latest_state(early, path)
     full = golden.sources(spark)
-    expected = sorted(pathways.pathway_latest_state(full).collect())
-    assert sorted(state.publish_latest_state(full, path).collect()) == expected
-    assert sorted(state.publish_latest_state(early, path).collect()) == expected
-    assert sorted(state.publish_latest_state(full, path).collect()) == expected
-
-
-def test_stored_state_history_appends_and_reruns_cleanly(spark):
-    from tolk.plans import pathways
-    from tolk.sinks import state
-    path = _root() + "/state_history"
-    src = golden.sources(spark)
-    expected = sorted(pathways.pathway_state_history(src).collect())
-    assert sorted(state.publish_state_history(src, path).collect()) == expected
-    assert sorted(state.publish_state_history(src, path).collect()) == expected
-
-
-def test_replay_resumes_at_the_first_month_not_replayed(spark):
-    from tolk.operators.window import all_months
-    from tolk.plans.top_languages import top_languages
     root = _root()
-    early = golden.sources(spark, submission=[r for r in golden.SUBMISSION if r[3] < SEP],
-                           published=PUBLISHED)
-    table = refresh.replay_refreshes(early, root)[refresh.TOP_LANGUAGES]
-    before = [r.anchor for r in table.commits().collect() if r.anchor is not None]
-    assert set(before) == {JUL, AUG}
-    full = golden.sources(spark, published=PUBLISHED)
-    table = refresh.replay_refreshes(full, root)[refresh.TOP_LANGUAGES]
-    after = [r.anchor for r in table.commits().collect() if r.anchor is not None]
-    assert set(after) == {JUL, AUG, SEP}
-    for anchor in (JUL, AUG):  # months already replayed are not replayed again
-        assert after.count(anchor) == before.count(anchor)
-    kept = [r for r in PUBLISHED if r[0] < JUL]
-    history = [tuple(r) for r in top_languages(full, all_months()).collect()]
-    assert canon(table.read().collect()) == canon(kept + history)
+    for src in (early, full, full, early, full):  # deliveries come, stay, and are withdrawn
+        for plan, publish in ((pathways.pathway_latest_state, state.publish_latest_state),
+                              (pathways.pathway_state_history, state.publish_state_history)):
+            assert canon(publish(src, f"{root}/{plan.__name__}").collect()) == canon(plan(src).collect())

@@ -15,16 +15,6 @@ def month_bucket(d: str | Column) -> Column:
     return F.trunc(_col(d), "month")
 
 
-def shift_months(d: str | Column, n: int) -> Column:
-    """Shift by whole months, clamped to the length of the target month."""
-    return F.add_months(_col(d), n)
-
-
-def month_end(d: str | Column) -> Column:
-    """Last day of the date's month."""
-    return F.last_day(_col(d))
-
-
 def in_period(d: str | Column, start: str | Column = "period_start",
               end: str | Column = "period_end") -> Column:
     """The date lies in the row's reporting period, both ends included; null is false."""

@@ -30,10 +30,11 @@ def _window(src, offset: int = 0, lookback: int = 1):
     return src.resolve_window(offset, lookback)
 
 
-def top_languages(spark: SparkSession, location: str) -> DataFrame:
+def top_languages(spark: SparkSession, location: str, offset: int = 0,
+                     lookback: int = 1) -> DataFrame:
     """Top 20 preferred languages by referrals per window month, with four more counts."""
     src = load_sources(spark, location)
-    return top.top_languages(src, _window(src))
+    return top.top_languages(src, _window(src, offset, lookback))
 
 
 def top_languages_history(spark: SparkSession, location: str) -> DataFrame:
@@ -42,10 +43,11 @@ def top_languages_history(spark: SparkSession, location: str) -> DataFrame:
     return top.top_languages(src, all_months())
 
 
-def top_languages_by_provider(spark: SparkSession, location: str) -> DataFrame:
+def top_languages_by_provider(spark: SparkSession, location: str, offset: int = 0,
+                                 lookback: int = 1) -> DataFrame:
     """Top 20 preferred languages per provider and window month."""
     src = load_sources(spark, location)
-    return top.top_languages(src, _window(src), by=("org_code",))
+    return top.top_languages(src, _window(src, offset, lookback), by=("org_code",))
 
 
 def published_drift(spark: SparkSession, location: str) -> DataFrame:
@@ -53,10 +55,11 @@ def published_drift(spark: SparkSession, location: str) -> DataFrame:
     return top.published_drift(load_sources(spark, location, with_published=True))
 
 
-def pathway_month_flags(spark: SparkSession, location: str) -> DataFrame:
+def pathway_month_flags(spark: SparkSession, location: str, offset: int = 0,
+                           lookback: int = 1) -> DataFrame:
     """Per window month and pathway: preferred language name and five activity flags."""
     src = load_sources(spark, location)
-    return top.pathway_month_flags(src, _window(src))
+    return top.pathway_month_flags(src, _window(src, offset, lookback))
 
 
 def language_access_funnel(spark: SparkSession, location: str) -> DataFrame:
@@ -78,10 +81,11 @@ def nth_treatment_contacts(spark: SparkSession, location: str) -> DataFrame:
     return waits.nth_treatment_contacts(load_sources(spark, location))
 
 
-def average_waits(spark: SparkSession, location: str) -> DataFrame:
+def average_waits(spark: SparkSession, location: str, offset: int = 0,
+                     lookback: int = 1) -> DataFrame:
     """Rounded mean waits to first and second treatment per window month, English vs other."""
     src = load_sources(spark, location)
-    return waits.average_waits(src, _window(src))
+    return waits.average_waits(src, _window(src, offset, lookback))
 
 
 def average_waits_history(spark: SparkSession, location: str) -> DataFrame:
@@ -89,22 +93,25 @@ def average_waits_history(spark: SparkSession, location: str) -> DataFrame:
     return waits.average_waits(load_sources(spark, location), all_months())
 
 
-def average_waits_by_provider(spark: SparkSession, location: str) -> DataFrame:
+def average_waits_by_provider(spark: SparkSession, location: str, offset: int = 0,
+                                 lookback: int = 1) -> DataFrame:
     """The average waits report per provider and window month."""
     src = load_sources(spark, location)
-    return waits.average_waits(src, _window(src), by=("org_code",))
+    return waits.average_waits(src, _window(src, offset, lookback), by=("org_code",))
 
 
-def waits_by_language(spark: SparkSession, location: str) -> DataFrame:
+def waits_by_language(spark: SparkSession, location: str, offset: int = 0,
+                         lookback: int = 1) -> DataFrame:
     """Mean waits to first and second treatment per window month and language name."""
     src = load_sources(spark, location)
-    return waits.waits_by_language(src, _window(src))
+    return waits.waits_by_language(src, _window(src, offset, lookback))
 
 
-def waits_by_interpreter_use(spark: SparkSession, location: str) -> DataFrame:
+def waits_by_interpreter_use(spark: SparkSession, location: str, offset: int = 0,
+                                lookback: int = 1) -> DataFrame:
     """Other-language cohort: mean wait to first treatment by interpreter code at it."""
     src = load_sources(spark, location)
-    return waits.waits_by_interpreter_use(src, _window(src))
+    return waits.waits_by_interpreter_use(src, _window(src, offset, lookback))
 
 
 def first_wait_distribution(spark: SparkSession, location: str) -> DataFrame:
@@ -119,16 +126,18 @@ def approx_wait_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 # Interpreters --------------------------------------------------------------------------------
 
-def interpreter_contact_rows(spark: SparkSession, location: str) -> DataFrame:
+def interpreter_contact_rows(spark: SparkSession, location: str, offset: int = 0,
+                                lookback: int = 1) -> DataFrame:
     """Window appointments held in another language than preferred, with interpreter label."""
     src = load_sources(spark, location)
-    return interp.interpreter_contact_rows(src, _window(src))
+    return interp.interpreter_contact_rows(src, _window(src, offset, lookback))
 
 
-def interpreter_presence(spark: SparkSession, location: str) -> DataFrame:
+def interpreter_presence(spark: SparkSession, location: str, offset: int = 0,
+                            lookback: int = 1) -> DataFrame:
     """Interpreter presence at mismatched appointments per window month."""
     src = load_sources(spark, location)
-    return interp.interpreter_presence(src, _window(src))
+    return interp.interpreter_presence(src, _window(src, offset, lookback))
 
 
 def interpreter_presence_history(spark: SparkSession, location: str) -> DataFrame:
@@ -136,16 +145,18 @@ def interpreter_presence_history(spark: SparkSession, location: str) -> DataFram
     return interp.interpreter_presence(load_sources(spark, location), all_months())
 
 
-def interpreter_presence_by_provider(spark: SparkSession, location: str) -> DataFrame:
+def interpreter_presence_by_provider(spark: SparkSession, location: str, offset: int = 0,
+                                        lookback: int = 1) -> DataFrame:
     """Interpreter presence at mismatched appointments per provider and window month."""
     src = load_sources(spark, location)
-    return interp.interpreter_presence(src, _window(src), by=("org_code",))
+    return interp.interpreter_presence(src, _window(src, offset, lookback), by=("org_code",))
 
 
-def interpreter_presence_by_language(spark: SparkSession, location: str) -> DataFrame:
+def interpreter_presence_by_language(spark: SparkSession, location: str, offset: int = 0,
+                                        lookback: int = 1) -> DataFrame:
     """Interpreter presence per window month, preferred language name and label."""
     src = load_sources(spark, location)
-    return interp.interpreter_presence_by_language(src, _window(src))
+    return interp.interpreter_presence_by_language(src, _window(src, offset, lookback))
 
 
 def interpreter_coverage_trend(spark: SparkSession, location: str) -> DataFrame:
@@ -160,10 +171,11 @@ def pathway_language_majority(spark: SparkSession, location: str) -> DataFrame:
     return dis.pathway_language_majority(load_sources(spark, location))
 
 
-def discharge_reasons(spark: SparkSession, location: str) -> DataFrame:
+def discharge_reasons(spark: SparkSession, location: str, offset: int = 0,
+                         lookback: int = 1) -> DataFrame:
     """Completed discharges per window month, majority label and end code."""
     src = load_sources(spark, location)
-    return dis.discharge_reasons(src, _window(src))
+    return dis.discharge_reasons(src, _window(src, offset, lookback))
 
 
 def discharge_reasons_history(spark: SparkSession, location: str) -> DataFrame:
@@ -171,16 +183,18 @@ def discharge_reasons_history(spark: SparkSession, location: str) -> DataFrame:
     return dis.discharge_reasons(load_sources(spark, location), all_months())
 
 
-def discharge_reasons_by_provider(spark: SparkSession, location: str) -> DataFrame:
+def discharge_reasons_by_provider(spark: SparkSession, location: str, offset: int = 0,
+                                     lookback: int = 1) -> DataFrame:
     """Completed discharges per provider, window month, majority label and end code."""
     src = load_sources(spark, location)
-    return dis.discharge_reasons(src, _window(src), by=("org_code",))
+    return dis.discharge_reasons(src, _window(src, offset, lookback), by=("org_code",))
 
 
-def discharge_reasons_by_language(spark: SparkSession, location: str) -> DataFrame:
+def discharge_reasons_by_language(spark: SparkSession, location: str, offset: int = 0,
+                                     lookback: int = 1) -> DataFrame:
     """Completed discharges per window month, preferred language name and end code."""
     src = load_sources(spark, location)
-    return dis.discharge_reasons_by_language(src, _window(src))
+    return dis.discharge_reasons_by_language(src, _window(src, offset, lookback))
 
 
 def discharge_reason_mix_trend(spark: SparkSession, location: str) -> DataFrame:
@@ -195,22 +209,25 @@ def end_code_profile(spark: SparkSession, location: str) -> DataFrame:
 
 # Outcomes ------------------------------------------------------------------------------------
 
-def outcome_rows(spark: SparkSession, location: str) -> DataFrame:
+def outcome_rows(spark: SparkSession, location: str, offset: int = 0,
+                    lookback: int = 1) -> DataFrame:
     """Finished non-English pathways of the window times their appointments, classified."""
     src = load_sources(spark, location)
-    return out.outcome_rows(src, _window(src)).drop("org_code")
+    return out.outcome_rows(src, _window(src, offset, lookback)).drop("org_code")
 
 
-def treatment_outcomes(spark: SparkSession, location: str) -> DataFrame:
+def treatment_outcomes(spark: SparkSession, location: str, offset: int = 0,
+                          lookback: int = 1) -> DataFrame:
     """Appointment-weighted outcome counts and rates per window month and support class."""
     src = load_sources(spark, location)
-    return out.treatment_outcomes(src, _window(src))
+    return out.treatment_outcomes(src, _window(src, offset, lookback))
 
 
-def treatment_outcomes_by_pathway(spark: SparkSession, location: str) -> DataFrame:
+def treatment_outcomes_by_pathway(spark: SparkSession, location: str, offset: int = 0,
+                                     lookback: int = 1) -> DataFrame:
     """Outcome counts and rates with each pathway counted once per month and class."""
     src = load_sources(spark, location)
-    return out.treatment_outcomes(src, _window(src), grain="pathway")
+    return out.treatment_outcomes(src, _window(src, offset, lookback), grain="pathway")
 
 
 def treatment_outcomes_history(spark: SparkSession, location: str) -> DataFrame:
@@ -218,16 +235,18 @@ def treatment_outcomes_history(spark: SparkSession, location: str) -> DataFrame:
     return out.treatment_outcomes(load_sources(spark, location), all_months())
 
 
-def outcomes_by_provider(spark: SparkSession, location: str) -> DataFrame:
+def outcomes_by_provider(spark: SparkSession, location: str, offset: int = 0,
+                            lookback: int = 1) -> DataFrame:
     """Appointment-weighted outcomes per provider, window month and support class."""
     src = load_sources(spark, location)
-    return out.treatment_outcomes(src, _window(src), by=("org_code",))
+    return out.treatment_outcomes(src, _window(src, offset, lookback), by=("org_code",))
 
 
-def outcomes_by_language(spark: SparkSession, location: str) -> DataFrame:
+def outcomes_by_language(spark: SparkSession, location: str, offset: int = 0,
+                            lookback: int = 1) -> DataFrame:
     """Outcome counts and rates per window month and language name, each pathway once."""
     src = load_sources(spark, location)
-    return out.outcomes_by_language(src, _window(src))
+    return out.outcomes_by_language(src, _window(src, offset, lookback))
 
 
 def recovery_trend_by_cohort(spark: SparkSession, location: str) -> DataFrame:
@@ -242,17 +261,40 @@ def reporting_window(spark: SparkSession, location: str) -> DataFrame:
     return window_table(load_sources(spark, location).submission)
 
 
+def _fresh_root(spark: SparkSession, job: str, location: str) -> str:
+    """Report tables of one run, for jobs that start from the published rows each time."""
+    return f"{refresh.reports_root(spark, job, location)}/run={uuid.uuid4().hex}"
+
+
 def retract_latest_month(spark: SparkSession, location: str) -> DataFrame:
-    """The published top-languages rows without the newest stored month."""
+    """Store the published top-languages rows, delete their newest month, return the stored table."""
+    src = load_sources(spark, location, with_published=True)
+    table = tables.ReportTable(spark, _fresh_root(spark, "retract_latest_month", location), refresh.TOP_LANGUAGES,
+                               src.published_top20.schema)
+    table.seed(src.published_top20)
+    table.retract_latest_month()
+    return table.read()
+
+
+def retract_all_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Store the history of all five reports and delete the newest month of each; return what went."""
     src = load_sources(spark, location, with_published=True)
-    return tables.retract_latest_month(src.published_top20)
+    stored = refresh.store_histories(src, _fresh_root(spark, "retract_all_reports", location))
+    return refresh.retract_reports(stored)
 
 
-def monthly_refresh(spark: SparkSession, location: str) -> DataFrame:
+def monthly_refresh(spark: SparkSession, location: str, offset: int = 0, lookback: int = 1) -> DataFrame:
     """Run the monthly refresh of all five reports; return the stored top-languages table."""
     src = load_sources(spark, location, with_published=True)
     root = refresh.reports_root(spark, "monthly_refresh", location)
-    return refresh.monthly_refresh(src, root)[refresh.TOP_LANGUAGES].read()
+    return refresh.monthly_refresh(src, root, offset, lookback)[refresh.TOP_LANGUAGES].read()
+
+
+def publish_chosen_window(spark: SparkSession, location: str, offset: int = -2, lookback: int = 2) -> DataFrame:
+    """Publish all five reports for an earlier stretch of months; return every stored value."""
+    src = load_sources(spark, location, with_published=True)
+    root = refresh.reports_root(spark, "publish_chosen_window", location)
+    return refresh.report_values(refresh.monthly_refresh(src, root, offset, lookback))
 
 
 def refresh_prior_window(spark: SparkSession, location: str) -> DataFrame:
@@ -376,10 +418,11 @@ def open_caseload_by_language(spark: SparkSession, location: str) -> DataFrame:
     return pathways.open_caseload_by_language(load_sources(spark, location), all_months())
 
 
-def provider_language_mix(spark: SparkSession, location: str) -> DataFrame:
+def provider_language_mix(spark: SparkSession, location: str, offset: int = 0,
+                             lookback: int = 1) -> DataFrame:
     """Referred pathways per provider and window month by language group."""
     src = load_sources(spark, location)
-    return pathways.provider_language_mix(src, _window(src))
+    return pathways.provider_language_mix(src, _window(src, offset, lookback))
 
 
 # Approximate tiles ---------------------------------------------------------------------------

@@ -10,22 +10,12 @@ from pyspark.sql import functions as F
 from tolk.functions.ratios import guarded_ratio
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
-    """Deduplicate on a select list."""
-    return df.select(*cols).distinct()
-
-
 def sum_flags(df: DataFrame, keys: Sequence[str], flags: dict[str, str]) -> DataFrame:
     """Grouped sums of 0/1 flag columns, as longs: ``flags`` maps output name to column."""
     return df.groupBy(*keys).agg(
         *[F.sum(F.col(src)).cast("long").alias(out) for out, src in flags.items()])
 
 
-def count_by(df: DataFrame, keys: Sequence[str], col: str, out: str = "count") -> DataFrame:
-    """Grouped count of non-null values of ``col``."""
-    return df.groupBy(*keys).agg(F.count(F.col(col)).alias(out))
-
-
 def mean_wait(wait: str | Column) -> Column:
     """Mean of a wait in days (nulls skipped), rounded to whole days, halves away from zero."""
     from tolk.functions.dates import round_days

@@ -60,17 +60,3 @@ def majority_label(df: DataFrame, key: str, label: str, out_count: str = "contac
                                                   F.col(label).alias("label"))).alias("_best"))
     return best.select(key, F.col("_best.label").alias(label),
                        (-F.col("_best.neg")).cast("long").alias(out_count))
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   payload: Sequence[str]) -> DataFrame:
-    """One row per key: the payload of the row with the largest ``order`` tuple.
-
-    ``max(struct(order..., payload...))`` is an ordinary aggregate, so it pre-aggregates
-    map-side instead of sorting all rows of a key in one task. Ties on ``order`` go to the
-    largest payload, which is deterministic.
-    """
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      *[F.col(c).alias(c) for c in payload])
-    agg = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return agg.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])

@@ -12,8 +12,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows (a distributed count)."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -55,24 +55,3 @@ def lookup_language(df: DataFrame, languages: DataFrame, code_col: str, name_col
     dim = languages.select(F.col("language_code").alias(code_col),
                            F.col("language_name").alias(name_col))
     return df.join(dim, code_col, how)
-
-
-def semi_join_reduce(big: DataFrame, keys_of_small: DataFrame, keys: list[str],
-                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Keep rows of ``big`` whose keys occur in ``keys_of_small``, when that key set is small.
-
-    The distinct key set is broadcast after a size check, so ``big`` is filtered map-side
-    before any shuffle (hot keys that match nothing never reach a join task). Above the bound
-    ``big`` is returned unchanged and the following join does the filtering.
-    """
-    distinct = keys_of_small.select(*keys).distinct()
-    if fits_broadcast(distinct, max_rows):
-        return big.join(F.broadcast(distinct), keys, "left_semi")
-    return big
-
-
-def broadcast_keys(df: DataFrame, keys: list[str],
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """The distinct keys of ``df``, marked for broadcast, or None when there are too many."""
-    distinct = df.select(*keys).distinct()
-    return F.broadcast(distinct) if fits_broadcast(distinct, max_rows) else None

@@ -60,14 +60,6 @@ def all_months() -> ReportWindow:
     return ReportWindow(anchor=None, first=None, everything=True)
 
 
-def anchor_months(submission: DataFrame) -> list[dt.date]:
-    """Every month from the oldest to the newest period_start, oldest first."""
-    row = submission.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi")).first()
-    if row["hi"] is None:
-        return []
-    return ReportWindow(anchor=row["hi"], first=row["lo"]).months
-
-
 def window_table(submission: DataFrame, offset: int = 0, lookback: int = 1) -> DataFrame:
     """The window as a table: one row per month with its delivery counts.
 

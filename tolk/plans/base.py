@@ -77,15 +77,14 @@ def referral_treatment_contacts(src: Sources, window: ReportWindow | None = None
     """Current usable referrals with their person and attended treatment appointments.
 
     Appointments join on pathway_id and audit_id, so both rows come from the same delivery;
-    the contact side is filtered to current deliveries as well. ``pathways`` (a broadcast set
-    of pathway ids) restricts both sides before any shuffle.
+    the contact side is filtered to current deliveries as well. ``pathways`` restricts the
+    referrals, and the join then drops the appointments of all other pathways.
     """
     contacts = (attended_treatment_contacts(src, window)
                 .select("pathway_id", "audit_id", "contact_id", "contact_date",
                         "treatment_code", "interpreter_code"))
     referrals = referral_people(src, window)
     if pathways is not None:
-        contacts = contacts.join(pathways, "pathway_id", "left_semi")
         referrals = referrals.join(pathways, "pathway_id", "left_semi")
     return attach_treatment_contacts(referrals, contacts)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tolk.functions import codes as C
 from tolk.functions.ratios import safe_ratio
 from tolk.operators.ranking import majority_label
-from tolk.operators.snapshot import attach_person, broadcast_keys, lookup_language
+from tolk.operators.snapshot import attach_person, lookup_language
 from tolk.operators.window import ReportWindow
 from tolk.plans.base import (attended_treatment_contacts, completed_discharges,
                              current_referrals, with_level, with_preferred_name)
@@ -25,7 +25,7 @@ def pathway_language_majority(src: Sources, pathways: DataFrame | None = None) -
     Current appointments of any month (the use flag is not consulted), with the person of the
     appointment row; both codes must resolve in the lookup and the names are compared. Distinct
     (pathway, contact, date, names) rows vote; a tie goes to 'Not Preferred Language', the
-    smaller label. ``pathways`` (a broadcast set of pathway ids) limits the vote to them; each
+    smaller label. ``pathways`` limits the vote to the pathway ids in it; each
     keeps all its appointments, so their labels do not change.
     """
     contacts = attended_treatment_contacts(src)
@@ -57,11 +57,10 @@ def labelled_discharges(src: Sources, window: ReportWindow,
                         by: Sequence[str] = ()) -> DataFrame:
     """Distinct (month, pathway, majority label, end code) of reported discharges.
 
-    For a bounded window only the discharged pathways vote (a size-checked broadcast of their
-    ids cuts the appointment history before any shuffle).
+    For a bounded window only the discharged pathways vote.
     """
     found = discharges(src, window)
-    keys = None if window.everything else broadcast_keys(found, ["pathway_id"])
+    keys = None if window.everything else found.select("pathway_id")
     labelled = attach_majority_label(found, pathway_language_majority(src, keys))
     return labelled.select(*by, "month", "pathway_id", "variable", "end_code").distinct()
 

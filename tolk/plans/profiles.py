@@ -14,6 +14,7 @@ from tolk.functions import dates as D
 from tolk.functions.ratios import safe_ratio
 from tolk.plans.base import attended_treatment_contacts, current_contacts, current_referrals
 from tolk.plans.sql_views import VIEWS
+from tolk.sinks.tables import materialize
 from tolk.sources.tables import FLAG_COLUMNS, Sources
 
 PLACEHOLDER_BEFORE = "1990-01-01"
@@ -47,9 +48,9 @@ def _distinct_contacts(src: Sources) -> DataFrame:
     return current_contacts(src).dropDuplicates(["contact_id", "audit_id"])
 
 
-def most_frequent_pathway(contacts: DataFrame) -> str | None:
-    """The most frequent pathway id of the rows (ties: the smallest id)."""
-    best = (contacts.groupBy("pathway_id").agg(F.count(F.lit(1)).alias("n"))
+def most_frequent_pathway(counts: DataFrame) -> str | None:
+    """The pathway id with the largest sum of ``n`` (ties: the smallest id)."""
+    best = (counts.groupBy("pathway_id").agg(F.sum("n").alias("n"))
             .agg(F.min(F.struct((-F.col("n")).alias("neg"), "pathway_id")).alias("b"))
             .select("b.pathway_id").first())
     return None if best is None else best[0]
@@ -62,10 +63,9 @@ def orphan_contacts(src: Sources) -> DataFrame:
     placeholder pathway becomes one row per delivery), and only those counts meet the
     referral keys.
     """
-    contacts = _distinct_contacts(src)
-    placeholder = most_frequent_pathway(contacts)
-    per_key = contacts.groupBy("month", "org_code", "pathway_id", "audit_id").agg(
-        F.count(F.lit(1)).alias("n"))
+    per_key = materialize(_distinct_contacts(src).groupBy("month", "org_code", "pathway_id", "audit_id")
+                          .agg(F.count(F.lit(1)).alias("n")))
+    placeholder = most_frequent_pathway(per_key)
     keys = (src.referral.select("pathway_id", "audit_id").dropDuplicates()
             .withColumn("has_referral", F.lit(True)))
     rows = per_key.join(keys, ["pathway_id", "audit_id"], "left")
@@ -149,23 +149,20 @@ DELIVERY_KEYS = ["submission_id", "audit_id", "record_number"]
 
 def superseded_delivery_diff(src: Sources) -> DataFrame:
     """Pathways added, dropped and changed between a superseded and the current delivery."""
-    sub = src.submission.withColumn("rank_key", F.struct(
-        F.coalesce(F.col("received_at").cast("long"), F.lit(-(2 ** 62))), "submission_id"))
-    prev = (sub.where(~C.is_true("is_latest")).groupBy("org_code", "period_start")
-            .agg(F.max(F.struct("rank_key", "submission_id", "audit_id")).alias("p")))
-    cur = (sub.where(C.is_true("is_latest")).groupBy("org_code", "period_start")
-           .agg(F.max(F.struct("rank_key", "submission_id", "audit_id")).alias("c")))
+    newest = F.max(F.struct(F.col("received_at").isNotNull().alias("dated"), "received_at", "submission_id", "audit_id"))
+    of = ["org_code", "period_start"]
+    prev = src.submission.where(~C.is_true("is_latest")).groupBy(*of).agg(newest.alias("p"))
+    cur = src.submission.where(C.is_true("is_latest")).groupBy(*of).agg(newest.alias("c"))
     pairs = prev.join(cur, ["org_code", "period_start"]).select(
         "org_code", "period_start",
         F.col("p.submission_id").alias("previous_submission_id"),
         F.col("p.audit_id").alias("prev_audit"),
         F.col("c.submission_id").alias("current_submission_id"),
         F.col("c.audit_id").alias("cur_audit"))
-    pairs = F.broadcast(pairs)
     state = [c for c in src.referral.columns if c not in ("pathway_id", *DELIVERY_KEYS)]
-    rows = src.referral.dropDuplicates()
 
     def side(sid: str, aud: str, tag: str) -> DataFrame:
+        rows = src.referral
         joined = rows.join(pairs, (rows.submission_id == pairs[sid]) & (rows.audit_id == pairs[aud]))
         return joined.select("org_code", "period_start", "previous_submission_id",
                              "current_submission_id", "pathway_id",

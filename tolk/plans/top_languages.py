@@ -64,21 +64,25 @@ def language_access_funnel(src: Sources, window: ReportWindow) -> DataFrame:
 
 
 _FLAGS_SQL = """
-  CASE WHEN r.referral_date BETWEEN r.period_start AND r.period_end THEN 1 ELSE 0 END AS referrals,
-  CASE WHEN r.first_session_date BETWEEN r.period_start AND r.period_end THEN 1 ELSE 0 END AS accessed,
-  CASE WHEN r.discharge_date BETWEEN r.period_start AND r.period_end AND r.completed
-            AND r.treatment_contacts > 2 THEN 1 ELSE 0 END AS finished,
-  CASE WHEN r.discharge_date BETWEEN r.period_start AND r.period_end AND r.completed
-            AND r.treatment_contacts > 2 AND r.recovered THEN 1 ELSE 0 END AS recovery,
-  CASE WHEN r.discharge_date BETWEEN r.period_start AND r.period_end AND r.completed
-            AND r.treatment_contacts > 2 AND r.not_caseness THEN 1 ELSE 0 END AS not_caseness"""
+  r.referred::INT AS referrals, r.seen::INT AS accessed, r.done::INT AS finished,
+  (r.done AND coalesce(r.recovered, false))::INT AS recovery,
+  (r.done AND coalesce(r.not_caseness, false))::INT AS not_caseness"""
+
+# Referrals with what happened in their period; treatment is done if it was also completed and took
+# more than two appointments.
+_EVENTS_SQL = """(
+    SELECT *, coalesce(referral_date BETWEEN period_start AND period_end, false) AS referred,
+           coalesce(first_session_date BETWEEN period_start AND period_end, false) AS seen,
+           coalesce(completed AND treatment_contacts > 2
+                    AND discharge_date BETWEEN period_start AND period_end, false) AS done
+    FROM ref)"""
 
 
 def _flags_sql(period: str, by: str = "") -> str:
     return VIEWS + f"""
 , flags AS (
   SELECT DISTINCT {by} r.month, r.pathway_id, l.language_name AS preferred_lang, {_FLAGS_SQL}
-  FROM ref r JOIN per p USING (record_number)
+  FROM {_EVENTS_SQL} r JOIN per p USING (record_number)
   LEFT JOIN lang l ON l.language_code = p.preferred_code
   WHERE r.use_pathway AND r.period_start {period}
 )

@@ -18,7 +18,6 @@ from tolk.functions import dates as D
 from tolk.operators.ranking import nth_event
 from tolk.operators.window import ReportWindow
 from tolk.operators.aggregates import mean_wait
-from tolk.operators.snapshot import broadcast_keys
 from tolk.plans.base import (current_referrals, referral_treatment_contacts, with_level,
                              with_preferred_name)
 from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, VIEWS
@@ -36,15 +35,14 @@ WAIT_BANDS = [("negative", None, 0), ("0-6", 0, 7), ("7-27", 7, 28), ("28-41", 2
 
 
 def window_pathways(src: Sources, window: ReportWindow | None) -> DataFrame | None:
-    """Pathways with a current usable referral row in a bounded window, as broadcast keys.
+    """Pathways with a current usable referral row in a bounded window (None: all pathways).
 
-    Only these pathways can have a first or second appointment reported in the window, and
-    each keeps its whole history, so restricting to them changes no result. None for an
-    unbounded window or when the set is too large to broadcast.
+    Only these can have a first or second appointment reported in the window, and each keeps its
+    whole history, so restricting to them changes no result.
     """
     if window is None or window.everything:
         return None
-    return broadcast_keys(current_referrals(src, window), ["pathway_id"])
+    return current_referrals(src, window).select("pathway_id")
 
 
 def treatment_contact_base(src: Sources, group: str = "cohort", by: Sequence[str] = (),

@@ -9,6 +9,7 @@ the dashboard.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -17,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tolk.operators.window import ReportWindow, reporting_window_for
+from tolk.operators.window import ReportWindow, all_months, reporting_window_for
 from tolk.plans import discharges, interpreters, outcomes, top_languages, waits
 from tolk.plans.base import referral_people
 from tolk.session import checkpoint_dir
 from tolk.operators.aggregates import latest_period
-from tolk.sinks.tables import ReportTable, materialize
+from tolk.sinks.tables import PartitionTable, ReportTable, materialize
 from tolk.sources.tables import Sources
 
 # The five published reports, in publishing order.
@@ -65,7 +66,7 @@ def _publish_one(src: Sources, root: str, window: ReportWindow, name: str) -> Re
     table = report_table(src, root, name, report.schema)
     if name == TOP_LANGUAGES and src.published_top20 is not None:
         table.seed(src.published_top20)
-    table.replace_months(report, window.months, anchor=window.anchor)
+    table.replace_months(report, window.months)
     return table
 
 
@@ -74,7 +75,7 @@ def publish(src: Sources, root: str, window: ReportWindow,
     """Replace the window's months of each report table with the recomputed reports.
 
     The reports are independent Spark jobs over the same inputs, so they are submitted
-    together from a small thread pool and share the cluster; each table is committed on its
+    together from a small thread pool and share the cluster; each table is replaced on its
     own, and a failed report leaves the others published and is redone by a rerun.
     """
     names = names or list(REPORTS)
@@ -101,18 +102,19 @@ def _month_offset(anchor: dt.date, newest: dt.date) -> int:
     return (anchor.year - newest.year) * 12 + anchor.month - newest.month
 
 
+REPLAY_SCHEMA = T.StructType([T.StructField("replay", T.LongType()), T.StructField("anchor", T.DateType())])
+
+
 def replay_refreshes(src: Sources, root: str, names: list[str] | None = None,
                      lookback: int = 1) -> dict[str, ReportTable]:
-    """Replay the monthly refresh for every anchor month, oldest first.
-
-    Starts from the stored rows of months before the first month with current referrals and
-    runs one refresh per month up to the newest period; months before the first month with
-    data are never part of a replayed window, so the kept rows stay. Every refresh records its
-    anchor, so a stopped replay resumes at the first month not yet replayed. The report rows
-    of all remaining months are computed in one pass and each refresh commits its window's
-    slice of them, so a long replay costs one computation, not one per month.
+    """Run one refresh for every month with current referrals, oldest first.
+
+    Starts from the published rows of months before the first such month; these are never replaced.
+    The months done are noted, so a stopped replay goes on where it stopped. A call after a finished
+    one starts anew, from the data as they are then.
     """
     names = names or [TOP_LANGUAGES]
+    spark = src.submission.sparkSession
     bounds = (src.referral.join(src.current, ["submission_id", "audit_id"])
               .agg(F.min("period_start").alias("lo")).first())
     newest = latest_period(src.submission)
@@ -120,71 +122,97 @@ def replay_refreshes(src: Sources, root: str, names: list[str] | None = None,
     if bounds["lo"] is None or newest is None:
         return tables
     first = bounds["lo"].replace(day=1)
-    if TOP_LANGUAGES in tables and src.published_top20 is not None:
-        tables[TOP_LANGUAGES].seed(src.published_top20.where(F.col("month") < F.lit(first)))
+    notes = PartitionTable(spark, f"{root}/_replay_{lookback}_{'_'.join(sorted(names))}", REPLAY_SCHEMA, "replay")
+    done = [r["anchor"] for r in notes.read().collect()]
     anchors = ReportWindow(anchor=newest, first=first).months
-    for name, table in tables.items():
-        done = {r["anchor"] for r in table.commits().select("anchor").distinct().collect()}
-        todo = [a for a in anchors if a not in done]
-        if not todo:
+    if not done or anchors[-1] in done:
+        done = []
+        for name, table in tables.items():
+            published = src.published_top20 if name == TOP_LANGUAGES else None
+            kept = table.read().limit(0) if published is None else published.where(F.col("month") < F.lit(first))
+            table.replace_months(kept, sorted({*table.months(), *(r["month"] for r in kept.select("month").distinct().collect())}))
+    for anchor in anchors:
+        if anchor in done:
             continue
-        # A month's rows do not depend on the anchor, so every window is a slice of one
-        # backfill, computed once and checkpointed to the shared folder.
-        history = materialize(REPORTS[name](src, ReportWindow(anchor=newest, first=add_months(
-            todo[0], -lookback))))
-        for anchor in todo:
-            window = reporting_window_for(src.submission, _month_offset(anchor, newest), lookback)
-            months = [m for m in window.months if m >= first]
-            table.replace_months(history, months, anchor=anchor)
+        window = reporting_window_for(src.submission, _month_offset(anchor, newest), lookback)
+        for name, table in tables.items():
+            table.replace_months(REPORTS[name](src, window), [m for m in window.months if m >= first])
+        done.append(anchor)
+        notes.replace(spark.createDataFrame([(0, a) for a in done], REPLAY_SCHEMA), [0])
     return tables
 
 
 def catch_up(src: Sources, root: str, names: list[str] | None = None) -> DataFrame:
-    """Fill every month after each table's newest stored month; leave stored months untouched.
+    """Recompute every month that a report table lacks, in order; leave stored months untouched.
 
-    A month's report rows depend only on that month's deliveries (waits and majority labels
-    use the whole history, which does not change with the window), so the missing months of a
-    table are recomputed together as one window from its first missing month to the newest
-    one and committed at once: a failed catch-up leaves the table as it was and can be rerun.
-    Returns the stored months and row counts of every table.
+    Months are looked for from the oldest to the newest reporting month, gaps between stored ones
+    included. The tables are independent, so they catch up side by side. Returns the stored months
+    and row counts of every table.
     """
     names = names or list(REPORTS)
-    bounds = src.submission.agg(F.min("period_start").alias("lo"),
-                                F.max("period_start").alias("hi")).first()
-    tables = {}
-    for name in names:
+    bounds = src.submission.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi")).first()
+    for table in ("referral", "person", "contact"):
+        getattr(src, table)  # read each input once, before the threads share them
+    src.current, src.languages_lookup
+    expected = ReportWindow(anchor=bounds["hi"], first=bounds["lo"]).months
+
+    def fill(name: str) -> ReportTable:
         table = report_table(src, root, name)
         if name == TOP_LANGUAGES and src.published_top20 is not None:
             table.seed(src.published_top20)
-        tables[name] = table
-        if bounds["hi"] is None:
-            continue
-        stored = table.months()
-        newest = bounds["hi"].replace(day=1)
-        if stored and stored[-1] >= newest:
-            continue
-        first = _next_month(stored[-1]) if stored else bounds["lo"].replace(day=1)
-        window = reporting_window_for(src.submission, 0, _month_offset(bounds["hi"], first))
-        table.replace_months(REPORTS[name](src, window), window.months, anchor=window.anchor)
-    spark = src.submission.sparkSession
-    summary_schema = T.StructType([T.StructField("table_name", T.StringType()),
-                                   T.StructField("month", T.DateType()),
-                                   T.StructField("rows", T.LongType())])
-    out = spark.createDataFrame([], summary_schema)
+        stored = set(table.months())
+        for month in expected:
+            if month not in stored:
+                window = ReportWindow(anchor=bounds["hi"].replace(year=month.year, month=month.month, day=1), first=month)
+                table.replace_months(REPORTS[name](src, window), [month])
+        return table
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        tables = dict(zip(names, pool.map(fill, names)))
+    counts = [table.read().groupBy("month").agg(F.count("*").alias("rows"))
+              .select(F.lit(name).alias("table_name"), "month", "rows") for name, table in tables.items()]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+# The column that tells the rows of a month apart in each report.
+CATEGORIES = {"top_languages": "preferred_lang", "average_waits": "level", "interpreter_presence": "variable",
+              "discharge_reasons": "variable", "treatment_outcomes": "language_treated"}
+
+
+def report_values(tables: dict[str, ReportTable]) -> DataFrame:
+    """All stored reports as one table: a row for each stored row and number column."""
+    out = []
     for name, table in tables.items():
-        out = out.unionByName(table.current_versions().where(F.col("rows") > 0)
-                              .select(F.lit(name).alias("table_name"), "month", "rows"))
-    return out
+        rows = table.read()
+        numbers = [f.name for f in rows.schema if isinstance(f.dataType, T.NumericType)]
+        values = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers]))
+        code = F.col("end_code") if "end_code" in rows.columns else F.lit("")
+        out.append(rows.select(F.lit(name).alias("report"), "month", F.col(CATEGORIES[name]).alias("category"),
+                               code.alias("end_code"), values.alias("v")).select("report", "month", "category", "end_code", "v.*"))
+    return functools.reduce(DataFrame.unionByName, out)
 
 
-def add_months(month: dt.date, n: int) -> dt.date:
-    """First day of the month ``n`` months after ``month``."""
-    total = month.year * 12 + month.month - 1 + n
-    return dt.date(total // 12, total % 12 + 1, 1)
+def store_histories(src: Sources, root: str) -> dict[str, ReportTable]:
+    """Report tables with the published top-languages rows and the whole history of the others."""
+    tables = {}
+    for name, plan in REPORTS.items():
+        rows = src.published_top20 if name == TOP_LANGUAGES else materialize(plan(src, all_months()))
+        tables[name] = ReportTable(src.submission.sparkSession, root, name, rows.schema)
+        tables[name].seed(rows)
+    return tables
 
 
-def _next_month(month: dt.date) -> dt.date:
-    return (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+def retract_reports(tables: dict[str, ReportTable]) -> DataFrame:
+    """Delete the newest month of each table; return what was removed and what is left."""
+    rows = []
+    for name, table in tables.items():
+        newest = table.read().agg(F.max("month")).first()[0]
+        removed = table.read().where(F.col("month") == F.lit(newest)).count() if newest else 0
+        table.retract_latest_month()
+        left = table.read().agg(F.count("*").alias("n"), F.max("month").alias("newest")).first()
+        rows.append((name, newest, removed, left["n"], left["newest"]))
+    spark = next(iter(tables.values())).spark
+    return spark.createDataFrame(rows, "report string, removed_month date, rows_removed long, rows_left long, newest_month date")
 
 
 def _stored_after_refresh_sql(offset: int) -> str:

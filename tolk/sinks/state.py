@@ -1,98 +1,45 @@
 """Stored state tables: the latest state of every pathway, and the history of its versions.
 
-Both are kept as immutable parts plus a commit log (the same rule as the report tables:
-nothing is deleted, a part is visible only once committed, and a rerun that finds nothing new
-changes nothing):
-
-* the latest-state table is a snapshot part per run, merged from the stored snapshot and the
-  incoming month states with ``upsert_state`` (a newer period replaces a row, an older one
-  never does, reapplying a month changes nothing);
-* the history appends closed versions in parts of their own, never rewriting one, and keeps
-  the open version of each pathway in a snapshot part.
+A run finds the deliveries that became current or ceased to be since the last run, recomputes the
+pathways in them from all current deliveries, and puts the result in the place of their stored rows.
+So a resubmission that changes, takes back or withdraws something is followed exactly, and all other
+pathways stay as they are. The set of applied deliveries is stored last: a stopped run starts over.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tolk.plans import pathways
+from tolk.sinks.tables import KeyedTable, PartitionTable, materialize
 from tolk.sources.tables import Sources
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType(), False),
-    T.StructField("kind", T.StringType(), False),
-    T.StructField("version", T.StringType(), False),
-    T.StructField("committed_at", T.TimestampType(), False),
-])
-
-
-class PartTable:
-    """Immutable parts of one row schema under ``path``, made visible by a commit log."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.schema = spark, schema
-        self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/data"
-        self.commits_path = f"{self.path}/_commits"
-
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-
-    def add(self, df: DataFrame, kind: str) -> None:
-        """Write ``df`` as a new part of ``kind`` and commit it."""
-        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.data_path}/version={version}")
-        top = self.commits().agg(F.max("seq")).first()[0]
-        seq = 0 if top is None else int(top) + 1
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (self.spark.createDataFrame([(seq, kind, version, now)], COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.commits_path))
-
-    def _parts(self, versions: DataFrame) -> DataFrame:
-        if versions.limit(1).count() == 0:
-            return self.spark.createDataFrame([], self.schema)
-        stored = T.StructType(self.schema.fields + [T.StructField("version", T.StringType())])
-        data = (self.spark.read.schema(stored).option("basePath", self.data_path)
-                .parquet(self.data_path))
-        return (data.join(F.broadcast(versions.select("version")), "version", "left_semi")
-                .select(*self.schema.fieldNames()))
+DELIVERY = ["submission_id", "audit_id"]
+APPLIED_SCHEMA = T.StructType([*(T.StructField(c, T.LongType()) for c in DELIVERY), T.StructField("part", T.IntegerType())])
 
-    def latest(self, kind: str) -> DataFrame:
-        """The newest committed part of ``kind`` (empty if none)."""
-        newest = (self.commits().where(F.col("kind") == kind)
-                  .orderBy(F.col("seq").desc()).limit(1))
-        return self._parts(newest)
 
-    def all(self, kind: str) -> DataFrame:
-        """Every committed part of ``kind``."""
-        return self._parts(self.commits().where(F.col("kind") == kind))
+def _publish(src: Sources, path: str, plan: Callable[[Sources], DataFrame]) -> DataFrame:
+    spark = src.submission.sparkSession
+    applied = PartitionTable(spark, f"{path}/applied", APPLIED_SCHEMA, "part")
+    before, now = applied.read().select(*DELIVERY), materialize(src.current.select(*DELIVERY).distinct())
+    changed = now.subtract(before).unionByName(before.subtract(now))
+    affected = materialize(src.referral.join(changed, DELIVERY, "left_semi").select("pathway_id").distinct())
+    fresh = plan(Sources(submission=src.submission, referral=src.referral.join(affected, "pathway_id", "left_semi")))
+    table = KeyedTable(spark, f"{path}/rows", fresh.schema, ["pathway_id"])
+    table.replace_keys(fresh, affected)
+    applied.replace(now.withColumn("part", F.lit(0)), [0])
+    return table.read()
 
 
 def publish_latest_state(src: Sources, path: str) -> DataFrame:
-    """Upsert the current month states into the stored pathway table; return its new view."""
-    incoming = pathways.pathway_month_states(src)
-    empty = pathways.state_table(incoming.limit(0))
-    store = PartTable(src.submission.sparkSession, path, empty.schema)
-    merged = pathways.upsert_state(store.latest("snapshot"), incoming)
-    store.add(merged, "snapshot")
-    return pathways.latest_state_view(store.latest("snapshot"))
+    """Bring the stored pathway table up to date with the current deliveries; return it."""
+    return _publish(src, path, pathways.pathway_latest_state)
 
 
 def publish_state_history(src: Sources, path: str) -> DataFrame:
-    """Append newly closed versions and replace the open ones; return the stored history."""
-    history = pathways.pathway_state_history(src)
-    store = PartTable(src.submission.sparkSession, path, history.schema)
-    closed = history.where(F.col("valid_to").isNotNull())
-    stored_closed = store.all("closed").select("pathway_id", "valid_from")
-    store.add(closed.join(stored_closed, ["pathway_id", "valid_from"], "left_anti"), "closed")
-    store.add(history.where(F.col("valid_to").isNull()), "open")
-    return store.all("closed").unionByName(store.latest("open"))
+    """Bring the stored state history up to date with the current deliveries; return it."""
+    return _publish(src, path, pathways.pathway_state_history)

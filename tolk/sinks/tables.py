@@ -1,133 +1,108 @@
-"""Month-partitioned report tables with rerun-safe month replacement.
+"""Stored tables whose partitions are replaced whole, with Spark's dynamic partition overwrite.
 
-A report table lives in one folder::
-
-    <root>/<name>/data/version=<v>/month=<yyyy-mm-dd>/part-*.parquet
-    <root>/<name>/_commits/part-*.parquet
-
-Each publish writes the new rows of the months it replaces under a fresh ``version`` folder,
-then appends one commit row per replaced month (``seq``, ``month``, ``version``, ``rows``) in a
-single small write. The current table is, per month, the version of the newest commit; a
-commit with ``rows = 0`` removes the month. So:
-
-* only the replaced months are written, every other month is left untouched;
-* a failed run leaves no commit, its half-written version is never read, and rerunning it
-  gives the same table (no duplicate or lost month);
-* nothing is ever deleted, so there is no moment at which a month is missing.
-
-Lakehouse formats (Delta, Iceberg) give the same guarantee with ``replaceWhere`` /
-``MERGE``; this folder layout provides it with plain Parquet.
+A replaced partition also gets one marker row that readers leave out, so a partition that came out
+empty is stored as such and its former rows are gone. An error while reading or writing ends the run
+before anything is replaced; only a folder that doesn't exist yet counts as an empty table. Running
+the same replacement again gives the same table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import functools
+import operator
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType(), False),
-    T.StructField("month", T.DateType(), False),
-    T.StructField("version", T.StringType(), False),
-    T.StructField("rows", T.LongType(), False),
-    T.StructField("anchor", T.DateType(), True),
-    T.StructField("committed_at", T.TimestampType(), False),
-])
+from tolk.session import checkpoint_dir
 
+PRESENT = "_present"
+BUCKET = "_bucket"
 
-class ReportTable:
-    """A month-partitioned report table under ``root/name`` with a fixed row schema."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
-        if "month" not in schema.fieldNames():
-            raise ValueError("a report table needs a month column")
-        self.spark, self.name, self.schema = spark, name, schema
-        self.path = f"{root.rstrip('/')}/{name}"
-        self.data_path = f"{self.path}/data"
-        self.commits_path = f"{self.path}/_commits"
+class PartitionTable:
+    """Rows of ``schema`` under ``path``, in one partition for each value of the column ``by``."""
 
-    # Reading ---------------------------------------------------------------------------------
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, by: str):
+        self.spark, self.path, self.schema, self.by = spark, path.rstrip("/"), schema, by
+        self._stored = T.StructType([*(f for f in schema if f.name != by), T.StructField(PRESENT, T.BooleanType()),
+                                     T.StructField(by, schema[by].dataType)])
 
-    def commits(self) -> DataFrame:
-        """All commit rows (empty when the table was never published)."""
+    def read(self) -> DataFrame:
+        """The stored rows."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            rows = self.spark.read.schema(self._stored).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = self.spark.createDataFrame([], self._stored)
+        return rows.where(PRESENT).select(*self.schema.fieldNames())
+
+    def replace(self, df: DataFrame, values: Sequence) -> None:
+        """Make the partitions ``values`` equal to the rows of ``df`` in them; leave all others alone."""
+        if not values:
+            return
+        marks = self.spark.createDataFrame([(v,) for v in values], T.StructType([self.schema[self.by]]))
+        rows = (df.select(*self.schema.fieldNames()).where(F.col(self.by).isin(list(values))).withColumn(PRESENT, F.lit(True))
+                .unionByName(marks.withColumn(PRESENT, F.lit(False)), allowMissingColumns=True))
+        (rows.repartition(self.by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.by).parquet(self.path))
+
 
-    def exists(self) -> bool:
-        return self.commits().limit(1).count() > 0
+class ReportTable(PartitionTable):
+    """A published report under ``root/name``, partitioned by month."""
 
-    def current_versions(self) -> DataFrame:
-        """Per month, the version of its newest commit, and its row count."""
-        best = self.commits().groupBy("month").agg(
-            F.max(F.struct("seq", "version", "rows")).alias("c"))
-        return best.select("month", F.col("c.version").alias("version"),
-                           F.col("c.rows").alias("rows"))
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
+        super().__init__(spark, f"{root.rstrip('/')}/{name}", schema, "month")
+        self.name = name
 
     def months(self) -> list[dt.date]:
-        """Months currently stored, oldest first."""
-        rows = self.current_versions().where(F.col("rows") > 0).select("month").collect()
-        return sorted(r["month"] for r in rows)
+        """Months with stored rows, oldest first."""
+        return sorted(r["month"] for r in self.read().select("month").distinct().collect())
 
-    def read(self) -> DataFrame:
-        """The current table: for each month, the rows of its newest committed version."""
-        live = self.current_versions().where(F.col("rows") > 0).select("version", "month")
-        if live.limit(1).count() == 0:
-            return self.spark.createDataFrame([], self.schema)
-        stored = T.StructType([f for f in self.schema.fields if f.name != "month"]
-                              + [T.StructField("version", T.StringType()),
-                                 T.StructField("month", T.DateType())])
-        data = (self.spark.read.schema(stored).option("basePath", self.data_path)
-                .parquet(self.data_path))
-        return (data.join(F.broadcast(live), ["version", "month"], "left_semi")
-                .select(*self.schema.fieldNames()))
-
-    # Writing ---------------------------------------------------------------------------------
-
-    def _next_seq(self) -> int:
-        top = self.commits().agg(F.max("seq")).first()[0]
-        return 0 if top is None else int(top) + 1
-
-    def replace_months(self, df: DataFrame, months: list[dt.date],
-                       anchor: dt.date | None = None) -> dict[dt.date, int]:
-        """Make ``months`` of the table equal to the rows of ``df`` in those months.
-
-        Rows of ``df`` outside ``months`` are ignored; a listed month without rows is removed.
-        Returns the stored row count per replaced month.
-        """
-        if not months:
-            return {}
-        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.data_path}/version={version}"
-        rows = df.select(*self.schema.fieldNames()).where(F.col("month").isin(months))
-        (rows.repartition("month").write.mode("errorifexists")
-         .partitionBy("month").parquet(target))
-        written = {m: 0 for m in months}
-        try:
-            counted = (self.spark.read.schema(self.schema).option("basePath", target)
-                       .parquet(target).groupBy("month").count().collect())
-            written.update({r["month"]: int(r["count"]) for r in counted})
-        except Exception:
-            pass  # nothing was written: every listed month is now empty
-        seq = self._next_seq()
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        commit = self.spark.createDataFrame(
-            [(seq, m, version, n, anchor, now) for m, n in sorted(written.items())],
-            COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
-        return written
+    def replace_months(self, df: DataFrame, months: Sequence[dt.date]) -> None:
+        """Make ``months`` of the table equal to the rows of ``df`` in those months."""
+        self.replace(df, months)
 
     def seed(self, df: DataFrame) -> None:
-        """Create the table from existing rows (all of their months), on first use only."""
-        if self.exists():
-            return
-        months = sorted(r["month"] for r in df.select("month").distinct().collect()
-                        if r["month"] is not None)
-        self.replace_months(df, months)
+        """Fill the table with existing rows, if it holds none yet."""
+        if self.read().isEmpty():
+            self.replace(df, sorted(r["month"] for r in df.select("month").distinct().collect() if r["month"]))
+
+    def retract_latest_month(self) -> dt.date | None:
+        """Delete the newest stored month; returns it, or None if the table is empty."""
+        newest = self.read().agg(F.max("month")).first()[0]
+        if newest is not None:
+            self.replace(self.read().limit(0), [newest])
+        return newest
+
+
+class KeyedTable:
+    """Rows found by ``keys``, in hash buckets; a change rewrites only the buckets that it touches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int = 16):
+        self.schema, self.keys, self.buckets = schema, list(keys), buckets
+        self._table = PartitionTable(spark, path, T.StructType([*schema, T.StructField(BUCKET, T.IntegerType())]), BUCKET)
+
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self._table.read().drop(BUCKET)
+
+    def replace_keys(self, df: DataFrame, gone: DataFrame) -> None:
+        """Put ``df`` in the place of all stored rows whose keys are in ``gone``. Doing it again changes nothing."""
+        gone = materialize(self._bucketed(gone.select(*self.keys).distinct()))
+        touched = [r[BUCKET] for r in gone.select(BUCKET).distinct().collect()]
+        stored = self._table.read().where(F.col(BUCKET).isin(touched))
+        same = functools.reduce(operator.and_, [stored[k].eqNullSafe(gone[k]) for k in self.keys])
+        rows = stored.join(gone, same, "left_anti").unionByName(self._bucketed(df.select(*self.schema.fieldNames())))
+        self._table.replace(materialize(rows), touched)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -136,16 +111,10 @@ def materialize(df: DataFrame) -> DataFrame:
     Cuts the lineage of a long plan so that a lost executor recomputes from the copy, not from
     the inputs.
     """
-    from tolk.session import checkpoint_dir
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def retract_latest_month(df: DataFrame) -> DataFrame:
-    """Rows whose month is earlier than the largest month of ``df`` (empty stays empty)."""
-    return df.where(F.col("month") < df.select(F.max("month")).scalar())
-
-
 # Reference SQL: the published top-languages rows without the newest stored month.
 RETRACT_LATEST_MONTH_SQL = """
 SELECT * FROM published_top20 WHERE month < (SELECT max(month) FROM published_top20)
