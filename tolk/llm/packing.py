@@ -25,7 +25,7 @@ CAPACITY = 2048
 END_ID = 0
 # Pieces that are packed together. A group wastes part of one sequence at most once it is packed well.
 GROUP_PIECES = 20_000
-# Exchanges tried for a sequence that is to be emptied.
+# Emptiest and fullest sequences between which exchanges are tried in one round.
 TRIES = 200
 
 
@@ -125,30 +125,23 @@ def _exchange(room: int, own: list[int], other: list[int], lengths: list[int]) -
 def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Empty bins by exchanges that always make the fuller of two bins fuller."""
     fill = [sum(lengths[i] for i in b) for b in bins]
-    fewest = -(-sum(fill) // capacity)
-    live = len(bins)
-    while live > fewest:
+    fewest, changed = -(-sum(fill) // capacity), True
+    while changed and sum(f > 0 for f in fill) > fewest:
+        changed = False
         partial = sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=fill.__getitem__)
-        if len(partial) < 2:
-            break
-        source, changed = partial[0], False
-        for target in partial[:0:-1][:TRIES]:
-            while bins[source] and fill[target] < capacity and fill[target] >= fill[source]:
-                step = _exchange(capacity - fill[target], bins[target], bins[source], lengths)
-                if step is None:
-                    break
-                take, give = step
-                bins[target] = [i for i in bins[target] if i not in give] + take
-                bins[source] = [i for i in bins[source] if i not in take] + give
-                gain = sum(lengths[i] for i in take) - sum(lengths[i] for i in give)
-                fill[target] += gain
-                fill[source] -= gain
-                changed = True
-            if not bins[source]:
-                live -= 1
-                break
-        if not changed:
-            break
+        for place, source in enumerate(partial[:TRIES]):
+            for target in partial[:place:-1][:TRIES]:
+                while 0 < fill[source] <= fill[target] < capacity:
+                    step = _exchange(capacity - fill[target], bins[target], bins[source], lengths)
+                    if step is None:
+                        break
+                    take, give = step
+                    bins[target] = [i for i in bins[target] if i not in give] + take
+                    bins[source] = [i for i in bins[source] if i not in take] + give
+                    gain = sum(lengths[i] for i in take) - sum(lengths[i] for i in give)
+                    fill[target] += gain
+                    fill[source] -= gain
+                    changed = True
     return [b for b in bins if b]
 
 
