@@ -160,7 +160,8 @@ def test_local_search_empties_bins():
     bins = packing.improve([[0, 5], [1, 3], [2, 4], [6]], lengths, 10)
     assert len(bins) == 3 and sorted(i for b in bins for i in b) == list(range(7))
     assert all(sum(lengths[i] for i in b) <= 10 for b in bins)
-    sizes = [random.Random(1).randint(1, 100) for _ in range(500)]
+    rng = random.Random(1)
+    sizes = [rng.randint(1, 100) for _ in range(500)]
     assert len(packing.pack(sizes, 100)) <= -(-sum(sizes) // 100) + 1
 
 
