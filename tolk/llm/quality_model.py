@@ -35,7 +35,7 @@ _CLASSES[4, 10] = 1
 
 
 def statistics(texts: pa.StringArray) -> np.ndarray:
-    """One row of transformed statistics for each text: logarithms of counts and of smoothed shares."""
+    """One row of transformed statistics for each text: logarithms of counts, square roots of shares."""
     data, rows = string_bytes(texts)
     hashes, words = word_hashes(texts)
 
@@ -49,7 +49,7 @@ def statistics(texts: pa.StringArray) -> np.ndarray:
     distinct = np.array([len(np.unique(hashes[a:b])) for a, b in zip(words[:-1].tolist(), words[1:].tolist())], float)
     before_space = np.append(np.isin(data, (9, 10, 11, 12, 13, 32)), True)[1:]
     odd = per_text(_CLASSES[0][data] & before_space, rows)
-    share = lambda part, whole: np.log((part + 0.1) / (whole + 10))
+    share = lambda part, whole: np.sqrt(part / (whole + 10))
     return np.column_stack([
         np.log1p(n_words), np.log((n_bytes + 5) / (n_words + 1)), share(symbols, n_bytes), share(capitals, n_bytes),
         share(digits, n_bytes), share(punctuation, n_bytes), share(per_text(same, words), n_words),
