@@ -149,7 +149,7 @@ def published_drift(src: Sources, k: int = 20) -> DataFrame:
     published = src.published_top20
     months = published.select("month").distinct()
     recomputed = (top_languages(src, all_months(), k)
-                  .join(F.broadcast(months), "month", "left_semi"))
+                  .join(months, "month", "left_semi"))
     p = published.select("month", "preferred_lang",
                          F.col("count_referrals").alias("published_referrals"),
                          F.col("count_recovery").alias("published_recovery"),
