@@ -64,12 +64,14 @@ class CoverTree:
         while reach >= radius:  # a level with the same rows is passed over
             reach /= 2
         # Every row joins the first centre within reach; what is left starts new ones.
-        groups, left = [], own
-        while len(left):
-            near = _distances(x[left], x[left[:1]])[:, 0] <= reach
-            near[0] = True
-            groups.append(left[near])
-            left = left[~near]
+        rows, left, groups = x[own], np.ones(len(own), bool), []
+        near = np.concatenate([rows[k:k + 512] @ rows.T >= 1 - reach * reach / 2 for k in range(0, len(own), 512)])
+        for k in range(len(own)):
+            if left[k]:
+                group = np.flatnonzero(near[k] & left)
+                group = np.concatenate([[k], group[group != k]])
+                left[group] = False
+                groups.append(own[group])
         self.order[start:end] = np.concatenate(groups)
         children, at = [], start
         for group in groups:
