@@ -135,6 +135,18 @@ def traverse(a: CoverTree, b: CoverTree, links: Links, least: float) -> None:
             for k in np.flatnonzero(whole):
                 links.add_all(slice(a.start[n[k]], a.end[n[k]]), slice(b.start[m[k]], b.end[m[k]]))
             rest = ~single & ~whole
+            # Single vectors that meet the same node are compared with its vectors at once.
+            alone = rest & (a.end[n] - a.start[n] == 1)
+            for node in np.unique(m[alone]):
+                rows, others = a.start[n[alone & (m == node)]], np.arange(b.start[node], b.end[node])
+                u, v = np.nonzero(a.x[rows] @ b.x[others].T >= least)
+                links.add(rows[u], others[v])
+            other_alone = rest & ~alone & (b.end[m] - b.start[m] == 1)
+            for node in np.unique(n[other_alone]):
+                rows, others = np.arange(a.start[node], a.end[node]), b.start[m[other_alone & (n == node)]]
+                u, v = np.nonzero(a.x[rows] @ b.x[others].T >= least)
+                links.add(rows[u], others[v])
+            rest &= ~alone & ~other_alone
             stack += zip(n[rest].tolist(), m[rest].tolist())
 
 
