@@ -155,6 +155,11 @@ def test_packing_keeps_every_token_once(spark):
         assert at <= packing.CAPACITY
 
 
+def test_very_long_white_space_is_tokenized():
+    ids = packing.token_ids(folder("byte_bpe_50k.json"), " " * 700_000 + "word")
+    assert len(ids) == 700_000 and len(set(ids[:-1].tolist())) == 1
+
+
 def test_local_search_empties_bins():
     lengths = [6, 5, 5, 4, 4, 3, 3]  # fit exactly, but not if packed like this
     bins = packing.improve([[0, 5], [1, 3], [2, 4], [6]], lengths, 10)

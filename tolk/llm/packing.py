@@ -52,14 +52,31 @@ def load_encoding(path: str):
     return tiktoken.Encoding("file", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=2)
+def load_tokenizer(path: str):
+    """The same tokenizer as its own library reads it: ten times slower, but for any text."""
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """Token ids of a text, without added special tokens."""
+    try:
+        return load_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern can't take very long white space
+        return np.array(load_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def _pieces(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(path)
         for batch in batches:
             for part, texts in text_chunks(batch, "text"):
                 rows: list[tuple] = []
                 for doc, text in zip(part.column("id").to_pylist(), texts.to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), END_ID).astype("<u4")
+                    ids = np.append(token_ids(path, text), END_ID).astype("<u4")
                     start = 0
                     for piece in range(-(-len(ids) // capacity)):
                         end = start + ((len(ids) - 1) % capacity + 1 if piece == 0 else capacity)
