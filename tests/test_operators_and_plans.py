@@ -12,7 +12,7 @@ from tolk import jobs
 from tolk.functions import codes as C
 from tolk.operators.ranking import majority_label, nth_event, top_k_per_group
 from tolk.operators.window import all_months, reporting_window_for
-from tolk.plans import pathways, profiles, waits
+from tolk.plans import appointments, pathways, profiles, waits
 from tolk.sources.tables import load_sources
 
 
@@ -175,3 +175,13 @@ def test_ingested_tables_give_the_same_reports_and_prune_months(spark, sf_dir):
     assert "PartitionFilters: [isnotnull(month" in plan
     counts = {r.table_name: r for r in ingest_counts(typed).collect()}
     assert all(counts[t].rows_changed == 0 for t in ("referral", "person", "contact"))
+
+
+def test_relinking_changes_only_lost_pathways(spark, sf_dir):
+    src = load_sources(spark, sf_dir)
+    rows = appointments.relinked_contacts(src)
+    restored = rows.withColumn("pathway_id", F.coalesce("lost_pathway_id", "pathway_id")).select(src.contact.columns)
+    current = src.contact.join(src.current.select("submission_id", "audit_id"), ["submission_id", "audit_id"], "left_semi")
+    assert restored.exceptAll(current.select(src.contact.columns)).isEmpty() and restored.count() == current.count()
+    assert rows.where("candidates = 1 AND pathway_id = lost_pathway_id").isEmpty()
+    assert rows.where("candidates <> 1 AND pathway_id <> lost_pathway_id").isEmpty()

@@ -17,7 +17,7 @@ from tolk.plans.base import latest_referrals as latest_referrals_of
 from tolk.plans import discharges as dis
 from tolk.plans import interpreters as interp
 from tolk.plans import outcomes as out
-from tolk.plans import pathways, profiles, tiles
+from tolk.plans import appointments, pathways, profiles, tiles
 from tolk.plans import top_languages as top
 from tolk.plans import waits
 from tolk.sinks import refresh, state, tables
@@ -331,6 +331,30 @@ def orphan_contacts(spark: SparkSession, location: str) -> DataFrame:
     return profiles.orphan_contacts(load_sources(spark, location))
 
 
+def _stored_run(spark: SparkSession, job: str, location: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` into a new folder of the job's reports and go on from the written copy."""
+    path = f"{refresh.reports_root(spark, job, location)}/run={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def appointment_exclusion_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Store each delivered appointment with the reason why it isn't reported; count the reasons."""
+    reasons = appointments.appointment_reasons(load_sources(spark, location))
+    return appointments.exclusion_counts(_stored_run(spark, "appointment_exclusion_audit", location, reasons))
+
+
+def relink_lost_appointments(spark: SparkSession, location: str) -> DataFrame:
+    """Store the current appointments with lost pathways put right; return those that had lost theirs."""
+    relinked = appointments.relinked_contacts(load_sources(spark, location))
+    return appointments.lost_appointments(_stored_run(spark, "relink_lost_appointments", location, relinked))
+
+
+def time_to_treatment_curve(spark: SparkSession, location: str) -> DataFrame:
+    """Share of people still waiting for treatment by days since referral, per cohort."""
+    return waits.time_to_treatment_curve(load_sources(spark, location))
+
+
 def unknown_language_codes(spark: SparkSession, location: str) -> DataFrame:
     """Raw language codes that the lookup does not resolve as written."""
     return profiles.unknown_language_codes(load_sources(spark, location))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tolk.functions import codes as C
@@ -18,8 +18,8 @@ from tolk.functions import dates as D
 from tolk.operators.ranking import nth_event
 from tolk.operators.window import ReportWindow
 from tolk.operators.aggregates import mean_wait
-from tolk.plans.base import (current_referrals, referral_treatment_contacts, with_level,
-                             with_preferred_name)
+from tolk.plans.base import (attended_treatment_contacts, current_referrals, referral_treatment_contacts,
+                             with_level, with_preferred_name)
 from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, VIEWS
 from tolk.sources.tables import Sources
 
@@ -134,6 +134,33 @@ def waits_by_interpreter_use(src: Sources, window: ReportWindow) -> DataFrame:
                  F.avg("wait_days").alias("avg_wait")))
 
 
+def time_to_treatment_curve(src: Sources) -> DataFrame:
+    """Share of people still waiting by days since referral, per cohort, with those never treated.
+
+    A pathway counts once, by its latest current referral row: until its first treatment appointment
+    on or after the referral, else until its discharge or the end of its last period. The share is
+    the product over the days so far of the shares not treated (the Kaplan-Meier estimate). Windows
+    run over one row per cohort and day.
+    """
+    latest = (current_referrals(src).groupBy("pathway_id")
+              .agg(F.max_by(F.struct("record_number", "referral_date", "discharge_date", "period_end"),
+                            F.struct("period_start", "audit_id")).alias("r")).select("pathway_id", "r.*"))
+    days = attended_treatment_contacts(src).select("pathway_id", "contact_date").distinct()
+    treated = (days.join(latest.select("pathway_id", "referral_date"), "pathway_id")
+               .where("contact_date >= referral_date").groupBy("pathway_id").agg(F.min("contact_date").alias("treated_on")))
+    people = src.person_n.dropDuplicates(["record_number"]).select("record_number", C.cohort("preferred_code").alias("cohort"))
+    until = F.coalesce("treated_on", "discharge_date", "period_end")
+    per_day = (latest.join(treated, "pathway_id", "left").join(people, "record_number")
+               .select("cohort", "treated_on", D.wait_days("referral_date", until).alias("day"))
+               .where("cohort IS NOT NULL AND day >= 0")
+               .groupBy("cohort", "day").agg(F.count(F.lit(1)).alias("n"), F.count("treated_on").alias("treated")))
+    by_day = Window.partitionBy("cohort").orderBy("day")
+    at_risk = F.sum("n").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    waiting = F.product(1 - F.col("treated") / F.col("at_risk")).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (per_day.withColumn("at_risk", at_risk).where("treated > 0")
+            .select("cohort", "day", "at_risk", "treated", waiting.alias("still_waiting")))
+
+
 def wait_band(wait: str = "wait_days"):
     """Fixed bands of a wait in days; null waits are 'unknown'."""
     w = F.col(wait)
@@ -273,3 +300,25 @@ SELECT month, cohort,
        count(*) AS appointments
 FROM numbered WHERE {_kept(ALL_MONTHS, 1)} GROUP BY ALL
 """
+
+# Reference SQL: share still waiting for treatment by days since referral, per cohort.
+TIME_TO_TREATMENT_CURVE_SQL = VIEWS + """
+, r AS (SELECT DISTINCT ON (pathway_id) * FROM ref WHERE use_pathway
+        ORDER BY pathway_id, period_start DESC, audit_id DESC),
+t AS (SELECT r.pathway_id, min(k.contact_date) AS d FROM r JOIN con k ON k.pathway_id = r.pathway_id
+      WHERE k.att_treat AND k.contact_date >= r.referral_date GROUP BY r.pathway_id),
+o AS (
+  SELECT CASE WHEN p.preferred_code = 'en' THEN 'en' ELSE 'other' END AS cohort, t.d IS NOT NULL AS seen,
+         CAST(datediff('day', r.referral_date, coalesce(t.d, r.discharge_date, r.period_end)) AS INT) AS day
+  FROM r LEFT JOIN t ON t.pathway_id = r.pathway_id
+  JOIN (SELECT DISTINCT record_number, preferred_code FROM per) p ON p.record_number = r.record_number
+  WHERE p.preferred_code IS NOT NULL
+), c AS (
+  SELECT a.cohort, a.day, (SELECT count(*) FROM o WHERE o.cohort = a.cohort AND o.day >= a.day) AS at_risk,
+         count(*) AS treated
+  FROM o a WHERE a.seen AND a.day >= 0 GROUP BY a.cohort, a.day
+)
+SELECT cohort, day, at_risk, treated,
+       product(1 - treated / at_risk) OVER (PARTITION BY cohort ORDER BY day) AS still_waiting
+FROM c
+"""

@@ -81,6 +81,8 @@ def write_typed_tables(src: Sources, target: str) -> dict[str, str]:
     paths = {}
     for name, df in typed_tables(src).items():
         path = f"{target.rstrip('/')}/{name}.parquet"
+        if "month" in df.columns:  # rows of a month meet in as few tasks, and files, as their size allows
+            df = df.hint("rebalance", F.col("month"))
         writer = df.write.mode("errorifexists")
         if "month" in df.columns:
             writer = writer.partitionBy("month")
