@@ -38,11 +38,11 @@ def _repeated_words(words: Column) -> Column:
     """
     def windows(w: Column) -> Column:
         hashed = F.transform(w, lambda x, i: F.struct(F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i")))
-        return F.array_sort(F.slice(hashed, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))))
+        return F.sort_array(F.slice(hashed, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))))
 
     def repeated(s: Column) -> Column:
         again = F.filter(s, lambda x, k: (x["h"] == F.get(s, k - 1)["h"]) | (x["h"] == F.get(s, k + 1)["h"]))
-        return F.array_sort(F.transform(again, lambda x: x["i"]))
+        return F.sort_array(F.transform(again, lambda x: x["i"]))
 
     def covered(places: Column) -> Column:
         return F.aggregate(places, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")),
