@@ -211,6 +211,19 @@ def test_pages_give_the_article_alone(spark):
     assert (got[3], got[4], got[5]) == ("", "", "plain text") and got[6].startswith("Other")
 
 
+def test_wrappers_named_after_their_layout_keep_the_article():
+    text = lambda html: web_text.container_text(web_text.page_runs(f"<body><div class='ad'>Buy this</div>{html}</body>"), None)
+    article = "<h1>Title</h1><p>The whole story.</p>"
+    for wrapper in ("<div class='content with-sidebar'>", "<main class='no-sidebar'>", "<div class='content-sidebar-wrap'>",
+                    "<div class='post comments-open'>", "<div class='sidebar'><main>"):
+        assert text(f"{wrapper}{article}<div class='sidebar'>Latest</div>") == "Title The whole story."
+    for header in ("<header class='entry-header'>{}</header>", "<div class='entry-header'>{}</div>", "<article><header>{}</header></article>"):
+        assert text(header.format("<h1>Title</h1>") + "<p>The whole story.</p>") == "Title The whole story."
+    thread = "<article class='comment-body'>A reply that is longer than the story.</article>" * 3
+    assert text(f"<div class='post'>{article}</div><div class='comments-area'>{thread}</div>") == "Title The whole story."
+    assert text("<article></article>") == ""
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -8,8 +8,10 @@ a page without such a container falls back on its own vote.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -22,9 +24,15 @@ from tolk.llm.common import read_table, text_chunks
 SKIPPED_TAGS = frozenset("script style noscript template head title nav header footer aside form button select textarea "
                          "iframe svg object dialog menu".split())
 # Words in a class, id or role that mark such elements as well.
-SKIPPED_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|banner|promo|comments?|disqus|sidebar|"
-                           r"menu|nav|navigation|navbar|breadcrumbs?|header|footer|cookies?|consent|notice|popup|modal|"
-                           r"newsletter|subscribe|share|sharing|social|related|recommended|widget)(?:$|[\s_-])", re.I)
+SKIPPED_NAMES = frozenset("ad ads advert adverts advertisement sponsored banner promo comment comments disqus sidebar menu nav "
+                          "navigation navbar breadcrumb breadcrumbs header footer cookie cookies consent notice popup modal "
+                          "newsletter subscribe share sharing social related recommended widget".split())
+# These may hold more text than the article, so their size doesn't tell that they wrap it.
+LONG_NAMES = frozenset("comment comments disqus related recommended".split())
+# After or before these words a name tells of the layout around an element: with-sidebar, comments-open.
+LAYOUT_BEFORE, LAYOUT_AFTER = frozenset("with without has no".split()), frozenset("open closed on off enabled disabled".split())
+# A header with one of these words before it is the article's own: entry-header.
+OWN_HEADERS = frozenset("entry post article content page story section".split())
 CONTAINERS = frozenset("html body main article section div td table tbody tr center".split())
 BLOCKS = CONTAINERS | SKIPPED_TAGS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption address hr br thead tfoot th caption "
@@ -34,31 +42,64 @@ VOID = frozenset("br hr img input meta link area base col embed source track wbr
 OUTSIDE = 0.3
 
 
+@functools.lru_cache(1 << 12)
+def _mark(names: str, in_article: bool) -> int:
+    """2 if a whole word of ``names`` marks an element as no part of an article, 1 if a part of a longer word does, else 0."""
+    mark = 0
+    for word in names.lower().split():
+        parts = re.split("[_-]+", word)
+        for before, part, after in zip(["", *parts], parts, [*parts[1:], ""]):
+            own_header = part == "header" and (in_article or before in OWN_HEADERS)
+            if part in SKIPPED_NAMES and before not in LAYOUT_BEFORE and after not in LAYOUT_AFTER and not own_header:
+                mark = max(mark, 2 if len(parts) == 1 or part in LONG_NAMES else 1)
+    return mark
+
+
+@dataclass
+class _Part:
+    """An element that is marked by its name, or a main or article element."""
+
+    tag: str
+    parent: int
+    mark: int
+    in_article: bool
+    size: int = 0
+    main: bool = False  # is or holds a main element
+    longest: bool = False  # is or holds the longest article
+
+
 class _Page(HTMLParser):
     """Collects the text under each container path; inline tags neither split words nor nest."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, container path, skipped
-        self.runs: list[tuple[str, str]] = []  # path and text, a space at each block's edge
+        self.stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # tag, container path, skipped, part
+        self.parts = [_Part("", 0, 0, False)]
+        self.found: list[tuple[str, str, int]] = []  # path, text and part, a space at each block's edge
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in BLOCKS:
             return
-        _, path, skipped = self.stack[-1]
-        self.runs.append((path, " "))
+        _, path, skipped, part = self.stack[-1]
+        self.found.append((path, " ", 0))
         if tag in VOID:
             return
         if self.stack[-1][0] == "p" or tag == self.stack[-1][0] in ("li", "dt", "dd", "tr", "td", "th"):
             self.stack.pop()  # these end where the next block begins
-            _, path, skipped = self.stack[-1]
+            _, path, skipped, part = self.stack[-1]
         names = {name: value or "" for name, value in attrs}
-        skipped = skipped or tag in SKIPPED_TAGS or bool(SKIPPED_NAMES.search(
-            " ".join(names.get(n, "") for n in ("class", "id", "role")))) and tag not in ("html", "body")
+        words = " ".join(names.get(n, "") for n in ("class", "id", "role"))
+        in_article = self.parts[part].in_article
+        own_header = tag == "header" and (in_article or any(f"{w}-header" in words.lower().split() for w in OWN_HEADERS))
+        skipped = skipped or tag in SKIPPED_TAGS and not own_header
+        mark = 0 if skipped or tag in ("html", "body", "main") else _mark(words, in_article)
+        if not skipped and (mark or tag in ("main", "article")):
+            self.parts.append(_Part(tag, part, mark, in_article or not mark, main=tag == "main"))
+            part = len(self.parts) - 1
         if tag in CONTAINERS:
             first = re.sub(r"\d+", "", (names.get("class", "").split() or [""])[0])
             path = f"{path}/{tag}.{first}" if first else f"{path}/{tag}"
-        self.stack.append((tag, path, skipped))
+        self.stack.append((tag, path, skipped, part))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash doesn't close an HTML element
@@ -66,7 +107,7 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in BLOCKS:
             return
-        self.runs.append((self.stack[-1][1], " "))
+        self.found.append((self.stack[-1][1], " ", 0))
         for k in range(len(self.stack) - 1, 0, -1):
             if self.stack[k][0] == tag:
                 del self.stack[k:]
@@ -75,9 +116,31 @@ class _Page(HTMLParser):
                 return  # an end tag from inside doesn't close the container around it
 
     def handle_data(self, data: str) -> None:
-        _, path, skipped = self.stack[-1]
+        _, path, skipped, part = self.stack[-1]
         if not skipped:
-            self.runs.append((path, data))
+            self.found.append((path, data, part))
+            self.parts[part].size += len(data.strip())
+
+    def runs(self) -> list[tuple[str, str]]:
+        """Path and text of all runs but those in marked elements.
+
+        A marked element counts as a wrapper, and its text is kept, if it holds a main element. It also does if
+        it holds the longest article or most of the page's text; one marked by a whole word needs both.
+        """
+        parts = self.parts
+        for part in reversed(parts[1:]):
+            parts[part.parent].size += part.size
+        articles = [part for part in parts if part.tag == "article" and not part.mark]
+        if articles:
+            max(articles, key=lambda part: part.size).longest = True
+        for part in reversed(parts[1:]):
+            parts[part.parent].main |= part.main
+            parts[part.parent].longest |= part.longest
+        kept = [True]
+        for part in parts[1:]:
+            most = 2 * part.size > parts[0].size
+            kept.append(kept[part.parent] and (part.main or part.longest + most >= part.mark))
+        return [(path, text) for path, text, part in self.found if kept[part]]
 
 
 def page_runs(html: str) -> list[tuple[str, str]]:
@@ -85,7 +148,7 @@ def page_runs(html: str) -> list[tuple[str, str]]:
     page = _Page()
     page.feed(html)
     page.close()
-    return page.runs
+    return page.runs()
 
 
 def _inside(path: str, container: str) -> bool:
