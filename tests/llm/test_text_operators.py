@@ -224,6 +224,15 @@ def test_wrappers_named_after_their_layout_keep_the_article():
     assert text("<article></article>") == ""
 
 
+def test_a_page_with_another_layout_than_its_host_keeps_its_article(spark):
+    usual = "<body><div class='post'><p>Story {0} of the usual kind, told at length.</p></div></body>"
+    other = "<body><div class='feature'><p>A long report that stands elsewhere.</p></div><div class='post'><p>By Kim</p></div></body>"
+    rows = [(i, f"https://a.example/{i}", usual.format(i)) for i in range(4)] + [(9, "https://a.example/9", other)]
+    got = {r.page_id: r.text for r in web_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[9].startswith("A long report that stands elsewhere.")
+    assert got[2] == "Story 2 of the usual kind, told at length."
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")

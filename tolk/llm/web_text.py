@@ -3,7 +3,7 @@
 Every page votes for the container that holds most of its text outside menus, adverts and the
 like. A container is named by its tag-class path without digits and without the page's own ids. The
 votes are summed per host, and each page is then read again from the container that won its host;
-a page without such a container falls back on its own vote.
+a page that has too little of its text there falls back on its own vote.
 """
 
 from __future__ import annotations
@@ -173,6 +173,13 @@ def best_container(runs: list[tuple[str, str]]) -> tuple[str | None, int]:
     return path, n
 
 
+def holds_enough(runs: list[tuple[str, str]], container: str) -> bool:
+    """Whether ``container`` leaves no more of the page's text outside than a page's own vote may."""
+    sizes = [(len(text.strip()), _inside(path, container)) for path, text in runs]
+    held = sum(n for n, inside in sizes if inside)
+    return held > 0 and held >= (1 - OUTSIDE) * sum(n for n, _ in sizes)
+
+
 def container_text(runs: list[tuple[str, str]], container: str | None) -> str:
     """The text under ``container`` (None: the whole page) with white space turned into single spaces."""
     return " ".join("".join(text for path, text in runs if container is None or _inside(path, container)).split())
@@ -192,7 +199,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out = []
             for html, path in zip(pages.to_pylist(), part.column("path").to_pylist()):
                 runs = page_runs(html)
-                if path is None or not any(_inside(own, path) and text.strip() for own, text in runs):
+                if path is None or not holds_enough(runs, path):
                     path = best_container(runs)[0]
                 out.append(container_text(runs, path))
             yield pa.record_batch({"id": part.column("id"), "url": part.column("url"), "text": pa.array(out, pa.string())})
