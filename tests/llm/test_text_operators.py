@@ -233,6 +233,15 @@ def test_a_page_with_another_layout_than_its_host_keeps_its_article(spark):
     assert got[2] == "Story 2 of the usual kind, told at length."
 
 
+def test_headlines_and_further_sections_belong_to_the_page(spark):
+    page = ("<body><div class='slogan'>News for all</div><div class='post'><h1>Title {0}</h1><p>Lead {0}</p><div class='body'>"
+            "<p>Story {0}, which is told at length and in every detail that there is.</p></div></div><div class='more'>Part two of {0}</div></body>")
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(4)] + [(9, "https://b.example/", page.format(9))]
+    got = {r.page_id: r.text for r in web_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = "Title {0} Lead {0} Story {0}, which is told at length and in every detail that there is. Part two of {0}"
+    assert got == {i: whole.format(i) for i in range(4)} | {9: f"News for all {whole.format(9)}"}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -2,15 +2,18 @@
 
 Every page votes for the container that holds most of its text outside menus, adverts and the
 like. A container is named by its tag-class path without digits and without the page's own ids. The
-votes are summed per host, and each page is then read again from the container that won its host;
-a page that has too little of its text there falls back on its own vote.
+votes are summed per host, and each page is then read again with the container that won its host;
+a page that has too little of its text there falls back on its own vote. Text outside the container,
+such as a headline or a further section, belongs to the page as well, unless the host's pages
+repeat it word for word around different articles.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -40,6 +43,8 @@ BLOCKS = CONTAINERS | SKIPPED_TAGS | frozenset(
 VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
 # A container may leave this share of the page's text outside and still be preferred to a wider one.
 OUTSIDE = 0.3
+# So many pages of a host must repeat a text around their articles before it counts as the host's frame.
+FRAME_PAGES = 3
 
 
 @functools.lru_cache(1 << 12)
@@ -155,8 +160,14 @@ def _inside(path: str, container: str) -> bool:
     return path == container or path.startswith(f"{container}/")
 
 
+def _enclosing(path: str) -> str:
+    """The outermost main or article element around a container, else the container itself."""
+    found = re.match(r".*?/(?:main|article)(?:\.[^/]*)?(?=/|$)", path)
+    return found[0] if found else path
+
+
 def best_container(runs: list[tuple[str, str]]) -> tuple[str | None, int]:
-    """The deepest container that holds most of the page's text, and how many characters it holds."""
+    """The deepest container that holds most of the page's text, or the article around it, and how many characters it holds."""
     own: dict[str, int] = {}
     for path, text in runs:
         own[path] = own.get(path, 0) + len(text.strip())
@@ -169,8 +180,8 @@ def best_container(runs: list[tuple[str, str]]) -> tuple[str | None, int]:
     enough = [(path.count("/"), n, path) for path, n in held.items() if n and n >= (1 - OUTSIDE) * total]
     if not enough:
         return None, 0
-    _, n, path = max(enough)
-    return path, n
+    path = _enclosing(max(enough)[2])
+    return path, held[path]
 
 
 def holds_enough(runs: list[tuple[str, str]], container: str) -> bool:
@@ -180,28 +191,52 @@ def holds_enough(runs: list[tuple[str, str]], container: str) -> bool:
     return held > 0 and held >= (1 - OUTSIDE) * sum(n for n, _ in sizes)
 
 
-def container_text(runs: list[tuple[str, str]], container: str | None) -> str:
-    """The text under ``container`` (None: the whole page) with white space turned into single spaces."""
-    return " ".join("".join(text for path, text in runs if container is None or _inside(path, container)).split())
+def container_text(runs: list[tuple[str, str]], container: str | None, frame: Collection[str] | None = None) -> str:
+    """The text under ``container`` (None: the whole page) with white space turned into single spaces.
+
+    With a ``frame``, text outside the container is left out only if its path is in the frame.
+    """
+    return " ".join("".join(text for path, text in runs if container is None or _inside(path, container)
+                            or frame is not None and path not in frame).split())
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def page_votes(html: str) -> list[tuple[str, int, int | None, int | None]]:
+    """The page's container and its size, then each path with text outside; these with digests of their text and of the article."""
+    runs = page_runs(html)
+    container, n = best_container(runs)
+    if container is None:
+        return []
+    outside: dict[str, list[str]] = {}
+    for path, text in runs:
+        if not _inside(path, container):
+            outside.setdefault(path, []).append(text)
+    texts = {path: " ".join("".join(parts).split()) for path, parts in outside.items()}
+    article = _digest(container_text(runs, container)) if any(texts.values()) else None
+    return [(container, n, None, None), *((path, 0, _digest(text), article) for path, text in texts.items() if text)]
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in text_chunks(batch, "text"):
-            votes = [best_container(page_runs(html)) for html in texts.to_pylist()]
-            yield pa.record_batch({"host": part.column("host"), "path": pa.array([p for p, _ in votes], pa.string()),
-                                   "weight": pa.array([n for _, n in votes], pa.int64())})
+            votes = [(host, *vote) for host, html in zip(part.column("host").to_pylist(), texts.to_pylist()) for vote in page_votes(html)]
+            columns = list(zip(*votes)) or [()] * 5
+            yield pa.record_batch({name: pa.array(column, kind) for name, column, kind in zip(
+                ("host", "path", "weight", "said", "article"), columns, (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))})
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, pages in text_chunks(batch, "text"):
             out = []
-            for html, path in zip(pages.to_pylist(), part.column("path").to_pylist()):
+            for html, path, frame in zip(pages.to_pylist(), part.column("path").to_pylist(), part.column("frame").to_pylist()):
                 runs = page_runs(html)
                 if path is None or not holds_enough(runs, path):
                     path = best_container(runs)[0]
-                out.append(container_text(runs, path))
+                out.append(container_text(runs, path, frozenset(frame or ())))
             yield pa.record_batch({"id": part.column("id"), "url": part.column("url"), "text": pa.array(out, pa.string())})
 
 
@@ -214,11 +249,14 @@ def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"),
                         F.col(html_column).alias("text"))
-    votes = rows.select("host", "text").mapInArrow(_votes, "host string, path string, weight long")
-    paths = (votes.where("path IS NOT NULL").groupBy("host", "path").agg(F.sum("weight").alias("weight"))
-             .groupBy("host").agg(F.max_by("path", F.struct("weight", "path")).alias("path")))
+    votes = rows.select("host", "text").mapInArrow(_votes, "host string, path string, weight long, said long, article long")
+    repeated = ((F.count("said") >= FRAME_PAGES) & (F.min("said") == F.max("said")) & (F.min("article") < F.max("article")))
+    paths = (votes.groupBy("host", "path").agg(F.sum("weight").alias("weight"), repeated.alias("repeated"))
+             .groupBy("host").agg(F.max_by("path", F.struct("weight", "path")).alias("path"),
+                                  F.collect_list(F.when(F.col("repeated"), F.col("path"))).alias("frame")))
     kind = dict(rows.dtypes)["id"]
-    texts = rows.join(paths, "host", "left").select("id", "url", "path", "text").mapInArrow(_texts, f"id {kind}, url string, text string")
+    texts = rows.join(paths, "host", "left").select("id", "url", "path", "frame", "text").mapInArrow(
+        _texts, f"id {kind}, url string, text string")
     return texts.select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text", F.length("text").cast("long").alias("n_chars"))
 
 
