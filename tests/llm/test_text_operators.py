@@ -103,6 +103,19 @@ def test_licences(spark):
     assert (rows[3].labels, rows[3].score, rows[4].labels, rows[5].n_words) == ("gpl-3", 1.0, "", 0)
 
 
+def test_wrapped_licence_notices(spark):
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public{0}License, v. 2.0. If a copy of the MPL was not distributed"
+    bsd = "Redistribution and use in source and binary forms, with or without{0}modification, are permitted provided that"
+    gpl = "This program is licensed under the GNU General{0}Public License, version 3."
+    sa = "This work is licensed{0}under CC BY-SA 4.0."
+    notices = [(text.format(wrap), label) for text, label in ((mpl, "mpl-2"), (bsd, "bsd"), (gpl, "gpl-3"), (sa, "cc-by-sa"))
+               for wrap in (" ", "\n", "\r\n * ")]
+    notices += [(bsd.format(" ").replace(" ", "\n"), "bsd"), ("Licensed under terms.\n" + prose(1, 200) + "\nThe GNU General Public License, version 3.", "")]
+    texts = [prose(i, 37 * i) + "\n" + text + "\n" + prose(i + 50, 90) for i, (text, _) in enumerate(notices)]
+    got = {r.doc_id: r.labels for r in licenses.find_licenses(documents(spark, list(enumerate(texts)))).collect()}
+    assert got == {i: label for i, (_, label) in enumerate(notices)}
+
+
 def test_rules_equal_a_count_by_hand(spark):
     texts = odd_texts() + ["a b c a b c d", "x x x x x", prose(9, 200)]
     for r in quality_rules.apply_rules(documents(spark, list(enumerate(texts)))).collect():

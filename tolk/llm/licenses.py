@@ -1,7 +1,8 @@
 """Licence notices in texts: exact phrases, and an exact set-similarity join with notice templates.
 
-Texts are cut into blocks (lines and sentences). A block carries a template's label if it contains
-at least ``CONTAINMENT`` of the template's words, in any order. The join is exact: words are ordered
+Texts are cut into blocks: lines and sentences, and overlapping stretches of words that run on over
+line breaks and full stops, as notices are wrapped and hold abbreviations. A block carries a
+template's label if it contains at least ``CONTAINMENT`` of the template's words, in any order. The join is exact: words are ordered
 by how many documents hold them, rarest first; a block that contains enough of a template shares
 one of the template's first words with it, and the places of the shared word bound how much more
 the two can have in common. Only what passes these filters is compared in full. All of it is
@@ -90,11 +91,17 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     sets = {label: set(text.split()) for label, text in templates.items()}
     vocabulary = sorted(set().union(*sets.values()))
     least = min(math.ceil(containment * len(words) - 1e-9) for words in sets.values())
-    known = lambda text: F.array_distinct(F.filter(F.split(_lower(text), _NOT_WORD), lambda w: w.isin(*vocabulary)))
+    span = 2 * max(len(text.split()) for text in templates.values())  # so many words in a row always share a stretch
+    of_templates = lambda words: F.array_distinct(F.filter(words, lambda w: w.isin(*vocabulary)))
+    known = lambda text: of_templates(F.split(_lower(text), _NOT_WORD))
+    stretches = lambda words: F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - span + 1, F.lit(1)), F.lit(span)),
+                                          lambda start: of_templates(F.slice(words, start, 2 * span)))
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias(id_column), text.alias("_text"))
     text = F.col("_text")
-    blocks = F.filter(F.transform(F.split(text, _BLOCK_END), known), lambda words: F.size(words) >= least)
+    blocks = F.concat(F.transform(F.split(text, _BLOCK_END), known),
+                      let(F.filter(F.split(_lower(text), _NOT_WORD), lambda w: w != ""), stretches))
+    blocks = F.filter(blocks, lambda words: F.size(words) >= least)
     rows = stored(rows.select("row", id_column, F.size(F.filter(F.split(text, _NOT_WORD), lambda w: w != "")).cast("long").alias("n_words"),
                               _phrase_places(text, phrases).alias("places"), known(text).alias("vocabulary"), blocks.alias("blocks")))
 
