@@ -150,6 +150,17 @@ def test_languages_are_told_from_text_though_some_declare_another(spark):
     assert not got[900].kept and got[901].language is None
 
 
+def test_texts_in_unknown_languages_are_not_kept(spark):
+    rows = [(i, prose(i, 40, GERMAN if i % 2 else ENGLISH), ("en", "de")[i % 2]) for i in range(200)]
+    unknown = ["Nel mezzo del cammin di nostra vita mi ritrovai per una selva oscura che la diritta via era smarrita",
+               "Все люди рождаются свободными и равными в своем достоинстве и правах", "xqzv kjwp qwrt zxcv bnmk lkjh gfds qpwo eiru tyal skdj fhgz"]
+    mixed = prose(900, 60) + " " + prose(901, 40, GERMAN)
+    rows += [(300 + i, text, declared) for i, text in enumerate(unknown) for declared in ("en", None)] + [(400, mixed, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {(r.doc_id, r.language, r.kept) for r in language.identify_languages(docs, declared=F.col("lang")).collect()}
+    assert got == {(i, ("en", "de")[i % 2], True) for i in range(200)} | {(300 + i, "other", False) for i in range(3)} | {(400, "en", True)}
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
     path, texts = folder("byte_bpe_50k.json"), odd_texts() + ["<|endoftext|> x", "naïve  日本 😀\r\n"]

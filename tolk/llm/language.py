@@ -1,7 +1,7 @@
 """Language identification that fuses text with declared language, address suffix and host.
 
 Texts give each language a likelihood from byte trigrams, counted over all rows that declare the
-language. A declared language, an address suffix and a host are further evidence: how often each
+language. Texts whose trigrams are unusual in every language count as another, unknown one. A declared language, an address suffix and a host are further evidence: how often each
 goes with which language of the texts is counted over all rows by grouped aggregation. A host's
 shares are smoothed towards those of its domain, and these towards the shares of all rows, so a
 host with few pages says little by itself.
@@ -21,6 +21,10 @@ from tolk.llm.shingles import string_bytes
 
 BINS = 1 << 13
 LANGUAGES = ("en", "fr", "de", "es")
+# Stands for all languages but the known ones, and for letters without sense.
+OTHER = "other"
+# Log weight of every trigram in a language that no row declares, so that it never wins.
+UNTAUGHT = -30.0
 # Neighbouring trigrams share bytes: a text counts as this share of its trigrams.
 INDEPENDENT = 0.3
 # Rows of the wider group that are added to the counts of a host, a domain or a value.
@@ -56,18 +60,38 @@ def _trigram_counts(languages: Sequence[str]):
     return run
 
 
-def _likelihoods(weights: np.ndarray):
-    """Log likelihood of each text in each language, relative to the best one."""
+def _least_fit(counts: np.ndarray, weights: np.ndarray) -> float:
+    """The log weight per trigram, in whichever language it fits best, below which a text is in none of them.
+
+    It lies halfway between what texts reach in the known languages and what the texts of one language
+    reach in the others, as a related unknown language would.
+    """
+    taught = np.nonzero(counts.sum(axis=1))[0]
+    if not len(taught):
+        return UNTAUGHT
+    shares = counts[taught] / counts[taught].sum(axis=1, keepdims=True)
+    best = weights.max(axis=0)
+    strange = [best.mean()]  # trigrams at random
+    if len(taught) > 1:
+        strange += [share @ np.delete(weights, k, axis=0).max(axis=0) for k, share in zip(taught, shares)]
+    return float(((shares @ best).min() + max(strange)) / 2)
+
+
+def _likelihoods(weights: np.ndarray, least_fit: float):
+    """Log likelihood of each text in each language and in an unknown one, relative to the best one."""
+    best = weights.max(axis=0)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_chunks(batch, "text"):
                 bins, counted, rows = _trigrams(texts)
                 at = np.concatenate([[0], np.cumsum(counted)])[rows]
                 bins = bins[counted]
-                fit = np.empty((len(texts), len(weights)))
-                for k, weight in enumerate(weights):
+                fit = np.empty((len(texts), len(weights) + 1))
+                for k, weight in enumerate([*weights, least_fit - best]):
                     total = np.concatenate([[0.0], np.cumsum(weight[bins])])
                     fit[:, k] = total[at[1:]] - total[at[:-1]]
+                fit[:, -1] += fit[:, :-1].max(axis=1)
                 fit = INDEPENDENT * (fit - fit.max(axis=1, keepdims=True))
                 flat = pa.FixedSizeListArray.from_arrays(pa.array(fit.ravel()), fit.shape[1]).cast(pa.list_(pa.float64()))
                 yield pa.record_batch({**{c: part.column(c) for c in ("id", "declared", "suffix", "domain", "host")},
@@ -100,7 +124,8 @@ def identify_languages(docs: DataFrame, id_column: str = "doc_id", text_column:
     ``declared``, ``suffix``, ``domain`` and ``host`` are text expressions over ``docs``; null or missing
     ones are no evidence. ``declared`` codes count by their first two letters and also tell which rows
     teach which language. ``kept`` is false if the text has no letters (``language`` is then null and
-    ``confidence`` 0) or no language reaches the probability ``least``. Ids may be null or repeat.
+    ``confidence`` 0), if it is in none of the ``languages`` (``language`` is then "other") or if no language
+    reaches the probability ``least``. Ids may be null or repeat.
     """
     languages, none = list(languages), F.lit(None).cast("string")
     text = lambda c: none if c is None else c.cast("string")
@@ -112,10 +137,12 @@ def identify_languages(docs: DataFrame, id_column: str = "doc_id", text_column:
     for r in trained.groupBy("language", "bin").agg(F.sum("n").alias("n")).collect():  # languages * BINS at most
         counts[r["language"], r["bin"]] = r["n"]
     weights = np.log((counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * BINS))
+    weights[counts.sum(axis=1) == 0] = UNTAUGHT
 
     kind = dict(rows.dtypes)["id"]
-    fits = stored(rows.mapInArrow(_likelihoods(weights), f"id {kind}, declared string, suffix string, domain string, "
+    fits = stored(rows.mapInArrow(_likelihoods(weights, _least_fit(counts, weights)), f"id {kind}, declared string, suffix string, domain string, "
                                   "host string, letters long, fit array<double>, seen int"))
+    languages.append(OTHER)
     n = len(languages)
     overall = fits.where("letters > 0").agg(*[F.count_if(F.col("seen") == k) for k in range(n)]).first()
     base = (np.array(overall, float) + 1) / (sum(overall) + n)
@@ -137,7 +164,7 @@ def identify_languages(docs: DataFrame, id_column: str = "doc_id", text_column:
     seen = F.col("letters") > 0
     return (out.select(F.col("id").alias(id_column), F.when(seen, F.element_at(F.array(*map(F.lit, languages)), best)).alias("language"),
                        F.when(seen, sure).otherwise(0.0).alias("confidence"))
-            .withColumn("kept", F.col("confidence") >= least))
+            .withColumn("kept", (F.col("confidence") >= least) & (F.coalesce("language", F.lit(OTHER)) != OTHER)))
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
