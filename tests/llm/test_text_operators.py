@@ -161,6 +161,27 @@ def test_texts_in_unknown_languages_are_not_kept(spark):
     assert got == {(i, ("en", "de")[i % 2], True) for i in range(200)} | {(300 + i, "other", False) for i in range(3)} | {(400, "en", True)}
 
 
+def test_page_languages_use_markup_address_suffix_domain_and_host(spark):
+    page, rows = "<html lang='{}'><body><p>{}</p></body></html>", []
+    for i in range(200):
+        lang, words, domain = (("en", ENGLISH, "sample.uk"), ("de", GERMAN, "beispiel.de"))[i % 2]
+        rows.append((i, f"https://h{i % 6}.{domain}/{i}", page.format(lang, prose(i, 40, words))))
+    rows += [(900, "https://new.sample.uk/", page.format("", "in")), (901, "https://new.beispiel.de/", page.format("", "in")),
+             (902, "https://plain.example/", page.format("en-GB", "in")), (903, "https://plain.example/", page.format("de-AT", "in"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    docs = pages.join(web_text.extract_pages(pages).select("page_id", "text"), "page_id")
+    part = lambda column, pattern: F.nullif(F.regexp_extract(column, pattern, 1), F.lit(""))
+    signs = {"declared": part("html", "<html lang='([^']*)'"), "host": part("url", "//([^/]+)"),
+             "domain": part("url", r"//(?:[^/]*\.)?([^/.]+\.[^/.]+)/"), "suffix": part("url", r"//[^/]*\.([^/.]+)/")}
+    told = lambda *names: {r.page_id: r.language for r in language.identify_languages(
+        docs, "page_id", **{"declared": signs["declared"], **{n: signs[n] for n in names}}).where("page_id >= 900").collect()}
+    whole = {900: "en", 901: "de", 902: "en", 903: "de"}
+    assert told("host", "domain", "suffix") == whole
+    assert told("host", "domain") == told("suffix") == whole
+    alone = told("host")  # a new host says nothing without its domain
+    assert alone[900] == alone[901]
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
     path, texts = folder("byte_bpe_50k.json"), odd_texts() + ["<|endoftext|> x", "naïve  日本 😀\r\n"]

@@ -39,7 +39,11 @@ def _trigrams(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     letter = ((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 128)
     code = np.where(letter, np.where(data < 128, data | 32, data), 32).astype(np.uint32)
     code = np.concatenate([code, np.full(2, 32, np.uint32)])
-    bins = ((code[:-2] * 0x9E3779B1 + code[1:-1] * 0x85EBCA6B + code[2:] * 0xC2B2AE35) & 0xFFFFFFFF).astype(np.uint32) >> np.uint32(19)
+    second, third = code[1:-1].copy(), code[2:].copy()
+    last = rows[1:][np.diff(rows) > 0] - 1  # the next text is no part of a text's last trigrams
+    second[last] = third[last[last > 0] - 1] = 32
+    third[second == 32] = 32  # a word's end is the same before any word
+    bins = ((code[:-2] * 0x9E3779B1 + second * 0x85EBCA6B + third * 0xC2B2AE35) & 0xFFFFFFFF).astype(np.uint32) >> np.uint32(19)
     return bins, letter, rows
 
 
