@@ -17,10 +17,10 @@ from tolk.plans.base import latest_referrals as latest_referrals_of
 from tolk.plans import discharges as dis
 from tolk.plans import interpreters as interp
 from tolk.plans import outcomes as out
-from tolk.plans import appointments, pathways, profiles, tiles
+from tolk.plans import appointments, episodes, late_appointments, pathways, profiles, release, tiles, wait_certainty
 from tolk.plans import top_languages as top
 from tolk.plans import waits
-from tolk.sinks import refresh, state, tables
+from tolk.sinks import refresh, revisions, state, tables
 from tolk.sources import ingest
 from tolk.streaming import streams
 from tolk.sources.tables import load_sources
@@ -254,6 +254,28 @@ def recovery_trend_by_cohort(spark: SparkSession, location: str) -> DataFrame:
     return out.recovery_trend_by_cohort(load_sources(spark, location), all_months())
 
 
+def interpreter_presence_restated(spark: SparkSession, location: str) -> DataFrame:
+    """Store what became of each late appointment; return interpreter presence with those that can be placed."""
+    src = load_sources(spark, location)
+    late = _stored_run(spark, "interpreter_presence_restated", location, late_appointments.late_appointments(src))
+    return late_appointments.restated_presence(src, late)
+
+
+def care_episodes(spark: SparkSession, location: str) -> DataFrame:
+    """Episodes of care per person, split at breaks of more than 90 days, each with its own wait."""
+    return episodes.care_episodes(load_sources(spark, location))
+
+
+def wait_gap_certainty(spark: SparkSession, location: str) -> DataFrame:
+    """Per provider, how much longer people preferring another language wait, with a 95 % interval."""
+    return wait_certainty.wait_gaps(load_sources(spark, location))
+
+
+def released_referral_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Referrals per month, provider and language with totals, safe for publication."""
+    return release.released_referral_counts(load_sources(spark, location), all_months())
+
+
 # Window and publishing -----------------------------------------------------------------------
 
 def reporting_window(spark: SparkSession, location: str) -> DataFrame:
@@ -266,57 +288,78 @@ def _fresh_root(spark: SparkSession, job: str, location: str) -> str:
     return f"{refresh.reports_root(spark, job, location)}/run={uuid.uuid4().hex}"
 
 
-def retract_latest_month(spark: SparkSession, location: str) -> DataFrame:
-    """Store the published top-languages rows, delete their newest month, return the stored table."""
+def retract_latest_month(spark: SparkSession, location: str, reports: str | None = None) -> DataFrame:
+    """Delete the newest month of the stored top-languages rows; return the stored table.
+
+    This and the following jobs work on the report tables in the folder ``reports``, so that they can
+    follow one another on the same tables. Without it each job keeps tables of its own.
+    """
     src = load_sources(spark, location, with_published=True)
-    table = tables.ReportTable(spark, _fresh_root(spark, "retract_latest_month", location), refresh.TOP_LANGUAGES,
+    table = tables.ReportTable(spark, reports or _fresh_root(spark, "retract_latest_month", location), refresh.TOP_LANGUAGES,
                                src.published_top20.schema)
     table.seed(src.published_top20)
     table.retract_latest_month()
     return table.read()
 
 
-def retract_all_reports(spark: SparkSession, location: str) -> DataFrame:
-    """Store the history of all five reports and delete the newest month of each; return what went."""
+def retract_all_reports(spark: SparkSession, location: str, reports: str | None = None) -> DataFrame:
+    """Delete the newest month of each of the five reports; return what went.
+
+    Without ``reports``, the tables first get the published rows and the history of the others.
+    """
     src = load_sources(spark, location, with_published=True)
-    stored = refresh.store_histories(src, _fresh_root(spark, "retract_all_reports", location))
+    stored = (refresh.stored_reports(src, reports) if reports else
+              refresh.store_histories(src, _fresh_root(spark, "retract_all_reports", location)))
     return refresh.retract_reports(stored)
 
 
-def monthly_refresh(spark: SparkSession, location: str, offset: int = 0, lookback: int = 1) -> DataFrame:
+def monthly_refresh(spark: SparkSession, location: str, offset: int = 0, lookback: int = 1, reports: str | None = None) -> DataFrame:
     """Run the monthly refresh of all five reports; return the stored top-languages table."""
     src = load_sources(spark, location, with_published=True)
-    root = refresh.reports_root(spark, "monthly_refresh", location)
+    root = reports or refresh.reports_root(spark, "monthly_refresh", location)
     return refresh.monthly_refresh(src, root, offset, lookback)[refresh.TOP_LANGUAGES].read()
 
 
-def publish_chosen_window(spark: SparkSession, location: str, offset: int = -2, lookback: int = 2) -> DataFrame:
+def publish_chosen_window(spark: SparkSession, location: str, offset: int = -2, lookback: int = 2,
+                          reports: str | None = None) -> DataFrame:
     """Publish all five reports for an earlier stretch of months; return every stored value."""
     src = load_sources(spark, location, with_published=True)
-    root = refresh.reports_root(spark, "publish_chosen_window", location)
+    root = reports or refresh.reports_root(spark, "publish_chosen_window", location)
     return refresh.report_values(refresh.monthly_refresh(src, root, offset, lookback))
 
 
-def refresh_prior_window(spark: SparkSession, location: str) -> DataFrame:
+def refresh_prior_window(spark: SparkSession, location: str, reports: str | None = None) -> DataFrame:
     """Re-publish top languages one month back (offset -1); return the stored table."""
     src = load_sources(spark, location, with_published=True)
-    root = refresh.reports_root(spark, "refresh_prior_window", location)
+    root = reports or refresh.reports_root(spark, "refresh_prior_window", location)
     return refresh.monthly_refresh(src, root, offset=-1,
                                    names=[refresh.TOP_LANGUAGES])[refresh.TOP_LANGUAGES].read()
 
 
-def replay_monthly_refreshes(spark: SparkSession, location: str) -> DataFrame:
+def replay_monthly_refreshes(spark: SparkSession, location: str, reports: str | None = None) -> DataFrame:
     """Rebuild the stored top-languages table by replaying every monthly refresh in order."""
     src = load_sources(spark, location, with_published=True)
-    root = refresh.reports_root(spark, "replay_monthly_refreshes", location)
+    root = reports or refresh.reports_root(spark, "replay_monthly_refreshes", location)
     return refresh.replay_refreshes(src, root)[refresh.TOP_LANGUAGES].read()
 
 
-def catch_up_all_reports(spark: SparkSession, location: str) -> DataFrame:
+def catch_up_all_reports(spark: SparkSession, location: str, reports: str | None = None) -> DataFrame:
     """Fill every report table up to the newest month; return stored months and row counts."""
     src = load_sources(spark, location, with_published=True)
-    root = refresh.reports_root(spark, "catch_up_all_reports", location)
-    return refresh.catch_up(src, root)
+    root = reports or refresh.reports_root(spark, "catch_up_all_reports", location)
+    return refresh.stored_months(refresh.catch_up(src, root))
+
+
+def shared_report_tables(spark: SparkSession, location: str) -> DataFrame:
+    """The monthly routine on one set of tables: refresh, retract, catch up, refresh; the tables after each step."""
+    src = load_sources(spark, location, with_published=True)
+    return refresh.monthly_routine(src, _fresh_root(spark, "shared_report_tables", location))
+
+
+def refresh_after_resubmission(spark: SparkSession, location: str) -> DataFrame:
+    """Store the reports as first delivered, follow all resubmissions, and return the figures that changed."""
+    src = load_sources(spark, location)
+    return revisions.restated_figures(src, _fresh_root(spark, "refresh_after_resubmission", location))
 
 
 # Data quality --------------------------------------------------------------------------------

@@ -19,24 +19,31 @@ from tolk.plans.sql_views import ALL_MONTHS, IN_WINDOW, REPORTED_END_CODES_SQL,
 from tolk.sources.tables import Sources
 
 
-def pathway_language_majority(src: Sources, pathways: DataFrame | None = None) -> DataFrame:
-    """Per pathway, whether most attended treatment appointments were in the preferred language.
+VOTE = ["pathway_id", "contact_id", "contact_date", "preferred_lang", "treatment_lang"]
 
-    Current appointments of any month (the use flag is not consulted), with the person of the
-    appointment row; both codes must resolve in the lookup and the names are compared. Distinct
-    (pathway, contact, date, names) rows vote; a tie goes to 'Not Preferred Language', the
-    smaller label. ``pathways`` limits the vote to the pathway ids in it; each
-    keeps all its appointments, so their labels do not change.
+
+def language_votes(src: Sources, pathways: DataFrame | None = None) -> DataFrame:
+    """Both language names of each current attended treatment appointment, repeats included.
+
+    Appointments of any month (the use flag is not consulted), with the person of the appointment
+    row; both codes must resolve in the lookup. ``pathways`` limits them to the pathway ids in it.
     """
     contacts = attended_treatment_contacts(src)
     if pathways is not None:
         contacts = contacts.join(pathways, "pathway_id", "left_semi")
     rows = attach_person(contacts, src.person_n)
     rows = lookup_language(rows, src.languages_lookup, "preferred_code", "preferred_lang", "inner")
-    rows = lookup_language(rows, src.languages_lookup, "treatment_code", "treatment_lang", "inner")
-    votes = (rows.select("pathway_id", "contact_id", "contact_date", "preferred_lang",
-                         "treatment_lang").distinct()
-             .withColumn("label", C.match_label("preferred_lang", "treatment_lang")))
+    return lookup_language(rows, src.languages_lookup, "treatment_code", "treatment_lang", "inner").select(VOTE)
+
+
+def pathway_language_majority(src: Sources, pathways: DataFrame | None = None) -> DataFrame:
+    """Per pathway, whether most attended treatment appointments were in the preferred language.
+
+    The distinct ``language_votes`` count, and names are compared; a tie goes to 'Not Preferred
+    Language', the smaller label. ``pathways`` limits the vote to the pathway ids in it; each
+    keeps all its appointments, so their labels do not change.
+    """
+    votes = language_votes(src, pathways).distinct().withColumn("label", C.match_label("preferred_lang", "treatment_lang"))
     return majority_label(votes, "pathway_id", "label", "contacts",
                           labels=[C.PREFERRED_LABEL, C.NOT_PREFERRED_LABEL])
 
@@ -53,21 +60,24 @@ def attach_majority_label(df: DataFrame, labels: DataFrame) -> DataFrame:
                    "pathway_id", "inner")
 
 
-def labelled_discharges(src: Sources, window: ReportWindow,
-                        by: Sequence[str] = ()) -> DataFrame:
+def labelled_discharges(src: Sources, window: ReportWindow, by: Sequence[str] = (),
+                        labels: DataFrame | None = None) -> DataFrame:
     """Distinct (month, pathway, majority label, end code) of reported discharges.
 
-    For a bounded window only the discharged pathways vote.
+    ``labels`` gives the majority labels if they are known. Otherwise the pathways vote; for a
+    bounded window only the discharged ones.
     """
     found = discharges(src, window)
-    keys = None if window.everything else found.select("pathway_id")
-    labelled = attach_majority_label(found, pathway_language_majority(src, keys))
+    if labels is None:
+        labels = pathway_language_majority(src, None if window.everything else found.select("pathway_id"))
+    labelled = attach_majority_label(found, labels)
     return labelled.select(*by, "month", "pathway_id", "variable", "end_code").distinct()
 
 
-def discharge_reasons(src: Sources, window: ReportWindow, by: Sequence[str] = ()) -> DataFrame:
+def discharge_reasons(src: Sources, window: ReportWindow, by: Sequence[str] = (),
+                      labels: DataFrame | None = None) -> DataFrame:
     """Completed discharges per month (and ``by`` keys), majority label and end code."""
-    counts = (labelled_discharges(src, window, by)
+    counts = (labelled_discharges(src, window, by, labels)
               .groupBy(*by, "month", "variable", "end_code")
               .agg(F.count(F.lit(1)).alias("number_finishing_a_course_of_treatment")))
     level = [] if by else [with_level(counts)]

@@ -45,21 +45,26 @@ def window_pathways(src: Sources, window: ReportWindow | None) -> DataFrame | No
     return current_referrals(src, window).select("pathway_id")
 
 
-def treatment_contact_base(src: Sources, group: str = "cohort", by: Sequence[str] = (),
+def treatment_contact_rows(src: Sources, group: str = "cohort", by: Sequence[str] = (),
                            pathways: DataFrame | None = None) -> DataFrame:
-    """Distinct attended treatment appointments of current usable pathways, all history.
+    """Attended treatment appointments of current usable pathways, all history, repeats included.
 
     ``group`` is ``'cohort'`` ('en' or 'other' preferred code; null codes dropped) or
     ``'preferred_lang'`` (language name; unresolved codes dropped). ``by`` adds columns of the
-    joined rows (org_code, interpreter_code) to the distinct set.
+    joined rows (org_code, interpreter_code).
     """
     rows = referral_treatment_contacts(src, pathways=pathways)
     if group == "cohort":
         rows = rows.withColumn("cohort", C.cohort("preferred_code"))
     else:
         rows = with_preferred_name(rows, src, how="inner")
-    return (rows.where(F.col(group).isNotNull())
-            .select(group, *BASE_COLUMNS, *by).distinct())
+    return rows.where(F.col(group).isNotNull()).select(group, *BASE_COLUMNS, *by)
+
+
+def treatment_contact_base(src: Sources, group: str = "cohort", by: Sequence[str] = (),
+                           pathways: DataFrame | None = None) -> DataFrame:
+    """The distinct ``treatment_contact_rows``."""
+    return treatment_contact_rows(src, group, by, pathways).distinct()
 
 
 def numbered_contacts(src: Sources, group: str = "cohort", by: Sequence[str] = (),
@@ -89,13 +94,18 @@ def _reportable(df: DataFrame, window: ReportWindow) -> DataFrame:
 
 
 def average_waits(src: Sources, window: ReportWindow, by: Sequence[str] = ()) -> DataFrame:
-    """Rounded mean waits to first and second appointment, English against other languages.
+    """Rounded mean waits to first and second appointment, English against other languages."""
+    return mean_waits(numbered_contacts(src, by=by, window=window), window, by)
+
+
+def mean_waits(numbered: DataFrame, window: ReportWindow, by: Sequence[str] = ()) -> DataFrame:
+    """The average waits report from the pathways' numbered appointments.
 
     One aggregate computes the four series; a month (per ``by`` keys) appears only when it has
     English first appointments. The second-wait columns are the second mean minus the first,
     each rounded first.
     """
-    rows = _reportable(numbered_contacts(src, by=by, window=window), window)
+    rows = _reportable(numbered, window)
 
     def series(cohort: str, n: int):
         return F.when((F.col("cohort") == cohort) & (F.col("n") == n), F.col("wait_days"))

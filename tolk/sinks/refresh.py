@@ -142,12 +142,13 @@ def replay_refreshes(src: Sources, root: str, names: list[str] | None = None,
     return tables
 
 
-def catch_up(src: Sources, root: str, names: list[str] | None = None) -> DataFrame:
-    """Recompute every month that a report table lacks, in order; leave stored months untouched.
+def catch_up(src: Sources, root: str, names: list[str] | None = None) -> dict[str, ReportTable]:
+    """Compute every month that a report table lacks; leave the months it holds untouched.
 
     Months are looked for from the oldest to the newest reporting month, gaps between stored ones
-    included. The tables are independent, so they catch up side by side. Returns the stored months
-    and row counts of every table.
+    included. A month that was computed before and came out empty is not lacking; one that was taken
+    back is. Each report reads its inputs once for all of its months, and the independent tables catch
+    up side by side.
     """
     names = names or list(REPORTS)
     bounds = src.submission.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi")).first()
@@ -160,15 +161,18 @@ def catch_up(src: Sources, root: str, names: list[str] | None = None) -> DataFra
         table = report_table(src, root, name)
         if name == TOP_LANGUAGES and src.published_top20 is not None:
             table.seed(src.published_top20)
-        stored = set(table.months())
-        for month in expected:
-            if month not in stored:
-                window = ReportWindow(anchor=bounds["hi"].replace(year=month.year, month=month.month, day=1), first=month)
-                table.replace_months(REPORTS[name](src, window), [month])
+        missing = sorted(set(expected) - set(table.settled()))
+        if missing:
+            window = ReportWindow(anchor=bounds["hi"], first=missing[0])
+            table.replace_months(REPORTS[name](src, window), missing)
         return table
 
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        tables = dict(zip(names, pool.map(fill, names)))
+        return dict(zip(names, pool.map(fill, names)))
+
+
+def stored_months(tables: dict[str, ReportTable]) -> DataFrame:
+    """The stored months of every table with their row counts."""
     counts = [table.read().groupBy("month").agg(F.count("*").alias("rows"))
               .select(F.lit(name).alias("table_name"), "month", "rows") for name, table in tables.items()]
     return functools.reduce(DataFrame.unionByName, counts)
@@ -202,6 +206,31 @@ def store_histories(src: Sources, root: str) -> dict[str, ReportTable]:
     return tables
 
 
+def stored_reports(src: Sources, root: str) -> dict[str, ReportTable]:
+    """The five report tables under ``root`` as they stand; top languages starts from the published rows."""
+    tables = {name: report_table(src, root, name) for name in REPORTS}
+    if src.published_top20 is not None:
+        tables[TOP_LANGUAGES].seed(src.published_top20)
+    return tables
+
+
+def monthly_routine(src: Sources, root: str) -> DataFrame:
+    """Refresh, take back the newest months, catch up and refresh again, all on the tables under ``root``.
+
+    Returns what the five tables held after each ``step``, as ``report_values`` does.
+    """
+    def taken_back() -> dict[str, ReportTable]:
+        tables = stored_reports(src, root)
+        for table in tables.values():
+            table.retract_latest_month()
+        return tables
+
+    steps = [lambda: monthly_refresh(src, root), taken_back, lambda: catch_up(src, root), lambda: monthly_refresh(src, root)]
+    # Each state is written out before the next step replaces its files.
+    states = [materialize(report_values(step()).select(F.lit(k).alias("step"), "*")) for k, step in enumerate(steps, 1)]
+    return functools.reduce(DataFrame.unionByName, states)
+
+
 def retract_reports(tables: dict[str, ReportTable]) -> DataFrame:
     """Delete the newest month of each table; return what was removed and what is left."""
     rows = []
@@ -255,3 +284,52 @@ UNION ALL SELECT * FROM hist
 
 # Reference SQL: the stored top-languages table after replaying every monthly refresh.
 REPLAY_MONTHLY_REFRESHES_SQL = _replay_sql()
+
+
+# Number columns of each report, in the order of its table.
+MEASURES = {
+    "top_languages": ["count_referrals", "count_accessed", "count_finished", "count_recovery", "count_not_caseness"],
+    "average_waits": ["avg_wait_to_first_not_eng", "avg_wait_to_second_not_eng", "avg_wait_to_first_eng", "avg_wait_to_second_eng"],
+    "interpreter_presence": ["count"],
+    "discharge_reasons": ["number_finishing_a_course_of_treatment"],
+    "treatment_outcomes": outcomes.OUTCOME_COLUMNS,
+}
+
+
+def history_sql() -> dict[str, str]:
+    """SQL of every report over all months."""
+    return {"top_languages": top_languages.TOP_LANGUAGES_HISTORY_SQL, "average_waits": waits.AVERAGE_WAITS_HISTORY_SQL,
+            "interpreter_presence": interpreters.INTERPRETER_PRESENCE_HISTORY_SQL,
+            "discharge_reasons": discharges.DISCHARGE_REASONS_HISTORY_SQL,
+            "treatment_outcomes": outcomes.TREATMENT_OUTCOMES_HISTORY_SQL}
+
+
+def values_sql(reports: dict[str, str]) -> str:
+    """SQL of one row per report row and number column, for reports given as SQL."""
+    parts = []
+    for name, sql in reports.items():
+        code = "end_code" if name == "discharge_reasons" else "''"
+        numbers = ", ".join(f"CAST({c} AS DOUBLE)" for c in MEASURES[name])
+        parts.append(f"SELECT '{name}' AS report, month, {CATEGORIES[name]} AS category, {code} AS end_code, "
+                     f"unnest({MEASURES[name]}) AS measure, unnest([{numbers}]) AS value FROM ({sql})")
+    return "\nUNION ALL ".join(parts)
+
+
+def _monthly_routine_sql() -> str:
+    """Each step restates the table from the one before, the report's whole history ``h`` and the window ``w``."""
+    values = values_sql({**history_sql(), TOP_LANGUAGES: "SELECT * FROM published_top20"})
+    return f"""
+WITH h AS MATERIALIZED ({values_sql(history_sql())}),
+published AS (SELECT * FROM ({values}) WHERE report = 'top_languages'),
+w AS (SELECT CAST(max(period_start) - INTERVAL 1 MONTH AS DATE) AS first, max(period_start) AS anchor FROM submission),
+recent AS (SELECT h.* FROM h, w WHERE month BETWEEN first AND anchor),
+s1 AS MATERIALIZED (SELECT published.* FROM published, w WHERE month NOT BETWEEN first AND anchor UNION ALL FROM recent),
+s2 AS MATERIALIZED (SELECT * FROM s1 WHERE month < (SELECT max(month) FROM s1 n WHERE n.report = s1.report)),
+s3 AS MATERIALIZED (FROM s2 UNION ALL SELECT * FROM h WHERE (report, month) NOT IN (SELECT (report, month) FROM s2)),
+s4 AS (SELECT s3.* FROM s3, w WHERE month NOT BETWEEN first AND anchor UNION ALL FROM recent)
+SELECT 1 AS step, * FROM s1 UNION ALL SELECT 2, * FROM s2 UNION ALL SELECT 3, * FROM s3 UNION ALL SELECT 4, * FROM s4
+"""
+
+
+# Reference SQL: the five report tables after each step of the monthly routine.
+SHARED_REPORT_TABLES_SQL = _monthly_routine_sql()

@@ -9,8 +9,6 @@ the same replacement again gives the same table.
 from __future__ import annotations
 
 import datetime as dt
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -21,7 +19,16 @@ from pyspark.sql import types as T
 from tolk.session import checkpoint_dir
 
 PRESENT = "_present"
-BUCKET = "_bucket"
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet rows under ``path``; none if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 class PartitionTable:
@@ -34,22 +41,25 @@ class PartitionTable:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        try:
-            rows = self.spark.read.schema(self._stored).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            rows = self.spark.createDataFrame([], self._stored)
-        return rows.where(PRESENT).select(*self.schema.fieldNames())
-
-    def replace(self, df: DataFrame, values: Sequence) -> None:
-        """Make the partitions ``values`` equal to the rows of ``df`` in them; leave all others alone."""
+        return read_stored(self.spark, self.path, self._stored).where(PRESENT).select(*self.schema.fieldNames())
+
+    def settled(self) -> list:
+        """Partitions that hold what was last computed for them, even if that was nothing."""
+        rows = read_stored(self.spark, self.path, self._stored).where(F.col(PRESENT).isNotNull())
+        return sorted(r[0] for r in rows.select(self.by).distinct().collect())
+
+    def replace(self, df: DataFrame, values: Sequence, settled: bool = True) -> None:
+        """Make the partitions ``values`` equal to the rows of ``df`` in them; leave all others alone.
+
+        Without ``settled`` the partitions count as still to be computed.
+        """
         if not values:
             return
         marks = self.spark.createDataFrame([(v,) for v in values], T.StructType([self.schema[self.by]]))
+        mark = F.lit(False if settled else None).cast("boolean")
         rows = (df.select(*self.schema.fieldNames()).where(F.col(self.by).isin(list(values))).withColumn(PRESENT, F.lit(True))
-                .unionByName(marks.withColumn(PRESENT, F.lit(False)), allowMissingColumns=True))
-        (rows.repartition(self.by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .unionByName(marks.withColumn(PRESENT, mark), allowMissingColumns=True))
+        (rows.hint("rebalance", F.col(self.by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.by).parquet(self.path))
 
 
@@ -69,42 +79,18 @@ class ReportTable(PartitionTable):
         self.replace(df, months)
 
     def seed(self, df: DataFrame) -> None:
-        """Fill the table with existing rows, if it holds none yet."""
-        if self.read().isEmpty():
+        """Fill the table with existing rows, if nothing was stored in it yet."""
+        if read_stored(self.spark, self.path, self._stored).isEmpty():
             self.replace(df, sorted(r["month"] for r in df.select("month").distinct().collect() if r["month"]))
 
     def retract_latest_month(self) -> dt.date | None:
         """Delete the newest stored month; returns it, or None if the table is empty."""
         newest = self.read().agg(F.max("month")).first()[0]
         if newest is not None:
-            self.replace(self.read().limit(0), [newest])
+            self.replace(self.read().limit(0), [newest], settled=False)
         return newest
 
 
-class KeyedTable:
-    """Rows found by ``keys``, in hash buckets; a change rewrites only the buckets that it touches."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int = 16):
-        self.schema, self.keys, self.buckets = schema, list(keys), buckets
-        self._table = PartitionTable(spark, path, T.StructType([*schema, T.StructField(BUCKET, T.IntegerType())]), BUCKET)
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
-
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        return self._table.read().drop(BUCKET)
-
-    def replace_keys(self, df: DataFrame, gone: DataFrame) -> None:
-        """Put ``df`` in the place of all stored rows whose keys are in ``gone``. Doing it again changes nothing."""
-        gone = materialize(self._bucketed(gone.select(*self.keys).distinct()))
-        touched = [r[BUCKET] for r in gone.select(BUCKET).distinct().collect()]
-        stored = self._table.read().where(F.col(BUCKET).isin(touched))
-        same = functools.reduce(operator.and_, [stored[k].eqNullSafe(gone[k]) for k in self.keys])
-        rows = stored.join(gone, same, "left_anti").unionByName(self._bucketed(df.select(*self.schema.fieldNames())))
-        self._table.replace(materialize(rows), touched)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
