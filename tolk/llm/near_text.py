@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tolk.llm.common import read_table, stored, text_chunks
 from tolk.llm.components import connected_components
 from tolk.llm.shingles import mix, shingle_sets
+from tolk.operators.snapshot import bounded_broadcast
 
 BUCKETS = 256
 BANDS, BAND_REGISTERS = 42, 6
@@ -232,14 +233,17 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     bands = single.mapInArrow(_bands, "key long, id long")
     pivots = bands.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").select("key", "a")
-    shared = bands.join(pivots, "key").where("id > a").groupBy("a", "id").agg(F.count("*").alias("shared"))
+    bands = stored(bands.join(pivots, "key"))  # most bands are no other set's, and play no further part
+    close = stored(bands.select("id").distinct())
+    texts = stored(texts.join(bounded_broadcast(close), "id", "left_semi"))
+    shared = bands.where("id > a").groupBy("a", "id").agg(F.count("*").alias("shared"))
     best = stored(shared.groupBy("id").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("of")))
     alone = best.select("of", F.col("of").alias("id")).distinct()
     component = connected_components(_confirm(best, alone, texts, words, percent))
 
-    members = stored(single.join(component, single.id == component.node, "left")
+    members = stored(close.join(component, close.id == component.node, "left")
                      .select("id", F.coalesce("component", "id").alias("of")))
-    undecided = stored(_undecided(bands, single, members, percent))
+    undecided = stored(_undecided(bands.select("key", "id"), single, members, percent))
     if not undecided.isEmpty():
         known = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
         component = connected_components(known.unionByName(_confirm(undecided, members, texts, words, percent)))
