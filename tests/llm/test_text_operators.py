@@ -80,7 +80,8 @@ def test_near_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((12, 16))
     x = np.concatenate([centres + s * rng.standard_normal((12, 16)) for s in (0, 0, 0.1, 0.3, 0.4, 0.5)])
-    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    size = np.where(np.arange(len(x)) % 5 == 0, 1e200, np.where(np.arange(len(x)) % 5 == 1, 1e-200, 1))
+    rows = [(i, v.tolist()) for i, v in enumerate(x * size[:, None])]
     odd = [(900, None), (901, []), (902, [0.0] * 16), (903, [float("nan")] * 16), (904, [1.0, None] * 8), (905, [1.0, 2.0])]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>").withColumns({c: F.lit(1) for c in CLASHING})
     got = {r.vec_id: r for r in near_vectors.near_vector_groups(frame, block=20).collect()}
@@ -93,6 +94,25 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.2, 0.36, 3.0])
+def test_tree_walks_equal_all_pairs(spread):
+    """Vectors in narrow, wide and no clusters, within one tree and between two."""
+    rng = np.random.default_rng(2)
+    centres = rng.standard_normal((9, 32))
+    x = near_vectors.unit_rows(centres[rng.integers(0, 9, 1500)] + spread * rng.standard_normal((1500, 32)) + 1e-12 * rng.standard_normal((1500, 32)))
+    weights = rng.integers(1, 4, 1500)
+    a, b = near_vectors.CoverTree(x[:800]), near_vectors.CoverTree(x[800:])
+    for left, right, w, v in ((a, b, weights[:800], weights[800:]), (a, a, weights[:800], weights[:800])):
+        links = near_vectors.Links(left, right, w, v)
+        near_vectors.Walk(left, right, links, 0.9)
+        linked = left.x @ right.x.T >= 0.9
+        if left is right:
+            np.fill_diagonal(linked, False)
+            assert (links.count_a + links.count_b == linked @ w[left.order]).all()
+        else:
+            assert (links.count_a == linked @ v[right.order]).all() and (links.count_b == w[left.order] @ linked).all()
+
+
 def test_licences(spark):
     texts = ["Released UNDER the\nMIT-License. under the mit license", "Apache License, Version 2.0", "This is licensed\nunder cc by nc",
              "This work is licensed under the GNU General Public License, version 3.", "the license of the city of mit", None, ""]

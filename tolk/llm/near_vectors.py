@@ -2,10 +2,10 @@
 
 On unit vectors a cosine bound is a distance bound. Vectors are dealt into cells around anchors, and
 cells into blocks of bounded size. Each block gets a cover tree: nested nodes whose radii halve
-from level to level, each with a centre and the radius that covers its vectors. Two trees are then
-walked together. A pair of nodes is dropped if their centres are too far apart for any link, counted
+from level to level, each with a centre and the radius that covers its vectors. Trees are built once
+and walked in pairs. Two nodes are dropped if their centres are too far apart for any link, counted
 as a whole if they are so near that all their vectors are linked, and otherwise opened. What is left
-are single vectors, whose cosine is taken exactly in double precision.
+are vectors of small nodes, whose cosine is taken exactly in double precision.
 
 Cells, then blocks, then nodes are all pruned by their covering radii. Equal vectors are handled as
 one with a weight, so copies don't multiply the work.
@@ -13,7 +13,9 @@ one with a weight, so copies don't multiply the work.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+import pickle
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +26,15 @@ from tolk.llm.common import read_table, stored
 from tolk.llm.components import connected_components
 
 BLOCK = 4096
+# Blocks on each side of a tile, about.
+TILE = 4
 MOST_ANCHORS = 1024
 # Distances this near to a bound are not trusted to prune or accept.
 SLACK = 1e-7
+# Error of a cosine in single precision, with room to spare.
+ROUGH = 1e-4
 # A node with so few vectors isn't divided any more.
-LEAF = 8
+LEAF = 64
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -49,7 +55,18 @@ class CoverTree:
         self._grow(x, 0, len(x), 2.0)
         self.x = x[self.order]
         self.start, self.end = (np.array([n[k] for n in self.nodes]) for k in (0, 1))
-        self.radius = np.array([n[2] for n in self.nodes])
+        self.size, self.radius = self.end - self.start, np.array([n[2] for n in self.nodes])
+        self.leaf = np.array([c is None for c in self.children])
+
+    def rows(self, nodes: Sequence[int]) -> np.ndarray:
+        """The rows of several nodes."""
+        size = self.size[nodes]
+        return np.repeat(self.start[nodes] - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+    @functools.cached_property
+    def rough(self) -> np.ndarray:
+        """The rows in single precision."""
+        return self.x.astype(np.float32)
 
     def _grow(self, x: np.ndarray, start: int, end: int, reach: float) -> int:
         own = self.order[start:end]
@@ -102,52 +119,65 @@ class Links:
         self.pairs += [(rows, np.full(len(rows), b.start)), (np.full(len(others), a.start), others)]
 
 
-def traverse(a: CoverTree, b: CoverTree, links: Links, least: float) -> None:
-    """Add all pairs of different rows with a cosine of at least ``least``; each pair once if ``a`` is ``b``."""
-    bound, same = np.sqrt(2 - 2 * least), a is b
-    stack = [(0, 0)]
-    while stack:
-        p, q = stack.pop()
-        own, other = a.children[p], b.children[q]
-        if own is None and other is None:
-            rows, others = (np.arange(t.start[n], t.end[n]) for t, n in ((a, p), (b, q)))
-            i, j = np.nonzero(a.x[rows] @ b.x[others].T >= least)
-            i, j = rows[i], others[j]
-            if same and p == q:
-                i, j = i[i < j], j[i < j]
-            links.add(i, j)
-            continue
-        own = np.array([p]) if own is None else own
-        other = np.array([q]) if other is None else other
-        for start in range(0, len(own), 512):
-            part = own[start:start + 512]
-            cosine = a.x[a.start[part]] @ b.x[b.start[other]].T
-            away = np.sqrt(np.maximum(2 - 2 * cosine, 0))
-            reach = a.radius[part][:, None] + b.radius[other]
-            i, j = np.nonzero(away <= bound + reach + SLACK)
-            if same and p == q:
-                i, j = i[part[i] <= other[j]], j[part[i] <= other[j]]
-            n, m = part[i], other[j]
-            single = (a.end[n] - a.start[n] == 1) & (b.end[m] - b.start[m] == 1)
-            linked = single & (cosine[i, j] >= least) & ~(same & (n == m))
-            links.add(a.start[n[linked]], b.start[m[linked]])
-            whole = ~single & (away[i, j] + reach[i, j] <= bound - SLACK) & ~(same & (n == m))
-            for k in np.flatnonzero(whole):
-                links.add_all(slice(a.start[n[k]], a.end[n[k]]), slice(b.start[m[k]], b.end[m[k]]))
-            rest = ~single & ~whole
-            # Single vectors that meet the same node are compared with its vectors at once.
-            alone = rest & (a.end[n] - a.start[n] == 1)
-            for node in np.unique(m[alone]):
-                rows, others = a.start[n[alone & (m == node)]], np.arange(b.start[node], b.end[node])
-                u, v = np.nonzero(a.x[rows] @ b.x[others].T >= least)
-                links.add(rows[u], others[v])
-            other_alone = rest & ~alone & (b.end[m] - b.start[m] == 1)
-            for node in np.unique(n[other_alone]):
-                rows, others = np.arange(a.start[node], a.end[node]), b.start[m[other_alone & (n == node)]]
-                u, v = np.nonzero(a.x[rows] @ b.x[others].T >= least)
-                links.add(rows[u], others[v])
-            rest &= ~alone & ~other_alone
-            stack += zip(n[rest].tolist(), m[rest].tolist())
+class Walk:
+    """Walks two trees together and adds all pairs of different rows with a cosine of at least ``least``.
+
+    A step takes several nodes of both trees at once. Cosines are first taken in single precision, which
+    rules nearly all pairs out; what is left is confirmed in double precision.
+    """
+
+    def __init__(self, a: CoverTree, b: CoverTree, links: Links, least: float):
+        self.a, self.b, self.links, self.least, self.bound = a, b, links, least, np.sqrt(2 - 2 * least)
+        self.steps = [(np.array([0]), np.array([0]), a is b)]
+        while self.steps:
+            self._step(*self.steps.pop())
+
+    def _compare(self, rows: np.ndarray, others: np.ndarray, itself: bool = False) -> None:
+        """Link rows of both trees one by one; ``itself``: they are the same rows, and each pair counts once."""
+        for k in range(0, len(rows), 1024):
+            cosine = self.a.rough[rows[k:k + 1024]] @ self.b.rough[others].T
+            i, j = np.divmod(np.flatnonzero(cosine >= self.least - ROUGH), max(1, len(others)))
+            i, j = rows[i + k], others[j]
+            linked = np.einsum("ij,ij->i", self.a.x[i], self.b.x[j]) >= self.least
+            if itself:
+                linked &= i < j
+            self.links.add(i[linked], j[linked])
+
+    def _near(self, node: int, tree: CoverTree, others: np.ndarray, other: CoverTree) -> np.ndarray:
+        """Those of ``others`` whose vectors may be linked with some of the node's."""
+        reach = np.minimum(self.bound + tree.radius[node] + other.radius[others] + SLACK, 2)
+        return others[other.rough[other.start[others]] @ tree.rough[tree.start[node]] >= 1 - reach * reach / 2 - ROUGH]
+
+    def _step(self, nodes: np.ndarray, others: np.ndarray, same: bool) -> None:
+        """All pairs of ``nodes`` and ``others``; ``same``: these are equal, and each pair counts once."""
+        a, b = self.a, self.b
+        single, other_single = a.size[nodes] == 1, b.size[others] == 1
+        alone = nodes[single]
+        self._compare(a.start[alone], b.start[others[other_single]], same)
+        for node in nodes[~single].tolist():
+            near = self._near(node, a, others[other_single | (others > node)] if same else others, b)
+            leaves, inner = near[b.leaf[near]], near[~b.leaf[near]].tolist()
+            if a.leaf[node]:
+                self._compare(a.rows([node]), b.rows(leaves))
+                if same:
+                    self._compare(a.rows([node]), a.rows([node]), True)
+                self.steps += [(np.array([node]), b.children[m], False) for m in inner]
+                continue
+            self.steps.append((a.children[node], leaves, False))
+            for m in inner:
+                away = _distances(a.x[a.start[node]][None], b.x[b.start[m]][None])[0, 0]
+                if away + a.radius[node] + b.radius[m] <= self.bound - SLACK:
+                    self.links.add_all(slice(a.start[node], a.end[node]), slice(b.start[m], b.end[m]))
+                else:
+                    self.steps.append((a.children[node], b.children[m], False))
+            if same:
+                self.steps.append((a.children[node], a.children[node], True))
+        for node in [] if same else others[~other_single].tolist():
+            near = self._near(node, b, alone, a)
+            if b.leaf[node]:
+                self._compare(a.start[near], b.rows([node]))
+            elif len(near):
+                self.steps.append((near, b.children[node], False))
 
 
 def roots(n: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -180,43 +210,34 @@ def _cells(anchors: np.ndarray):
 
 
 def _linked(least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees: dict[int, tuple] = {}
-
-        def tree(row: dict, side: str) -> tuple:
-            if row[f"block_{side}"] not in trees:
-                while len(trees) > 3:
-                    trees.pop(next(iter(trees)))
-                x = np.frombuffer(row[f"vectors_{side}"], np.float64)
-                ids, weights = (np.frombuffer(row[f"{c}_{side}"], np.int64) for c in ("ids", "weights"))
-                trees[row[f"block_{side}"]] = CoverTree(x.reshape(len(ids), -1)), ids, weights
-            return trees[row[f"block_{side}"]]
-
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = batch.slice(k, 1).to_pylist()[0]
-                (a, ids, weights), (b, ids2, weights2) = tree(row, "a"), tree(row, "b")
-                links = Links(a, b, weights, weights2)
-                traverse(a, b, links, least)
-                ids, ids2 = ids[a.order], ids2[b.order]
-                if a is b:
-                    count, names, shift = links.count_a + links.count_b, ids, 0
-                else:
-                    count, names, shift = np.concatenate([links.count_a, links.count_b]), np.concatenate([ids, ids2]), len(ids)
-                root = roots(len(names), [(i, j + shift) for i, j in links.pairs])
-                own = np.flatnonzero(count)
-                yield pa.record_batch({"id": names[own], "n": count[own], "root": names[root[own]]})
+    """Links of the wanted pairs of blocks in a tile, from a table of its blocks."""
+    def run(table: pa.Table) -> pa.Table:
+        trees = {block: pickle.loads(tree) for block, tree in zip(table.column("block").to_pylist(), table.column("tree").to_pylist())}
+        found = [(np.zeros(0, np.int64),) * 3]
+        for pair in table.column("pairs")[0].as_py():
+            (a, ids, weights), (b, ids2, weights2) = trees[pair["block_a"]], trees[pair["block_b"]]
+            links = Links(a, b, weights, weights2)
+            Walk(a, b, links, least)
+            if a is b:
+                count, names, shift = links.count_a + links.count_b, ids[a.order], 0
+            else:
+                count, names, shift = (np.concatenate([links.count_a, links.count_b]),
+                                       np.concatenate([ids[a.order], ids2[b.order]]), len(ids))
+            root = roots(len(names), [(i, j + shift) for i, j in links.pairs])
+            own = np.flatnonzero(count)
+            found.append((names[own], count[own], names[root[own]]))
+        return pa.table({name: np.concatenate([f[k] for f in found]) for k, name in enumerate(("id", "n", "root"))})
     return run
 
 
 def _packed(key: tuple, table: pa.Table) -> pa.Table:
-    """A block's ids, weights and unit vectors as one row, with its centre and covering radius."""
+    """A block as one row: its cover tree with ids and weights, its centre and covering radius."""
     x = unit_rows(_to_matrix(table.column("v").combine_chunks()))
     away = _distances(x, x[:1])[:, 0]
+    tree = CoverTree(x), table.column("id").to_numpy(), table.column("weight").to_numpy()
     return pa.table({"cell": pa.array([key[0].as_py()], pa.int32()), "block": pa.array([key[1].as_py()], pa.int64()),
                      "centre": pa.array([x[0].tolist()], pa.list_(pa.float64())), "radius": [float(away.max())],
-                     "ids": [table.column("id").to_numpy().tobytes()], "weights": [table.column("weight").to_numpy().tobytes()],
-                     "vectors": [x.tobytes()]})
+                     "tree": [pickle.dumps(tree)]})
 
 
 def near_vector_groups(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -230,9 +251,13 @@ def near_vector_groups(vectors: DataFrame, id_column: str = "vec_id", vector_col
     """
     numbers = F.col(vector_column).cast("array<double>")
     rows = vectors.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), numbers.alias("v"))
-    size = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
-    usable = (F.size("v") > 0) & size.isNotNull() & (size > 0) & (size < float("inf"))
-    rows = stored(rows.withColumn("v", F.when(usable, F.col("v"))))
+    largest = F.array_max(F.transform("v", F.abs))
+    usable = F.forall("v", lambda x: F.abs(x) < float("inf")) & (largest > 0)
+    # By a power of two, which is exact: the squares of very large or small numbers would leave the range.
+    scale = F.pow(F.lit(2.0), -F.floor(F.log2(largest)))
+    rows = rows.withColumn("scale", F.when(usable, scale))
+    rows = stored(rows.select("id", F.transform("v", lambda x: x * F.col("scale")).alias("v"), "scale")
+                  .select("id", F.when(F.col("scale").isNotNull(), F.col("v")).alias("v")))
     copies = rows.where("v IS NOT NULL").groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
     lengths = [r["n"] for r in rows.where("v IS NOT NULL").select(F.size("v").alias("n")).distinct().collect()]
     copies = stored(copies)
@@ -268,7 +293,7 @@ def _links_of_length(vectors: DataFrame, least: float, block: int) -> DataFrame:
     blocks_of = F.create_map(*[F.lit(x) for c, r in sizes.items() for x in (c, -(-r["n"] // block))])
     number = (F.col("cell").cast("long") * F.lit(1 << 32)) + F.pmod(F.xxhash64("id"), blocks_of[F.col("cell")])
     packed = stored(celled.select("cell", number.alias("block"), "id", "weight", "v").groupBy("cell", "block")
-                    .applyInArrow(_packed, "cell int, block long, centre array<double>, radius double, ids binary, weights binary, vectors binary"))
+                    .applyInArrow(_packed, "cell int, block long, centre array<double>, radius double, tree binary"))
 
     bound = float(np.sqrt(2 - 2 * least)) + SLACK
     between = _distances(anchors, anchors)
@@ -279,9 +304,16 @@ def _links_of_length(vectors: DataFrame, least: float, block: int) -> DataFrame:
     away = F.sqrt(F.greatest(2 - 2 * cosine, F.lit(0.0)))
     pairs = (cells.join(side("a"), "cell_a").join(side("b"), "cell_b").where("block_a <= block_b OR cell_a < cell_b")
              .where(away <= F.lit(bound) + F.col("radius_a") + F.col("radius_b")).select("block_a", "block_b"))
-    data = lambda s: packed.select(*[F.col(c).alias(f"{c}_{s}") for c in ("block", "ids", "weights", "vectors")])
-    return (stored(pairs).join(data("a"), "block_a").join(data("b"), "block_b")
-            .mapInArrow(_linked(least), "id long, n long, root long"))
+
+    # Pairs are dealt in tiles, so that a task reads a few blocks for many pairs.
+    groups = -(-packed.count() // TILE)
+    group = lambda c: F.pmod(F.xxhash64(c), F.lit(groups))
+    tile = [F.least(group("block_a"), group("block_b")).alias("t"), F.greatest(group("block_a"), group("block_b")).alias("u")]
+    tiles = stored(pairs.select(*tile, F.struct("block_a", "block_b").alias("pair")).groupBy("t", "u").agg(F.collect_list("pair").alias("pairs")))
+    blocks = tiles.select("t", "u", "pairs", F.explode(F.expr(
+        "array_distinct(concat(transform(pairs, p -> p.block_a), transform(pairs, p -> p.block_b)))")).alias("block"))
+    return (blocks.join(packed.select("block", "tree"), "block").groupBy("t", "u")
+            .applyInArrow(_linked(least), "id long, n long, root long"))
 
 
 def embedding_groups(spark: SparkSession, location: str) -> DataFrame:
