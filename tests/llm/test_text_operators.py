@@ -289,6 +289,26 @@ def test_wrappers_named_after_their_layout_keep_the_article():
     assert text("<article></article>") == ""
 
 
+def test_pages_without_optional_tags_keep_the_article():
+    story = "<h1>Title</h1><p>The whole story.</p>"
+    text = lambda html: web_text.container_text(web_text.page_runs(html), None)
+    for html in ("<html><head><title>T</title><meta charset='utf-8'><body>{}</body>", "<head><title>T</title>{}", "<title>T</title>{}",
+                 "<html><head><link rel='x'><style>p {{}}</style><article>{}</article>", "<head><title>T</title></head>{}",
+                 "<body><form id='aspnetForm'><div>{}</div><select><option>1</select></form></body>",
+                 "<body><form><nav>Menu</nav><article>{}</article></form></body>"):
+        assert text(html.format(story)) == "Title The whole story.", html
+    assert text("<head><title>T</title>Plain <b>text</b>") == "Plain text"
+    assert text(f"<article>{story}</article><form>Your name <input></form>") == "Title The whole story."
+
+
+def test_sections_named_after_their_subject_belong_to_the_article():
+    text = lambda html: web_text.container_text(web_text.page_runs(f"<body><article><p>The life of a town.</p>{html}</article></body>"), None)
+    assert text("<section id='social-history'>Who lived there.</section>") == "The life of a town. Who lived there."
+    assert text("<h2 class='notice-period'>Notice</h2>") == "The life of a town. Notice"
+    for extra in ("<div class='share-buttons'>Share</div>", "<section class='related'>More</section>", "<ul class='social-links'><li>A</ul>"):
+        assert text(extra) == "The life of a town."
+
+
 def test_a_page_with_another_layout_than_its_host_keeps_its_article(spark):
     usual = "<body><div class='post'><p>Story {0} of the usual kind, told at length.</p></div></body>"
     other = "<body><div class='feature'><p>A long report that stands elsewhere.</p></div><div class='post'><p>By Kim</p></div></body>"

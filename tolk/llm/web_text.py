@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tolk.llm.common import read_table, text_chunks
+from tolk.llm.common import read_table, stored, text_chunks
+from tolk.operators.snapshot import bounded_broadcast
 
 # Elements whose text is never part of an article.
-SKIPPED_TAGS = frozenset("script style noscript template head title nav header footer aside form button select textarea "
+SKIPPED_TAGS = frozenset("script style noscript template head title nav header footer aside button select textarea "
                          "iframe svg object dialog menu".split())
 # Words in a class, id or role that mark such elements as well.
 SKIPPED_NAMES = frozenset("ad ads advert adverts advertisement sponsored banner promo comment comments disqus sidebar menu nav "
@@ -37,8 +38,10 @@ LAYOUT_BEFORE, LAYOUT_AFTER = frozenset("with without has no".split()), frozense
 # A header with one of these words before it is the article's own: entry-header.
 OWN_HEADERS = frozenset("entry post article content page story section".split())
 CONTAINERS = frozenset("html body main article section div td table tbody tr center".split())
+# What a page's head may hold; anything else ends a head whose end tag is left out.
+HEAD_TAGS = frozenset("head title style script noscript template meta link base".split())
 BLOCKS = CONTAINERS | SKIPPED_TAGS | frozenset(
-    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption address hr br thead tfoot th caption "
+    "form p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption address hr br thead tfoot th caption "
     "details summary fieldset legend".split())
 VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
 # A container may leave this share of the page's text outside and still be preferred to a wider one.
@@ -62,7 +65,7 @@ def _mark(names: str, in_article: bool) -> int:
 
 @dataclass
 class _Part:
-    """An element that is marked by its name, or a main or article element."""
+    """An element that is marked by its name, a form, or a main or article element."""
 
     tag: str
     parent: int
@@ -83,6 +86,8 @@ class _Page(HTMLParser):
         self.found: list[tuple[str, str, int]] = []  # path, text and part, a space at each block's edge
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._end_head()
         if tag not in BLOCKS:
             return
         _, path, skipped, part = self.stack[-1]
@@ -98,6 +103,9 @@ class _Page(HTMLParser):
         own_header = tag == "header" and (in_article or any(f"{w}-header" in words.lower().split() for w in OWN_HEADERS))
         skipped = skipped or tag in SKIPPED_TAGS and not own_header
         mark = 0 if skipped or tag in ("html", "body", "main") else _mark(words, in_article)
+        if in_article and tag not in ("div", "ul", "ol"):
+            mark = max(0, 2 * mark - 2)  # part of a name, such as social-history, may tell of the subject there
+        mark = max(mark, int(tag == "form" and not skipped))
         if not skipped and (mark or tag in ("main", "article")):
             self.parts.append(_Part(tag, part, mark, in_article or not mark, main=tag == "main"))
             part = len(self.parts) - 1
@@ -106,6 +114,11 @@ class _Page(HTMLParser):
             path = f"{path}/{tag}.{first}" if first else f"{path}/{tag}"
         self.stack.append((tag, path, skipped, part))
 
+    def _end_head(self) -> None:
+        """Leave an open head."""
+        if self.stack[-1][0] == "head":
+            self.stack.pop()
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash doesn't close an HTML element
 
@@ -121,6 +134,8 @@ class _Page(HTMLParser):
                 return  # an end tag from inside doesn't close the container around it
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         _, path, skipped, part = self.stack[-1]
         if not skipped:
             self.found.append((path, data, part))
@@ -254,6 +269,7 @@ def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str
     paths = (votes.groupBy("host", "path").agg(F.sum("weight").alias("weight"), repeated.alias("repeated"))
              .groupBy("host").agg(F.max_by("path", F.struct("weight", "path")).alias("path"),
                                   F.collect_list(F.when(F.col("repeated"), F.col("path"))).alias("frame")))
+    paths = bounded_broadcast(stored(paths))  # or else all pages would be shuffled for one small row per host
     kind = dict(rows.dtypes)["id"]
     texts = rows.join(paths, "host", "left").select("id", "url", "path", "frame", "text").mapInArrow(
         _texts, f"id {kind}, url string, text string")
