@@ -85,3 +85,24 @@ def test_command_line_runs_a_job_and_writes_a_new_folder(spark, sf_dir, capsys):
     assert spark.read.parquet(target).count() > 0
     with pytest.raises(Exception):
         main(["top_languages", sf_dir, "--show", "0", "--write", target])
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, sf_dir, tmp_path):
+    from conftest import canon
+    from tolk.operators.window import all_months
+    from tolk.plans import base, waits
+    from tolk.sources import bucketed
+    raw = load_sources(spark, sf_dir)
+    written = bucketed.write_bucketed(raw, str(tmp_path), buckets=4)
+    again = bucketed.read_bucketed(raw, str(tmp_path), buckets=4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if both sides were large
+    try:
+        plan = lambda src: base.referral_treatment_contacts(src)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [pathway_id" in plan(written) and "SortMergeJoin [pathway_id" in plan(again)
+        assert "Exchange hashpartitioning" in plan(raw)
+        assert "Exchange hashpartitioning" not in plan(written) + plan(again)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    expected = canon(waits.average_waits(raw, all_months()).collect())
+    assert canon(waits.average_waits(again, all_months()).collect()) == expected

@@ -21,7 +21,7 @@ from tolk.plans import appointments, episodes, late_appointments, pathways, prof
 from tolk.plans import top_languages as top
 from tolk.plans import waits
 from tolk.sinks import refresh, revisions, state, tables
-from tolk.sources import ingest
+from tolk.sources import bucketed, ingest
 from tolk.streaming import streams
 from tolk.sources.tables import load_sources
 
@@ -350,6 +350,12 @@ def catch_up_all_reports(spark: SparkSession, location: str, reports: str | None
     return refresh.stored_months(refresh.catch_up(src, root))
 
 
+def backfill_all_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Rebuild the history of all five reports from referrals and appointments that are joined without a shuffle."""
+    src = bucketed.write_bucketed(load_sources(spark, location), _fresh_root(spark, "backfill_all_reports", location))
+    return refresh.report_values(refresh.histories(src))
+
+
 def shared_report_tables(spark: SparkSession, location: str) -> DataFrame:
     """The monthly routine on one set of tables: refresh, retract, catch up, refresh; the tables after each step."""
     src = load_sources(spark, location, with_published=True)

@@ -183,11 +183,16 @@ CATEGORIES = {"top_languages": "preferred_lang", "average_waits": "level", "inte
               "discharge_reasons": "variable", "treatment_outcomes": "language_treated"}
 
 
-def report_values(tables: dict[str, ReportTable]) -> DataFrame:
-    """All stored reports as one table: a row for each stored row and number column."""
+def histories(src: Sources) -> dict[str, DataFrame]:
+    """The five reports over all months."""
+    return {name: plan(src, all_months()) for name, plan in REPORTS.items()}
+
+
+def report_values(tables: dict[str, ReportTable | DataFrame]) -> DataFrame:
+    """All reports as one table: a row for each of their rows and number columns."""
     out = []
     for name, table in tables.items():
-        rows = table.read()
+        rows = table if isinstance(table, DataFrame) else table.read()
         numbers = [f.name for f in rows.schema if isinstance(f.dataType, T.NumericType)]
         values = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers]))
         code = F.col("end_code") if "end_code" in rows.columns else F.lit("")
@@ -331,5 +336,8 @@ SELECT 1 AS step, * FROM s1 UNION ALL SELECT 2, * FROM s2 UNION ALL SELECT 3, *
 """
 
 
+# Reference SQL: the five reports over all months.
+BACKFILL_ALL_REPORTS_SQL = values_sql(history_sql())
+
 # Reference SQL: the five report tables after each step of the monthly routine.
 SHARED_REPORT_TABLES_SQL = _monthly_routine_sql()

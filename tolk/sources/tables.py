@@ -129,6 +129,8 @@ class Sources:
         self._tables = {k: v for k, v in given.items() if v is not None}
         self._reader = reader
         self._memo: dict = {}
+        # All normalised referral rows with their person's preferred_code, where these are stored joined.
+        self.referral_people: DataFrame | None = None
 
     def _table(self, name: str) -> DataFrame | None:
         if name not in self._tables and self._reader is not None:
