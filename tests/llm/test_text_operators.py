@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -206,12 +208,16 @@ def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
     path, texts = folder("byte_bpe_50k.json"), odd_texts() + ["<|endoftext|> x", "naïve  日本 😀\r\n"]
     rows = packing.pack_documents(documents(spark, list(enumerate(texts))), path).collect()
-    lengths, fill = collections.Counter(), collections.defaultdict(list)
-    for r in rows:
-        lengths[r.doc_id] += r.length
+    pieces, fill = collections.defaultdict(list), collections.defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.piece):
+        pieces[r.doc_id].append((r.piece, r.start, r.length, r.ids_crc32))
         fill[r.sequence_id].append((r.offset, r.length))
     library = Tokenizer.from_file(path)
-    assert lengths == {i: len(library.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        first = (len(ids) - 1) % packing.CAPACITY + 1
+        cuts = [0, *range(first, len(ids) + 1, packing.CAPACITY)]
+        assert pieces[i] == [(k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     for own in fill.values():
         at = 0
         for offset, length in sorted(own):
@@ -235,6 +241,41 @@ def test_local_search_empties_bins():
     assert len(packing.pack(sizes, 100)) <= 1.02 * sum(sizes) / 100
 
 
+def fewest_bins(sizes: list[int], capacity: int) -> int:
+    """By trying every way to pack."""
+    best = len(sizes)
+
+    def place(k: int, rooms: list[int]) -> None:
+        nonlocal best
+        if len(rooms) < best and k == len(sizes):
+            best = len(rooms)
+        elif len(rooms) < best:
+            for i, room in enumerate(rooms):
+                if room >= sizes[k]:
+                    place(k + 1, [*rooms[:i], room - sizes[k], *rooms[i + 1:]])
+            place(k + 1, [*rooms, capacity - sizes[k]])
+
+    place(0, [])
+    return best
+
+
+def test_small_packings_are_the_best_possible():
+    rng = random.Random(3)
+    for _ in range(150):
+        sizes = sorted((rng.randint(1, 20) for _ in range(rng.randint(1, 9))), reverse=True)
+        assert len(packing.pack(sizes, 20)) == fewest_bins(sizes, 20)
+
+
+def test_the_search_ends_only_when_no_exchange_is_left():
+    rng = random.Random(4)
+    sizes = [rng.randint(30, 100) for _ in range(300)]
+    bins = [[sizes[i] for i in b] for b in packing.pack(sizes, 200)]
+    for own, other in ((a, b) for a in bins for b in bins if a is not b and sum(a) >= sum(b)):
+        takes = [(n,) for n in other] + list(itertools.combinations(other, 2))
+        gains = {sum(take) - give for take in takes for give in (0, *own) if give or len(take) == 1}
+        assert not any(0 < gain <= 200 - sum(own) for gain in gains)
+
+
 def test_bpe_equals_the_library():
     from tokenizers import Tokenizer
     path, rng = folder("word_bpe_49k.json"), random.Random(3)

@@ -10,6 +10,7 @@ squared fills, until sequences run empty or the group has as few as its tokens a
 from __future__ import annotations
 
 import functools
+import heapq
 import json
 import os
 from collections.abc import Iterator
@@ -25,8 +26,6 @@ CAPACITY = 2048
 END_ID = 0
 # Pieces that are packed together. A group wastes part of one sequence at most once it is packed well.
 GROUP_PIECES = 20_000
-# Emptiest and fullest sequences between which exchanges are tried in one round.
-TRIES = 200
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -122,44 +121,94 @@ def pack(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
     return improve(bins, lengths, capacity)
 
 
-def _exchange(room: int, own: list[int], other: list[int], lengths: list[int]) -> tuple[list[int], list[int]] | None:
-    """What to take from ``other`` and give back from ``own`` so that ``own`` grows most within its room.
-
-    Tries moves, one for one and two for one; None if nothing makes ``own`` fuller.
-    """
-    best, found = 0, None
-    singles = sorted(other, key=lengths.__getitem__)
-    taken = [[j] for j in singles] + [[i, j] for k, i in enumerate(singles[:12]) for j in singles[:k]]
-    for take in taken:
-        size = sum(lengths[j] for j in take)
-        for give in [[], *([i] for i in own)]:
-            gain = size - sum(lengths[i] for i in give)
-            if best < gain <= room and (give or len(take) == 1):
-                best, found = gain, (take, give)
-    return found
+class _Bin:
+    """An underfull sequence: its pieces by length, and what can be taken from it at once."""
+
+    def __init__(self, number: int, pieces: list[int], lengths: list[int]):
+        self.number, self.held = number, {}
+        for i in pieces:
+            self.held.setdefault(lengths[i], []).append(i)
+        self.measure()
+
+    def measure(self) -> None:
+        self.fill = sum(n * len(own) for n, own in self.held.items())
+        # Total length of one piece, and of two: with the lengths themselves.
+        self.offers = ({n: (n,) for n in self.held},
+                       {n + m: (n, m) for n in self.held for m in self.held if n < m or n == m and len(self.held[n]) > 1})
+
+    def give(self, n: int, other: "_Bin") -> None:
+        """Move a piece of length ``n`` to another sequence."""
+        other.held.setdefault(n, []).append(self.held[n].pop())
+        if not self.held[n]:
+            del self.held[n]
+
+
+class _Offers:
+    """What sequences offer, by length: bit n of ``known[k]`` is set if any offers k + 1 pieces of total length n."""
+
+    def __init__(self, bins: list[_Bin]):
+        self.known, self.holders, self.bins = [0, 0], ({}, {}), set()
+        for own in bins:
+            self.add(own)
+
+    def add(self, own: _Bin) -> None:
+        self.bins.add(own.number)
+        for k, offers in enumerate(own.offers):
+            for n in offers:
+                self.holders[k].setdefault(n, {})[own.number] = own
+                self.known[k] |= 1 << n
+
+    def remove(self, own: _Bin) -> None:
+        self.bins.remove(own.number)
+        for k, offers in enumerate(own.offers):
+            for n in offers:
+                del self.holders[k][n][own.number]
+                if not self.holders[k][n]:
+                    self.known[k] ^= 1 << n
+
+    def best(self, target: _Bin, room: int) -> tuple[_Bin, tuple[int, ...], int] | None:
+        """From where to take which lengths, and which to give back (0: none), so that ``target`` grows most."""
+        fits = (1 << room) - 1
+        gain, fewer, back = max(((self.known[k] >> back + 1 & fits).bit_length(), -k, back)
+                                for back in (0, *target.held) for k in (0, 1) if back or not k)
+        if not gain:
+            return None
+        source = min(self.holders[-fewer][back + gain].values(), key=lambda b: b.fill)
+        return source, source.offers[-fewer][back + gain], back
 
 
 def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Empty bins by exchanges that always make the fuller of two bins fuller."""
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    fewest, changed = -(-sum(fill) // capacity), True
-    while changed and sum(f > 0 for f in fill) > fewest:
-        changed = False
-        partial = sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=fill.__getitem__)
-        for place, source in enumerate(partial[:TRIES]):
-            for target in partial[:place:-1][:TRIES]:
-                while 0 < fill[source] <= fill[target] < capacity:
-                    step = _exchange(capacity - fill[target], bins[target], bins[source], lengths)
-                    if step is None:
-                        break
-                    take, give = step
-                    bins[target] = [i for i in bins[target] if i not in give] + take
-                    bins[source] = [i for i in bins[source] if i not in take] + give
-                    gain = sum(lengths[i] for i in take) - sum(lengths[i] for i in give)
-                    fill[target] += gain
-                    fill[source] -= gain
-                    changed = True
-    return [b for b in bins if b]
+    """Empty bins by exchanges that always make the fuller of two bins fuller, until none is left to make.
+
+    From the fullest one down, each bin takes what it can from all that are less full.
+    """
+    full = [b for b in bins if sum(lengths[i] for i in b) == capacity]
+    partial = [b for b in (_Bin(k, b, lengths) for k, b in enumerate(bins)) if b.fill < capacity]
+    fewest, moved = -(-sum(b.fill for b in partial) // capacity), True
+    while moved and len(partial) > fewest:
+        moved, offers = False, _Offers(partial)
+        queue = [(-b.fill, b.number, b) for b in partial]
+        heapq.heapify(queue)
+        while queue:
+            fill, _, target = heapq.heappop(queue)
+            if target.number not in offers.bins or target.fill != -fill:
+                continue  # it had its turn, or has given something away and comes later
+            offers.remove(target)
+            while found := offers.best(target, capacity - target.fill):
+                source, take, back = found
+                offers.remove(source)
+                for n in take:
+                    source.give(n, target)
+                if back:
+                    target.give(back, source)
+                source.measure()
+                target.measure()
+                moved = True
+                if source.fill:
+                    offers.add(source)
+                    heapq.heappush(queue, (-source.fill, source.number, source))
+        partial = [b for b in partial if b.fill]
+    return full + [[i for own in b.held.values() for i in own] for b in partial]
 
 
 def _packed(capacity: int):
