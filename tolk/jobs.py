@@ -254,6 +254,18 @@ def recovery_trend_by_cohort(spark: SparkSession, location: str) -> DataFrame:
     return out.recovery_trend_by_cohort(load_sources(spark, location), all_months())
 
 
+def interpreter_presence_by_level(spark: SparkSession, location: str, offset: int = 0, lookback: int = 1) -> DataFrame:
+    """Interpreter presence per window month, for the country and every provider from one pass."""
+    src = load_sources(spark, location)
+    return interp.interpreter_presence_by_level(src, _window(src, offset, lookback))
+
+
+def treatment_outcomes_by_level(spark: SparkSession, location: str, offset: int = 0, lookback: int = 1) -> DataFrame:
+    """Treatment outcomes per window month, for the country and every provider from one pass."""
+    src = load_sources(spark, location)
+    return out.treatment_outcomes_by_level(src, _window(src, offset, lookback))
+
+
 def interpreter_presence_restated(spark: SparkSession, location: str) -> DataFrame:
     """Store what became of each late appointment; return interpreter presence with those that can be placed."""
     src = load_sources(spark, location)

@@ -16,6 +16,17 @@ def sum_flags(df: DataFrame, keys: Sequence[str], flags: dict[str, str]) -> Data
         *[F.sum(F.col(src)).cast("long").alias(out) for out, src in flags.items()])
 
 
+def by_level(df: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """``measures`` per ``keys`` for the whole country and for every provider, from one pass over ``df``.
+
+    ``level`` is 'National' or the provider's code.
+    """
+    org = F.col("org_code")
+    columns = [F.col(k) for k in keys]
+    level = F.when(F.grouping(org) == 1, "National").otherwise(org)
+    return df.groupingSets([columns, [*columns, org]], *columns, org).agg(level.alias("level"), *measures).drop("org_code")
+
+
 def mean_wait(wait: str | Column) -> Column:
     """Mean of a wait in days (nulls skipped), rounded to whole days, halves away from zero."""
     from tolk.functions.dates import round_days

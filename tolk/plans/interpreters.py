@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tolk.functions import codes as C
 from tolk.functions import dates as D
 from tolk.functions.ratios import safe_ratio
+from tolk.operators.aggregates import by_level
 from tolk.operators.window import ReportWindow
 from tolk.plans.base import (referral_treatment_contacts, with_level, with_preferred_name,
                              with_treatment_name)
@@ -50,6 +51,16 @@ def interpreter_presence(src: Sources, window: ReportWindow,
     return counts.select(*by, "month", *level, "variable", "count")
 
 
+def interpreter_presence_by_level(src: Sources, window: ReportWindow) -> DataFrame:
+    """The interpreter presence report for the whole country and every provider at once."""
+    rows = (mismatched_contacts(src, window).select("org_code", *KEY).distinct()
+            .where(C.reportable("interpreter_code", C.REPORTED_INTERPRETER_CODES))
+            .withColumn("variable", C.interpreter_label("interpreter_code")))
+    # Two providers may hold the same appointment, which counts once for the country.
+    appointment = F.struct("pathway_id", "contact_id", "contact_date", "interpreter_code")
+    return by_level(rows, ["month", "variable"], F.count_distinct(appointment).alias("count")).select("month", "level", "variable", "count")
+
+
 def interpreter_presence_by_language(src: Sources, window: ReportWindow) -> DataFrame:
     """Mismatched appointments per month, preferred language name and interpreter label."""
     rows = with_preferred_name(mismatched_contacts(src, window), src)
@@ -146,3 +157,9 @@ SELECT month, count(CASE WHEN interpreter_code IN ('1', '2', '3', '4', '5') THEN
        END AS coverage
 FROM rows GROUP BY month
 """
+
+# Reference SQL: interpreter presence for the country and every provider, default window.
+INTERPRETER_PRESENCE_BY_LEVEL_SQL = f"""
+SELECT month, level, variable, count FROM ({INTERPRETER_PRESENCE_SQL})
+UNION ALL SELECT month, org_code, variable, count FROM ({INTERPRETER_PRESENCE_BY_PROVIDER_SQL})
+"""

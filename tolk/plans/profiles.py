@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tolk.functions import codes as C
 from tolk.functions import dates as D
 from tolk.functions.ratios import safe_ratio
+from tolk.operators.snapshot import bounded_broadcast
 from tolk.plans.base import attended_treatment_contacts, current_contacts, current_referrals
 from tolk.plans.sql_views import VIEWS
 from tolk.sinks.tables import materialize
@@ -88,8 +89,8 @@ def unknown_language_codes(src: Sources) -> DataFrame:
                 .select(F.lit("treatment").alias("role"), F.col("treatment_code").alias("raw_code")))
     counts = (people.unionByName(contacts).groupBy("role", "raw_code")
               .agg(F.count(F.lit(1)).alias("rows")))
-    exact = F.broadcast(src.languages.select(F.col("language_code").alias("raw_code"),
-                                             F.lit(True).alias("exact")))
+    exact = bounded_broadcast(src.languages.select(F.col("language_code").alias("raw_code"),
+                                                   F.lit(True).alias("exact")))
     normalised = src.languages_lookup.select(F.col("language_code").alias("norm"),
                                              F.lit(True).alias("after"))
     rows = (counts.join(exact, "raw_code", "left")
@@ -417,3 +418,31 @@ SELECT k.org_code, k.month,
 FROM k JOIN p USING (record_number)
 GROUP BY k.org_code, k.month
 """
+
+
+# Reference SQL: what changed between each superseded delivery and the current one.
+SUPERSEDED_DELIVERY_DIFF_SQL = """
+WITH newest AS (
+  SELECT org_code, period_start, coalesce(is_latest, false) AS current, submission_id, audit_id FROM submission
+  QUALIFY row_number() OVER (PARTITION BY org_code, period_start, coalesce(is_latest, false)
+                             ORDER BY received_at DESC NULLS LAST, submission_id DESC) = 1
+), pairs AS (
+  SELECT p.org_code, p.period_start, p.submission_id AS previous_id, p.audit_id AS previous_audit,
+         c.submission_id AS current_id, c.audit_id AS current_audit
+  FROM newest p JOIN newest c USING (org_code, period_start) WHERE c.current AND NOT p.current
+), states AS (
+  SELECT DISTINCT submission_id, audit_id, pathway_id,
+         row(referral_date, first_session_date, discharge_date, end_code, treatment_contacts, use_pathway, completed,
+             recovered, improved, not_caseness) AS state
+  FROM referral
+), old AS (SELECT p.current_id, s.pathway_id, s.state FROM pairs p JOIN states s ON s.submission_id = p.previous_id AND s.audit_id = p.previous_audit),
+new AS (SELECT p.current_id, s.pathway_id, s.state FROM pairs p JOIN states s ON s.submission_id = p.current_id AND s.audit_id = p.current_audit),
+diff AS (
+  SELECT current_id, count(*) FILTER (old.state IS NULL) AS added, count(*) FILTER (new.state IS NULL) AS dropped,
+         count(*) FILTER (old.state IS NOT NULL AND new.state IS NOT NULL AND old.state IS DISTINCT FROM new.state) AS changed
+  FROM old FULL JOIN new USING (current_id, pathway_id) GROUP BY current_id
+)
+SELECT p.org_code, CAST(date_trunc('month', p.period_start) AS DATE) AS month, p.previous_id AS previous_submission_id,
+       p.current_id AS current_submission_id, coalesce(d.added, 0) AS added, coalesce(d.dropped, 0) AS dropped, coalesce(d.changed, 0) AS changed
+FROM pairs p LEFT JOIN diff d USING (current_id)
+"""
