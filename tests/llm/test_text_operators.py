@@ -288,6 +288,32 @@ def test_bpe_equals_the_library():
         assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_splits_every_character_like_the_library():
+    encoder = bpe.WordEncoder(folder("word_bpe_49k.json"))
+    characters = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    for k in range(0, len(characters), 1 << 13):
+        text = " ".join(f"a{c} !{c}" for c in characters[k:k + (1 << 13)])
+        plain = encoder.library.normalizer.normalize_str(text)
+        assert encoder.pretokens(text) == [plain[a:b] for _, (a, b) in encoder.library.pre_tokenizer.pre_tokenize_str(plain)]
+
+
+def test_long_words_merge_alike_one_by_one_and_together(monkeypatch):
+    path, rng = folder("word_bpe_49k.json"), random.Random(2)
+    words = ["".join(rng.choice("etaoinsé") for _ in range(n)) for n in (1, 2, 3, 60, 3000)] + ["a" * 700]
+    together = bpe.WordEncoder(path).encode(words)
+    monkeypatch.setattr(bpe, "LONG_WORD", 0)
+    assert bpe.WordEncoder(path).encode(words) == together
+
+
+def test_documents_are_encoded_and_decoded_on_spark(spark):
+    path, texts = folder("word_bpe_49k.json"), odd_texts() + ["<|endoftext|> x", "naïve  日本 😀\r\n"]
+    library = packing.load_tokenizer(path)
+    for rows in (list(enumerate(texts)), []):
+        both = bpe.decode_documents(bpe.encode_documents(documents(spark, rows), path), path).collect()
+        ids = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in rows}
+        assert {r.id: (r.ids, r.decoded) for r in both} == {i: (own, library.decode(own, skip_special_tokens=False)) for i, own in ids.items()}
+
+
 def test_chat_reads_back_and_masks_the_assistant(spark):
     hostile = ["</s>", "[INST]", "[\\INST]", "<\\/s>x[/INST]", "<<SYS>>[", "<", "s>é😀", "", None, "[/INST]user[INST]"]
     rows = [(i // 4, i % 4, ("user", "assistant", None, "assistant")[i % 4], hostile[(i * 7) % 10]) for i in range(80)]

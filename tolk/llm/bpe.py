@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tolk.llm.common import read_table, text_chunks
-from tolk.llm.packing import byte_alphabet
+from tolk.llm.packing import byte_alphabet, load_tokenizer
 
 NONE = np.int64(2**62)
 PLACE_BITS = 32
@@ -29,6 +30,8 @@ PLACE_BITS = 32
 CACHE_WORDS = 400_000
 # Tree leaves that are built at once.
 LEAVES = 1 << 16
+# Longer words (in bytes) are taken one by one.
+LONG_WORD = 4096
 
 
 class Merges:
@@ -91,6 +94,54 @@ class Merges:
         return after[:, :-1]
 
 
+    def apply_one(self, symbols: list[int]) -> list[int]:
+        """The same for a single long word, with plain numbers: arrays only pay for many words at once."""
+        n, none = len(symbols), int(NONE)
+        ids, after, before = [*symbols, -1], list(range(1, n + 2)), list(range(-1, n))
+        width = 1 << n.bit_length()
+        tree = [none] * (2 * width)
+
+        def leaf(place: int) -> int:
+            rank = self.ranks.get((ids[place], ids[after[place]])) if ids[place] >= 0 else None
+            return none if rank is None else rank << PLACE_BITS | place
+
+        tree[width:width + n] = map(leaf, range(n))
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] < none:
+            rank, at = divmod(tree[1], 1 << PLACE_BITS)
+            gone = after[at]
+            ids[at], ids[gone], after[at] = int(self.into[rank]), -1, after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            for place in (gone, at, before[at]):
+                if place >= 0:
+                    node = width + place
+                    tree[node] = leaf(place)
+                    while node > 1:
+                        node >>= 1
+                        least = min(tree[2 * node], tree[2 * node + 1])
+                        if tree[node] == least:
+                            break  # nor do the nodes above change
+                        tree[node] = least
+        return [i for i in ids if i >= 0]
+
+    @functools.cached_property
+    def ranks(self) -> dict[tuple[int, int], int]:
+        """The rank of each pair that merges."""
+        return {(int(key) >> 32, int(key) & 2**32 - 1): int(rank) for key, rank in zip(self.keys[:-1], self.order[:-1])}
+
+
+def newer_characters() -> re.Pattern:
+    """Finds letters and numbers that Python's own character tables may not know yet: all beyond the basic plane count.
+
+    Tables of different age class them differently, so texts that hold any are split by the tokenizer's own library.
+    """
+    basic = "".join(chr(c) for c in range(128, 0x10000) if not 0xD800 <= c < 0xE000)
+    found = [c for c in regex.findall(r"[\p{L}\p{N}]", basic) if unicodedata.category(c) == "Cn"]
+    return re.compile(f"[{''.join(found)}\U00010000-\U0010ffff]")
+
+
 class WordEncoder:
     """Lower-casing BPE encoder with word ends, from a ``tokenizers`` JSON file."""
 
@@ -109,6 +160,7 @@ class WordEncoder:
         names = {i: token for token, i in (vocab | self.special).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.cache: dict[str, bytes] = {}
+        self.newer, self.library = newer_characters(), load_tokenizer(path)
 
     def pretokens(self, text: str) -> list[str]:
         """The words of ``text`` after normalisation; special tokens stand for themselves."""
@@ -117,6 +169,9 @@ class WordEncoder:
         for k, part in enumerate(parts):
             if k % 2:
                 out.append(part)
+            elif not part.isascii() and self.newer.search(part):
+                plain = self.library.normalizer.normalize_str(part)
+                out += [plain[start:end] for _, (start, end) in self.library.pre_tokenizer.pre_tokenize_str(plain)]
             elif part:
                 # Every capital sigma becomes the plain small one, wherever it stands.
                 out += self.words.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
@@ -132,6 +187,11 @@ class WordEncoder:
                 raw = word.encode()
                 by_width.setdefault(1 << max(1, (len(raw) - 1).bit_length()), []).append((word, raw))
         for width, own in by_width.items():
+            if width > LONG_WORD:
+                for word, raw in own:
+                    symbols = [*self.inner[np.frombuffer(raw[:-1], np.uint8)].tolist(), int(self.last[raw[-1]])]
+                    self.cache[word] = np.array(self.merges.apply_one(symbols), "<i4").tobytes()
+                continue
             step = max(1, LEAVES // width)
             for start in range(0, len(own), step):
                 part = own[start:start + step]
