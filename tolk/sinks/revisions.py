@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tolk.functions import codes as C
 from tolk.functions import dates as D
 from tolk.operators.ranking import nth_event
+from tolk.operators.snapshot import bounded_broadcast
 from tolk.operators.window import ReportWindow, all_months
 from tolk.plans import discharges, waits
 from tolk.sinks.keyed import KeyedTables, without
@@ -55,7 +56,7 @@ STATE = {
 
 def _of_deliveries(src: Sources, deliveries: DataFrame) -> Sources:
     """The inputs with exactly ``deliveries`` as the current ones."""
-    submission = src.submission.join(F.broadcast(deliveries.select(*DELIVERY)), DELIVERY, "left_semi")
+    submission = src.submission.join(bounded_broadcast(deliveries.select(*DELIVERY)), DELIVERY, "left_semi")
     return Sources(submission=submission.withColumn("is_latest", F.lit(True)), referral=src.referral, person=src.person,
                    contact=src.contact, languages=src.languages)
 
