@@ -125,6 +125,45 @@ def test_licences(spark):
     assert (rows[3].labels, rows[3].score, rows[4].labels, rows[5].n_words) == ("gpl-3", 1.0, "", 0)
 
 
+def test_usual_notices_and_texts_that_only_share_their_words(spark):
+    notices = {
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software")': "mit",
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": "",
+        "You can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation, either version 3 of the License, or later.": "gpl-3",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License": "lgpl-3",
+        "This library is licensed under the GNU Lesser General Public License, version 3.": "lgpl-3",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "The MIT professor's memo was released late. Under the new rules, every driver needs a license.": "",
+    }
+    notices["mit and the under license " * 30_000 + "Released under the MIT license"] = "mit"
+    texts = [f"{prose(k, 90)}\n{notice}\n{prose(k + 9, 40)}" for k, notice in enumerate(notices)]
+    got = {r.doc_id: r.labels for r in licenses.find_licenses(documents(spark, list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(notices.values()))
+
+
+def test_notices_equal_a_search_of_all_runs(spark):
+    """Every run of words against every notice."""
+    templates = {"x": ("a b c d e f g h i j",), "y": ("a k l m", "n o p q r s t u v w x")}
+    rng = random.Random(1)
+    texts = [" ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(80))) for _ in range(40)]
+    texts += [" ".join(rng.sample(t.split(), len(t.split()))[k % 3:] + ["z"] * (k % 5) + ["a"]) for k in range(30) for ts in templates.values() for t in ts]
+    wanted = {}
+    for i, text in enumerate(texts):
+        words, found = text.split(), {}
+        for label, notice in ((label, n.split()) for label, ns in templates.items() for n in ns):
+            for start in range(len(words)):
+                share = len(set(words[start:start + len(notice) * 3 // 2]) & set(notice)) / len(notice)
+                if share >= 0.8 - 1e-9:
+                    found[label] = max(share, found.get(label, 0))
+        wanted[i] = (",".join(sorted(found)), max(found.values(), default=0.0))
+    got = licenses.find_licenses(documents(spark, list(enumerate(texts))), templates=templates, containment=0.8).collect()
+    assert {r.doc_id: (r.labels, pytest.approx(r.score)) for r in got} == wanted
+    assert len({labels for labels, _ in wanted.values()}) > 2
+
+
 def test_wrapped_licence_notices(spark):
     mpl = "This Source Code Form is subject to the terms of the Mozilla Public{0}License, v. 2.0. If a copy of the MPL was not distributed"
     bsd = "Redistribution and use in source and binary forms, with or without{0}modification, are permitted provided that"

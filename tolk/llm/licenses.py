@@ -1,12 +1,11 @@
-"""Licence notices in texts: exact phrases, and an exact set-similarity join with notice templates.
-
-Texts are cut into blocks: lines and sentences, and overlapping stretches of words that run on over
-line breaks and full stops, as notices are wrapped and hold abbreviations. A block carries a
-template's label if it contains at least ``CONTAINMENT`` of the template's words, in any order. The join is exact: words are ordered
-by how many documents hold them, rarest first; a block that contains enough of a template shares
-one of the template's first words with it, and the places of the shared word bound how much more
-the two can have in common. Only what passes these filters is compared in full. All of it is
-built-in Spark functions.
+"""Licence notices in texts: exact phrases, and an exact set-similarity join with the usual notices.
+
+A notice is found where a run of words, at most half as long again as the notice, holds at least
+``CONTAINMENT`` of its words in any order; line breaks, comment marks and abbreviations don't matter.
+The join is exact: words are ordered by how many documents hold them, rarest first, and a run that holds
+enough of a notice holds one of its first few words. Only there is the text looked at: if enough of the
+notice's words stand near that place, every run around it is compared in full. All of it is built-in
+Spark functions.
 """
 
 from __future__ import annotations
@@ -24,19 +23,28 @@ from tolk.llm.common import let, read_table, stored
 
 # Phrases whose words must stand one after another.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-# Notices whose words may be spread over a block.
+# The usual notices of each licence, as words.
 TEMPLATES = {
-    "mit": "released under the mit license",
-    "apache-2": "licensed under the apache license version 2 0",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "gpl-3": "licensed under the gnu general public license version 3",
-    "mpl-2": "subject to the terms of the mozilla public license v 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
+    "mit": ("released under the mit license", "licensed under the mit license",
+            "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    "apache-2": ("licensed under the apache license version 2 0",),
+    "cc-by-nc": ("licensed under cc by nc 4 0", "creative commons attribution noncommercial 4 0"),
+    "cc-by-sa": ("licensed under cc by sa 4 0", "creative commons attribution sharealike 4 0"),
+    "gpl-3": ("licensed under the gnu general public license version 3",
+              "redistribute it and or modify it under the terms of the gnu general public license as published by the free software "
+              "foundation either version 3 of the license"),
+    "lgpl-3": ("licensed under the gnu lesser general public license version 3",
+               "redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free "
+               "software foundation either version 3 of the license"),
+    "mpl-2": ("subject to the terms of the mozilla public license v 2 0",),
+    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",),
 }
+# Words that make a notice that of another licence, and words that it can't do without.
+OTHERS = {"gpl-3": ("lesser", "affero", "library"), "cc-by-sa": ("nc", "noncommercial"), "cc-by-nc": ("sa", "sharealike")}
+NEEDED = {"mit": ("mit", "hereby"), "lgpl-3": ("lesser",), "cc-by-sa": ("sa", "sharealike"), "cc-by-nc": ("nc", "noncommercial"),
+          "gpl-3": ("3",), "apache-2": ("apache",), "mpl-2": ("mozilla",)}
 CONTAINMENT = 0.9
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_BLOCK_END = r"\n+|(?<=[.!?;])[\x20\x09]+"
 
 
 def _lower(text: Column) -> Column:
@@ -60,55 +68,86 @@ def _phrase_places(text: Column, phrases: dict[str, str]) -> Column:
     return F.when(text.rlike(f"(?i){gate}"), let(F.filter(F.split(_lower(text), _NOT_WORD), lambda w: w != ""), places))
 
 
-def _template_matches(blocks: DataFrame, templates: dict[str, set[str]], ranks: dict[str, int], containment: float) -> DataFrame:
-    """``row``, ``label`` and ``score`` of every block of words that contains enough of a template."""
+def _least(words: set[str], containment: float) -> int:
+    return math.ceil(containment * len(words) - 1e-9)
+
+
+def _template_matches(rows: DataFrame, templates: dict[str, tuple[str, ...]], ranks: dict[str, int], containment: float) -> DataFrame:
+    """``row``, ``label`` and ``score`` of every run of words that holds enough of a notice.
+
+    ``known`` of ``rows`` has the place (``at``) and ``word`` of each word that any notice has.
+    """
     entries = []
-    for label, words in templates.items():
-        own, least = sorted(ranks[w] for w in words), math.ceil(containment * len(words) - 1e-9)
-        for place, rank in enumerate(own[:len(own) - least + 1]):
-            entries.append(F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.lit(len(own) - place).alias("left"),
-                                    F.lit(least).alias("least"), F.array(*map(F.lit, own)).alias("template")))
-    index = blocks.sparkSession.range(1).select(F.inline(F.array(*entries)))  # one row for each first word
-    numbers = F.create_map(*[F.lit(x) for pair in ranks.items() for x in pair])
-    own = blocks.select("row", F.array_sort(F.transform("words", lambda w: numbers[w])).alias("own"))
-    shared = own.select("row", "own", F.posexplode("own").alias("place", "rank")).join(index, "rank")
-    likely = shared.where((F.col("left") >= F.col("least")) & (F.size("own") - F.col("place") >= F.col("least")))
-    common = F.size(F.array_intersect("own", "template"))
-    return likely.where(common >= F.col("least")).select("row", "label", (common / F.size("template")).alias("score"))
+    for label, notices in templates.items():
+        for notice in notices:
+            own = set(notice.split())
+            for word in _first_words(notice, ranks, containment):
+                of = {"word": F.lit(word), "label": F.lit(label), "least": F.lit(_least(own, containment)),
+                      "reach": F.lit(len(notice.split()) * 3 // 2), "template": F.array(*map(F.lit, own)),
+                      "others": F.array(*map(F.lit, OTHERS.get(label, ("",)))), "needed": F.array(*map(F.lit, NEEDED.get(label, own)))}
+                entries.append(F.struct(*[value.alias(name) for name, value in of.items()]))
+    index = rows.sparkSession.range(1).select(F.inline(F.array(*entries)))  # one row for each first word
+    first = {word for notices in templates.values() for notice in notices for word in _first_words(notice, ranks, containment)}
+    widest = max(len(notice.split()) for notices in templates.values() for notice in notices) * 3 // 2
+    around = lambda k: F.slice("known", F.greatest(k - widest + 2, F.lit(1)), F.lit(2 * widest))  # so much is within reach at most
+    place = lambda x, k: F.when(x["word"].isin(*first), F.struct(x["at"].alias("at"), x["word"].alias("word"), around(k).alias("around")))
+    places = rows.select("row", F.inline(F.filter(F.transform("known", place), lambda x: x.isNotNull())))
+
+    def run(words: Column, start: Column) -> Column:
+        """The different words of the run from ``start`` on."""
+        inside = F.filter(words, lambda x: (x["at"] >= start) & (x["at"] < start + F.col("reach")))
+        return F.array_distinct(F.transform(inside, lambda x: x["word"]))
+
+    def common(words: Column) -> Column:
+        fits = F.arrays_overlap(words, "needed") & ~F.arrays_overlap(words, "others")
+        return F.when(fits, F.size(F.array_intersect(words, "template"))).otherwise(0)
+
+    near = F.filter("around", lambda x: F.abs(x["at"] - F.col("at")) < F.col("reach"))
+    likely = (places.join(index, "word").withColumn("near", near)
+              .where(F.size(F.array_intersect(F.transform("near", lambda x: x["word"]), "template")) >= F.col("least")))
+    best = F.array_max(F.transform("near", lambda x: let(run(F.col("near"), x["at"]), common)))
+    return (likely.select("row", "label", "least", best.alias("best"), F.size("template").alias("size"))
+            .where("best >= least").select("row", "label", (F.col("best") / F.col("size")).alias("score")))
+
+
+def _first_words(notice: str, ranks: dict[str, int], containment: float) -> list[str]:
+    """The rarest words of a notice, of which any run that holds enough of it has at least one."""
+    own = sorted(set(notice.split()), key=ranks.__getitem__)
+    return own[:len(own) - _least(set(own), containment) + 1]
 
 
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
+                  phrases: dict[str, str] = PHRASES, templates: dict[str, tuple[str, ...]] = TEMPLATES,
                   containment: float = CONTAINMENT) -> DataFrame:
     """Licence labels of every row.
 
     Returns the id column, ``n_words``, ``n_base`` (places of all phrases), ``first_word`` and
     ``last_word`` (smallest and largest word number at which one starts, from 0; else null),
-    ``base_labels`` and ``labels`` (of phrases, and of templates as well; distinct, sorted, joined by
-    commas, empty if none) and ``score`` (largest share of a template found; 1 with a phrase). Words are
+    ``base_labels`` and ``labels`` (of phrases, and of notices as well; distinct, sorted, joined by
+    commas, empty if none) and ``score`` (largest share of a notice found; 1 with a phrase). Words are
     runs of letters, digits and characters beyond ASCII; null texts count as empty; ids may be null or repeat.
     """
-    sets = {label: set(text.split()) for label, text in templates.items()}
-    vocabulary = sorted(set().union(*sets.values()))
-    least = min(math.ceil(containment * len(words) - 1e-9) for words in sets.values())
-    span = 2 * max(len(text.split()) for text in templates.values())  # so many words in a row always share a stretch
-    of_templates = lambda words: F.array_distinct(F.filter(words, lambda w: w.isin(*vocabulary)))
-    known = lambda text: of_templates(F.split(_lower(text), _NOT_WORD))
-    stretches = lambda words: F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - span + 1, F.lit(1)), F.lit(span)),
-                                          lambda start: of_templates(F.slice(words, start, 2 * span)))
+    sets = [set(notice.split()) for notices in templates.values() for notice in notices]
+    vocabulary = sorted(set().union(*sets, *OTHERS.values()))
+    least = min(_least(words, containment) for words in sets)
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias(id_column), text.alias("_text"))
     text = F.col("_text")
-    blocks = F.concat(F.transform(F.split(text, _BLOCK_END), known),
-                      let(F.filter(F.split(_lower(text), _NOT_WORD), lambda w: w != ""), stretches))
-    blocks = F.filter(blocks, lambda words: F.size(words) >= least)
-    rows = stored(rows.select("row", id_column, F.size(F.filter(F.split(text, _NOT_WORD), lambda w: w != "")).cast("long").alias("n_words"),
-                              _phrase_places(text, phrases).alias("places"), known(text).alias("vocabulary"), blocks.alias("blocks")))
-
-    counts = rows.select(F.explode("vocabulary").alias("word")).groupBy("word").count().collect()  # the templates' words at most
-    held = {r["word"]: r["count"] for r in counts}
-    ranks = {word: k for k, word in enumerate(sorted(vocabulary, key=lambda w: (held.get(w, 0), w)))}
-    found = _template_matches(rows.select("row", F.explode("blocks").alias("words")), sets, ranks, containment)
+
+    def summary(words: Column) -> Column:
+        place = lambda w, i: F.when(w.isin(*vocabulary), F.struct(i.alias("at"), w.alias("word")))
+        known = F.filter(F.transform(words, place), lambda x: x.isNotNull())
+        enough = F.size(F.array_distinct(F.filter(words, lambda w: w.isin(*vocabulary)))) >= least
+        return F.struct(F.size(words).cast("long").alias("n_words"), F.when(enough, known).alias("known"))
+
+    words = F.filter(F.split(_lower(text), _NOT_WORD), lambda w: w != "")
+    rows = stored(rows.select("row", id_column, _phrase_places(text, phrases).alias("places"), let(words, summary).alias("s"))
+                  .select("row", id_column, "places", "s.n_words", "s.known"))
+
+    held = F.explode(F.array_distinct(F.transform("known", lambda x: x["word"])))
+    counts = {r["word"]: r["count"] for r in rows.select(held.alias("word")).groupBy("word").count().collect()}  # the notices' words at most
+    ranks = {word: k for k, word in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
+    found = _template_matches(rows.select("row", "known"), templates, ranks, containment)
     found = found.groupBy("row").agg(F.collect_set("label").alias("more"), F.max("score").alias("share"))
 
     none, places = F.array().cast("array<string>"), F.col("places")
