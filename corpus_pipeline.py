@@ -18,8 +18,9 @@ from tolk.llm.quality_model import score_quality
 
 
 def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose id has a true ``kept`` in ``verdicts``."""
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The documents whose id has a true ``kept`` in ``verdicts``; those without an id share their verdicts."""
+    ids = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -34,8 +35,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, location: str) -> Data
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _keep(docs, near_duplicate_groups(docs))
+    """One document of each group of near-duplicates, and all without an id, which can't stand for a group."""
+    kept = near_duplicate_groups(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    once = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).unionByName(docs.where("doc_id IS NULL"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
