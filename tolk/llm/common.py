@@ -85,8 +85,12 @@ def exact_totals(df: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray])
     not grow with the rows. Without any rows the result is empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((values(batch).astype(object) for batch in batches if batch.num_rows), np.zeros(1, object))
-        if len(total) > 1:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                own = values(batch).astype(object)
+                total = own if total is None else total + own
+        if total is not None:
             yield pa.record_batch({"place": np.arange(len(total)),
                                    "total": pa.array([Decimal(int(t)) for t in total], pa.decimal128(38, 0))})
 

@@ -68,7 +68,7 @@ def whiten(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "
     def shifted(batch: pa.RecordBatch) -> np.ndarray:
         return vector_matrix(batch.column("x")) + SHIFT
 
-    sums = exact_totals(rows, lambda batch: np.concatenate([[0], shifted(batch).astype(object).sum(axis=0)]))[1:]
+    sums = exact_totals(rows, lambda batch: shifted(batch).astype(object).sum(axis=0))
     means = np.array([s // n for s in sums], np.int64)
     rest = [int(s % n) for s in sums]
 
@@ -76,7 +76,7 @@ def whiten(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "
         y = shifted(batch) - means
         return roomy(y, max(y.shape))
 
-    squares = exact_totals(rows, lambda batch: np.concatenate([[0], _pair_squares(centred(batch))]))[1:]
+    squares = exact_totals(rows, lambda batch: _pair_squares(centred(batch)))
     covariance = polarised_covariance(n, rest, squares) if n else np.zeros((0, 0))
     values, axes = np.linalg.eigh(covariance)
     values, axes = values[::-1][:components], axes[:, ::-1][:, :components]
