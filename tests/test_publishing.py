@@ -117,6 +117,15 @@ def test_replay_equals_the_history_and_starts_anew_on_changed_data(spark):
         assert canon(refresh.replay_refreshes(src, root)[refresh.TOP_LANGUAGES].read().collect()) == _replayed(src)
 
 
+def test_a_replay_joins_referrals_to_their_people_once(spark, monkeypatch):
+    from tolk.plans import base
+    joins, join = [], base.attach_person
+    monkeypatch.setattr(base, "attach_person", lambda *args: joins.append(1) or join(*args))
+    src = golden.sources(spark, published=PUBLISHED)
+    assert canon(refresh.replay_refreshes(src, _root())[refresh.TOP_LANGUAGES].read().collect()) == _replayed(golden.sources(spark))
+    assert len(joins) == 3  # besides one for the table's schema and one for the expected rows
+
+
 def test_a_stopped_replay_resumes_at_the_first_month_not_replayed(spark, monkeypatch):
     src, root, seen = golden.sources(spark, published=PUBLISHED), _root(), []
     good = refresh.REPORTS[refresh.TOP_LANGUAGES]
