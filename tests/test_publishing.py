@@ -145,6 +145,18 @@ def test_a_stopped_replay_resumes_at_the_first_month_not_replayed(spark, monkeyp
     assert canon(table.read().collect()) == _replayed(src)
 
 
+def test_the_monthly_routine_reads_the_history_of_pathways_once(spark, monkeypatch):
+    from tolk.plans import discharges, waits
+    read = []
+    for module, name in ((waits, "treatment_contact_rows"), (discharges, "language_votes")):
+        plan = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, _name=name, _plan=plan, **more: read.append(_name) or _plan(*args, **more))
+    rows = refresh.monthly_routine(golden.sources(spark, published=PUBLISHED), _root())
+    waits_of = {(r.month, r.measure): r.value for r in rows.where("step = 4 AND report = 'average_waits'").collect()}
+    assert {(r[0], "avg_wait_to_first_eng"): r[4] for r in golden.AVERAGE_WAITS}.items() <= waits_of.items()
+    assert sorted(read) == ["language_votes", "treatment_contact_rows"]
+
+
 def test_catch_up_fills_gaps_and_leaves_stored_months(spark):
     src, root = golden.sources(spark, published=PUBLISHED), _root()
     mark = (JUL, "English", 1, 2, 3, 4, 5)

@@ -27,10 +27,14 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], metric: str, k: int,
 
 
 def nth_event(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-              n: int, out: str = "n") -> DataFrame:
-    """Number rows per group by ``order`` and keep numbers 1..n, in column ``out``."""
+              n: int, out: str = "n", repeats: bool = False) -> DataFrame:
+    """Number rows per group by ``order`` and keep numbers 1..n, in column ``out``.
+
+    With ``repeats``, rows that are equal in ``order`` get the same number.
+    """
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= n)
+    number = F.dense_rank() if repeats else F.row_number()
+    return df.withColumn(out, number.over(w)).where(F.col(out) <= n)
 
 
 def majority_label(df: DataFrame, key: str, label: str, out_count: str = "contacts",

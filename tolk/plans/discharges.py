@@ -64,10 +64,12 @@ def labelled_discharges(src: Sources, window: ReportWindow, by: Sequence[str] =
                         labels: DataFrame | None = None) -> DataFrame:
     """Distinct (month, pathway, majority label, end code) of reported discharges.
 
-    ``labels`` gives the majority labels if they are known. Otherwise the pathways vote; for a
-    bounded window only the discharged ones.
+    ``labels`` gives the majority labels if they are known, from the caller or from earlier in a
+    run. Otherwise the pathways vote; for a bounded window only the discharged ones.
     """
     found = discharges(src, window)
+    if labels is None:
+        labels = src.shared("majority_labels")
     if labels is None:
         labels = pathway_language_majority(src, None if window.everything else found.select("pathway_id"))
     labelled = attach_majority_label(found, labels)

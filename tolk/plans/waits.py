@@ -74,9 +74,10 @@ def numbered_contacts(src: Sources, group: str = "cohort", by: Sequence[str] = (
     Numbering always covers a pathway's whole history; with a bounded ``window`` only the
     pathways that can be reported in it are numbered.
     """
-    base = treatment_contact_base(src, group, by, window_pathways(src, window))
+    rows = treatment_contact_rows(src, group, by, window_pathways(src, window))
     order = [F.col(c).asc_nulls_first() for c in [*NUMBER_ORDER, *by]]
-    ranked = nth_event(base, [group, "pathway_id"], order, n)
+    # The order covers all columns, so repeats share a number and are dropped where the window put them.
+    ranked = nth_event(rows, [group, "pathway_id"], order, n, repeats=True).distinct()
     return ranked.withColumn("wait_days", D.wait_days("referral_date", "contact_date"))
 
 
@@ -94,8 +95,14 @@ def _reportable(df: DataFrame, window: ReportWindow) -> DataFrame:
 
 
 def average_waits(src: Sources, window: ReportWindow, by: Sequence[str] = ()) -> DataFrame:
-    """Rounded mean waits to first and second appointment, English against other languages."""
-    return mean_waits(numbered_contacts(src, by=by, window=window), window, by)
+    """Rounded mean waits to first and second appointment, English against other languages.
+
+    A run that has numbered the appointments of all pathways already lets every window use them.
+    """
+    numbered = None if by else src.shared("numbered_contacts")
+    if numbered is None:
+        numbered = numbered_contacts(src, by=by, window=window)
+    return mean_waits(numbered, window, by)
 
 
 def mean_waits(numbered: DataFrame, window: ReportWindow, by: Sequence[str] = ()) -> DataFrame:
