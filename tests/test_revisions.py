@@ -10,6 +10,7 @@ from conftest import canon
 from pyspark.sql import functions as F
 
 from tolk.operators.window import all_months
+from tolk.plans import discharges, waits
 from tolk.sinks import keyed, refresh, revisions
 from tolk.sinks.keyed import KeyedTables
 from tolk.sources.tables import Sources, load_sources
@@ -53,6 +54,23 @@ def test_a_run_reads_only_appointments_of_changed_deliveries(spark, sf_dir):
     assert changed.count() == 1
 
 
+def test_withdrawn_deliveries_are_dropped_without_reading_appointments(spark, sf_dir):
+    src, root = load_sources(spark, sf_dir), tempfile.mkdtemp(prefix="tolk-test-reports-")
+    revisions.follow_deliveries(src, root)
+    first = src.submission.where("is_latest").orderBy("period_start", "submission_id").first().submission_id
+    fewer = src.with_submission(src.submission.withColumn("is_latest", F.expr(f"is_latest AND submission_id <> {first}")))
+    guarded = src.with_submission(fewer.submission)
+    guarded.contact = src.contact.withColumn("contact_id", F.raise_error("read again").cast("string"))
+    state = KeyedTables(spark, f"{root}/_state", revisions.STATE)
+    changed = revisions.changed_deliveries(guarded, state)
+    revisions._revise_votes(guarded, state, changed)
+    revisions._revise_first_contacts(guarded, state, changed)
+    labels = discharges.pathway_language_majority(fewer).select("pathway_id", "label")
+    assert canon(revisions.majority_labels(state).collect()) == canon(labels.collect())
+    columns = ["cohort", "pathway_id", "n", "contact_id", "wait_days"]
+    assert canon(revisions.numbered_contacts(state).select(columns).collect()) == canon(waits.numbered_contacts(fewer).select(columns).collect())
+
+
 def test_a_stopped_run_leaves_the_tables_and_can_be_repeated(spark, sf_dir, monkeypatch):
     given, root = load_sources(spark, sf_dir), tempfile.mkdtemp(prefix="tolk-test-reports-")
     revisions.follow_deliveries(_with_random_deliveries(given, 1), root)

@@ -22,18 +22,19 @@ from tolk.sources.tables import Sources
 VOTE = ["pathway_id", "contact_id", "contact_date", "preferred_lang", "treatment_lang"]
 
 
-def language_votes(src: Sources, pathways: DataFrame | None = None) -> DataFrame:
+def language_votes(src: Sources, pathways: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Both language names of each current attended treatment appointment, repeats included.
 
     Appointments of any month (the use flag is not consulted), with the person of the appointment
-    row; both codes must resolve in the lookup. ``pathways`` limits them to the pathway ids in it.
+    row; both codes must resolve in the lookup. ``pathways`` limits them to the pathway ids in it, and
+    ``by`` adds columns of the appointment rows.
     """
     contacts = attended_treatment_contacts(src)
     if pathways is not None:
         contacts = contacts.join(pathways, "pathway_id", "left_semi")
     rows = attach_person(contacts, src.person_n)
     rows = lookup_language(rows, src.languages_lookup, "preferred_code", "preferred_lang", "inner")
-    return lookup_language(rows, src.languages_lookup, "treatment_code", "treatment_lang", "inner").select(VOTE)
+    return lookup_language(rows, src.languages_lookup, "treatment_code", "treatment_lang", "inner").select(*by, *VOTE)
 
 
 def pathway_language_majority(src: Sources, pathways: DataFrame | None = None) -> DataFrame:
@@ -43,7 +44,12 @@ def pathway_language_majority(src: Sources, pathways: DataFrame | None = None) -
     Language', the smaller label. ``pathways`` limits the vote to the pathway ids in it; each
     keeps all its appointments, so their labels do not change.
     """
-    votes = language_votes(src, pathways).distinct().withColumn("label", C.match_label("preferred_lang", "treatment_lang"))
+    return majority_of_votes(language_votes(src, pathways))
+
+
+def majority_of_votes(votes: DataFrame) -> DataFrame:
+    """Each pathway's majority label from its ``language_votes``, of which repeats count once."""
+    votes = votes.distinct().withColumn("label", C.match_label("preferred_lang", "treatment_lang"))
     return majority_label(votes, "pathway_id", "label", "contacts",
                           labels=[C.PREFERRED_LABEL, C.NOT_PREFERRED_LABEL])
 

@@ -21,14 +21,18 @@ REPORT_COLUMNS = ["month", "preferred_lang", "count_referrals", "count_accessed"
                   "count_finished", "count_recovery", "count_not_caseness"]
 
 
-def pathway_month_flags(src: Sources, window: ReportWindow,
-                        by: Sequence[str] = ()) -> DataFrame:
+def pathway_month_flags(src: Sources, window: ReportWindow, by: Sequence[str] = (),
+                        idle_pathways: bool = True) -> DataFrame:
     """Distinct (month, pathway, preferred language name, five 0/1 activity flags).
 
     Current usable referrals of the window joined to their person row; a name is null when
-    the lookup does not resolve the code.
+    the lookup does not resolve the code. Without ``idle_pathways``, rows whose flags are all 0 have no
+    pathway id.
     """
     flagged = activity_flags(with_preferred_name(referral_people(src, window), src))
+    if not idle_pathways:
+        active = F.greatest("referrals", "accessed", "finished", "recovery", "not_caseness_flag") > 0
+        flagged = flagged.withColumn("pathway_id", F.when(active, F.col("pathway_id")))
     return (flagged.select(*by, "month", "pathway_id", "preferred_lang", "referrals",
                            "accessed", "finished", "recovery",
                            F.col("not_caseness_flag").alias("not_caseness"))
@@ -37,8 +41,12 @@ def pathway_month_flags(src: Sources, window: ReportWindow,
 
 def top_languages(src: Sources, window: ReportWindow, k: int = 20,
                   by: Sequence[str] = ()) -> DataFrame:
-    """Per month (and ``by`` keys), the k named languages with most referrals, ties by name."""
-    base = pathway_month_flags(src, window, by).where(F.col("preferred_lang").isNotNull())
+    """Per month (and ``by`` keys), the k named languages with most referrals, ties by name.
+
+    In most months nothing happens to a pathway. Such rows add nothing to the counts and only show that
+    the language occurs, so they go without their pathway and few of them are left to shuffle.
+    """
+    base = pathway_month_flags(src, window, by, idle_pathways=False).where(F.col("preferred_lang").isNotNull())
     sums = sum_flags(base, [*by, "month", "preferred_lang"],
                      {f"count_{f}": f for f in FLAG_NAMES})
     top = top_k_per_group(sums, [*by, "month"], "count_referrals", k, ["preferred_lang"])

@@ -2,133 +2,108 @@
 
 A provider can resubmit any earlier month, which may change figures of other months too: waits count a
 pathway's appointments over all months, and the discharge report labels a pathway by all of them. What
-the stored reports rest on is therefore kept in tables of its own:
+the stored reports take from appointments is therefore kept in tables of its own, delivery by delivery:
 
-* ``votes``: each distinct language vote with the number of current appointment rows that cast it, and
-  ``labels``: each pathway's votes for and against its preferred language;
-* ``first_contacts``: the first few appointments of each pathway and cohort in order. One more than
-  reported is of use when a stored one is withdrawn; if too few are left, that pathway alone is read again.
+* ``votes``: the language votes that the appointments cast;
+* ``treatments``: the first appointments of each pathway and cohort in the delivery, of which the first
+  ones over all deliveries are found, and the appointments that the interpreter report counts.
 
-A run reads the appointments of the deliveries that came or went since the last one, adds or withdraws
-them, and recomputes the reports from there. The monthly reports that look at no other month are
-recomputed for the months of those deliveries. The tables and the note of the deliveries that they hold
-change together, so a stopped run can be repeated. Deliveries themselves never change once they are sent.
+A run reads the appointments of the deliveries that came since the last one, drops the rows of those that
+went, and recomputes the reports from there. No row has to be found again to withdraw it, as whole
+deliveries come and go. The reports that look at no other month are recomputed for the months of those
+deliveries. The tables and the note of the deliveries that they hold change together, so a stopped run can
+be repeated. Deliveries themselves never change once they are sent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tolk.functions import codes as C
 from tolk.functions import dates as D
 from tolk.operators.ranking import nth_event
-from tolk.operators.snapshot import bounded_broadcast
-from tolk.operators.window import ReportWindow, all_months
-from tolk.plans import discharges, waits
-from tolk.sinks.keyed import KeyedTables, without
+from tolk.operators.snapshot import attach_person, bounded_broadcast
+from tolk.operators.window import all_months
+from tolk.plans import discharges, interpreters, waits
+from tolk.plans.base import usable_pathways
+from tolk.sinks.keyed import COMPRESSION, KeyedTables
 from tolk.sinks.refresh import REPORTS, history_sql, report_table, report_values, values_sql
 from tolk.sinks.state import DELIVERY, DELIVERY_SCHEMA, changed_deliveries
 from tolk.sinks.tables import ReportTable, materialize
-from tolk.sources.tables import Sources
+from tolk.sources.tables import Sources, normalise_referral
 
-# Appointments kept per pathway and cohort; the reports need two.
-KEPT_CONTACTS, REPORTED_CONTACTS = 4, 2
+# Appointments numbered per pathway and cohort; the reports need two.
+KEPT_CONTACTS = 2
 PATHWAY = ["cohort", "pathway_id"]
 
 _STRING, _DATE, _LONG = T.StringType(), T.DateType(), T.LongType()
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+    return T.StructType([*DELIVERY_SCHEMA, *[T.StructField(name, kind) for name, kind in columns.items()]])
 
 
 STATE = {
     "deliveries": (DELIVERY_SCHEMA, DELIVERY),
     "votes": (_schema(pathway_id=_STRING, contact_id=_STRING, contact_date=_DATE, preferred_lang=_STRING,
-                      treatment_lang=_STRING, copies=_LONG), discharges.VOTE),
-    "labels": (_schema(pathway_id=_STRING, same=_LONG, other=_LONG), ["pathway_id"]),
-    "first_contacts": (_schema(cohort=_STRING, pathway_id=_STRING, contact_id=_STRING, referral_date=_DATE, contact_date=_DATE,
-                               period_start=_DATE, period_end=_DATE, copies=_LONG, more=T.BooleanType()), PATHWAY),
+                      treatment_lang=_STRING), DELIVERY),
+    "treatments": (_schema(cohort=_STRING, pathway_id=_STRING, contact_id=_STRING, referral_date=_DATE, contact_date=_DATE,
+                           period_start=_DATE, period_end=_DATE, interpreter_code=_STRING, first=T.BooleanType(),
+                           mismatched=T.BooleanType()), DELIVERY),
 }
 
 
-def _of_deliveries(src: Sources, deliveries: DataFrame) -> Sources:
-    """The inputs with exactly ``deliveries`` as the current ones."""
-    submission = src.submission.join(bounded_broadcast(deliveries.select(*DELIVERY)), DELIVERY, "left_semi")
-    return Sources(submission=submission.withColumn("is_latest", F.lit(True)), referral=src.referral, person=src.person,
-                   contact=src.contact, languages=src.languages)
-
-
-def _difference(src: Sources, changed: DataFrame, plan, columns: list[str]) -> DataFrame:
-    """Rows of ``plan`` over the deliveries that came, less those over the ones that went, as ``copies``."""
-    rows = [plan(_of_deliveries(src, changed.where(F.col("sign") == sign))).withColumn("copies", F.lit(sign)) for sign in (1, -1)]
-    return (rows[0].unionByName(rows[1]).groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies <> 0"))
+def _that_came(src: Sources, changed: DataFrame) -> Sources:
+    """The inputs with exactly the deliveries that became current as the current ones."""
+    came = bounded_broadcast(changed.where("sign = 1").select(*DELIVERY))
+    return src.with_submission(src.submission.join(came, DELIVERY, "left_semi").withColumn("is_latest", F.lit(True)))
 
 
 def _revise_votes(src: Sources, state: KeyedTables, changed: DataFrame) -> None:
-    """Add and withdraw votes; a vote counts once, as long as any current row casts it."""
-    new = materialize(_difference(src, changed, discharges.language_votes, discharges.VOTE))
-    old = state.read("votes").withColumnsRenamed({c: f"_{c}" for c in [*discharges.VOTE, "copies"]})
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in discharges.VOTE]
-    before = F.coalesce("_copies", F.lit(0))
-    votes = materialize(new.join(old, same, "left")
-                        .select(*discharges.VOTE, (F.col("copies") + before).alias("copies"), before.alias("before")))
-    state.replace("votes", votes.where("copies > 0"), votes)
-
-    step = F.when((F.col("copies") > 0) & (F.col("before") <= 0), 1).when((F.col("copies") <= 0) & (F.col("before") > 0), -1).otherwise(0)
-    agrees = C.match_label("preferred_lang", "treatment_lang") == C.PREFERRED_LABEL
-    moved = (votes.withColumns({"same": F.when(agrees, step).otherwise(0), "other": F.when(agrees, 0).otherwise(step)})
-             .groupBy("pathway_id").agg(F.sum("same").alias("same"), F.sum("other").alias("other")).where("same <> 0 OR other <> 0"))
-    moved = materialize(moved)
-    stored = state.read("labels").join(moved, "pathway_id", "left_semi")
-    labels = stored.unionByName(moved).groupBy("pathway_id").agg(F.sum("same").alias("same"), F.sum("other").alias("other"))
-    state.replace("labels", labels.where("same > 0 OR other > 0"), moved)
+    """Add the votes of deliveries that came and drop those of deliveries that went."""
+    state.replace("votes", discharges.language_votes(_that_came(src, changed), by=DELIVERY), changed)
 
 
 def majority_labels(state: KeyedTables) -> DataFrame:
-    """``pathway_id`` and ``label`` from the stored votes; a tie counts as another than the preferred language."""
-    label = F.when(F.col("same") > F.col("other"), C.PREFERRED_LABEL).otherwise(C.NOT_PREFERRED_LABEL)
-    return state.read("labels").select("pathway_id", label.alias("label"))
+    """``pathway_id`` and ``label`` from the stored votes; one vote in several deliveries counts once."""
+    return discharges.majority_of_votes(state.read("votes").select(*discharges.VOTE)).select("pathway_id", "label")
 
 
-def _first(rows: DataFrame) -> DataFrame:
-    """The appointments to keep of each pathway, and whether there are ``more`` (known of before, or left out here)."""
-    order = [F.col(c).asc_nulls_first() for c in waits.NUMBER_ORDER]
-    ranked = nth_event(rows, PATHWAY, order, KEPT_CONTACTS + 1)
-    more = F.max(F.col("more") | (F.col("n") > KEPT_CONTACTS)).over(Window.partitionBy(*PATHWAY))
-    return ranked.withColumn("more", more).where(F.col("n") <= KEPT_CONTACTS)
+def _in_order() -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in waits.NUMBER_ORDER]
 
 
 def _revise_first_contacts(src: Sources, state: KeyedTables, changed: DataFrame) -> None:
-    """Add and withdraw appointments up to the last one stored; what lies beyond it was never known."""
-    row = [*PATHWAY, *[c for c in waits.BASE_COLUMNS if c != "pathway_id"]]
-    new = materialize(_difference(src, changed, waits.treatment_contact_rows, row))
-    affected = new.select(*PATHWAY).distinct()
-    old = materialize(state.read("first_contacts").join(affected, PATHWAY, "left_semi"))
-    place = F.struct(*waits.NUMBER_ORDER)
-    known = old.groupBy(*PATHWAY).agg(F.max("more").alias("more"), F.max(place).alias("last"))
-    within = (new.join(known, PATHWAY, "left").withColumn("more", F.coalesce("more", F.lit(False)))
-              .where(~F.col("more") | (place <= F.col("last"))).drop("last"))
-    merged = old.unionByName(within).groupBy(*row).agg(F.sum("copies").alias("copies"), F.max("more").alias("more")).where("copies > 0")
-    first = materialize(_first(merged))
-
-    enough = first.where(~F.col("more") | (F.col("n") >= REPORTED_CONTACTS)).select(*PATHWAY).distinct()
-    short = materialize(without(known.where("more").select(*PATHWAY), enough, PATHWAY))
-    again = (waits.treatment_contact_rows(src, pathways=short.select("pathway_id")).join(short, PATHWAY, "left_semi")
-             .groupBy(*row).agg(F.count(F.lit(1)).alias("copies")).withColumn("more", F.lit(False)))
-    kept = without(first, short, PATHWAY)
-    state.replace("first_contacts", kept if short.isEmpty() else kept.unionByName(_first(again)), affected)
+    """Add the appointments that waits and interpreter presence need of deliveries that came; drop those of others that went.
+
+    The first ones over all deliveries are among the first ones of each.
+    """
+    codes = ["preferred_code", "treatment_code", "interpreter_code"]
+    rows = waits.treatment_contact_rows(_that_came(src, changed), by=[*DELIVERY, *codes])
+    mismatched = (D.in_period("contact_date") & C.language_mismatch("preferred_code", "treatment_code")
+                  & C.reportable("interpreter_code", C.REPORTED_INTERPRETER_CODES))
+    number = F.dense_rank().over(Window.partitionBy(*PATHWAY, *DELIVERY).orderBy(*_in_order()))
+    rows = (rows.withColumns({"first": number <= KEPT_CONTACTS, "mismatched": F.coalesce(mismatched, F.lit(False))})
+            .where("first OR mismatched").withColumn("interpreter_code", F.when(F.col("mismatched"), F.col("interpreter_code"))))
+    state.replace("treatments", rows.select(*STATE["treatments"][0].fieldNames()).distinct(), changed)
 
 
 def numbered_contacts(state: KeyedTables) -> DataFrame:
-    """The stored first and second appointments, numbered, with ``wait_days``."""
-    order = [F.col(c).asc_nulls_first() for c in waits.NUMBER_ORDER]
-    return (nth_event(state.read("first_contacts"), PATHWAY, order, REPORTED_CONTACTS)
+    """The stored first and second appointments over all deliveries, numbered, with ``wait_days``."""
+    rows = state.read("treatments").where("first").select("cohort", *waits.BASE_COLUMNS)
+    return (nth_event(rows, PATHWAY, _in_order(), KEPT_CONTACTS, repeats=True).distinct()
             .withColumn("wait_days", D.wait_days("referral_date", "contact_date")))
 
 
+def mismatched_contacts(state: KeyedTables) -> DataFrame:
+    """The stored appointments that the interpreter presence report counts."""
+    return state.read("treatments").where("mismatched").withColumn("month", D.month_bucket("period_start"))
+
+
 def follow_deliveries(src: Sources, root: str) -> dict[str, ReportTable]:
     """Bring the five report tables under ``root`` up to date with the current deliveries, for all months.
 
@@ -146,11 +121,12 @@ def follow_deliveries(src: Sources, root: str) -> dict[str, ReportTable]:
     month = D.month_bucket("period_start")
     touched = [r[0] for r in src.submission.join(changed, DELIVERY, "left_semi").select(month).distinct().collect() if r[0]]
     months = sorted(r[0] for r in src.submission.select(month).distinct().collect() if r[0])
-    of_months = Sources(submission=src.submission.where(month.isin(touched)), referral=src.referral, person=src.person,
-                        contact=src.contact, languages=src.languages)
+    of_months = src.with_submission(src.submission.where(month.isin(touched)))
     tables["average_waits"].replace_months(waits.mean_waits(numbered_contacts(state), every), months)
     tables["discharge_reasons"].replace_months(discharges.discharge_reasons(src, every, labels=majority_labels(state)), months)
-    for name in ("top_languages", "interpreter_presence", "treatment_outcomes"):
+    tables["interpreter_presence"].replace_months(
+        interpreters.interpreter_presence(src, every, contacts=mismatched_contacts(state)), touched)
+    for name in ("top_languages", "treatment_outcomes"):
         tables[name].replace_months(REPORTS[name](of_months, every), touched)
     state.commit()
     return tables
@@ -164,7 +140,7 @@ def as_first_delivered(src: Sources) -> Sources:
     same = F.expr("s.org_code <=> f.org_code AND s.period_start <=> f.period_start")
     submission = (src.submission.alias("s").join(first.alias("f"), same)
                   .select("s.*", "first_id").withColumn("is_latest", F.col("submission_id") == F.col("first_id")).drop("first_id"))
-    return Sources(submission=submission, referral=src.referral, person=src.person, contact=src.contact, languages=src.languages)
+    return src.with_submission(submission)
 
 
 def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -177,10 +153,23 @@ def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:
     return figures.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def _with_people(states: list[Sources], root: str) -> list[Sources]:
+    """The same inputs in several states of their deliveries, with usable referrals stored joined to their people."""
+    src, path = states[0], f"{root}/_people/{uuid.uuid4().hex}"
+    people = attach_person(usable_pathways(normalise_referral(src.referral)), src.person_n).drop("record_number", "end_code")
+    people.write.option("compression", COMPRESSION).parquet(path)
+    stored, out = people.sparkSession.read.schema(people.schema).parquet(path), []
+    for src in states:
+        out.append(src.with_submission(src.submission))
+        out[-1].referral_people = stored
+    return out
+
+
 def restated_figures(src: Sources, root: str) -> DataFrame:
     """Store the reports as first delivered, bring them up to date, and return the figures that changed."""
-    before = materialize(report_values(follow_deliveries(as_first_delivered(src), root)))
-    return changed_figures(before, report_values(follow_deliveries(src, root)))
+    first, now = _with_people([as_first_delivered(src), src], root)
+    before = materialize(report_values(follow_deliveries(first, root)))
+    return changed_figures(before, report_values(follow_deliveries(now, root)))
 
 
 def _restated_sql() -> str:
